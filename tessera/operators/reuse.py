@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -66,3 +66,20 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     except AnalysisException:
         return None
     return rows[0]["path"] if rows else None
+
+
+def upsert(batch: DataFrame, root: str, name: str, key: list[str], order: list[Column]) -> DataFrame:
+    """Merge ``batch`` into the published table ``name`` under ``root`` and republish.
+
+    Per ``key`` the first row under ``order`` wins. When ``order`` is a total
+    order on rows, the merge is associative and commutative: any split into
+    batches, in any order, applied any number of times, gives the same table.
+    """
+    spark = batch.sparkSession
+    current = published_path(spark, root, name)
+    merged = batch
+    if current:
+        merged = spark.read.schema(batch.schema).parquet(current).unionByName(batch)
+    w = Window.partitionBy(*key).orderBy(*order)
+    winners = merged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return spark.read.parquet(publish(winners, root, name))
