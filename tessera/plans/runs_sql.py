@@ -103,3 +103,24 @@ SELECT dataset_id, chunk_id, line_no, line, loaded_at FROM (
   WHERE line IS NOT NULL AND line_no IS NOT NULL AND line_no >= 0)
 WHERE rn = 1
 """
+
+STREAM_CHUNK_LINE_COUNTS_SQL = """
+SELECT dataset_id, date_trunc('hour', loaded_at)::TIMESTAMP AS window_start, count(*)::BIGINT AS rows,
+       coalesce(sum(len(regexp_extract_all(line, '[^\\x{09}-\\x{0D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+'))), 0)::BIGINT AS words
+FROM chunk_lines GROUP BY ALL
+"""
+
+STREAM_CHAT_TURN_COUNTS_SQL = """
+SELECT date_trunc('hour', sent_at)::TIMESTAMP AS window_start, count(*)::BIGINT AS turns,
+       count(DISTINCT conv_id)::BIGINT AS conversations
+FROM chat_turns GROUP BY ALL
+"""
+
+STREAM_TASK_FAILURES_SQL = f"""
+WITH a AS (SELECT task, ended_at, upper({_strip('status')}) AS s
+           FROM (SELECT DISTINCT ON (attempt_id) * FROM task_attempts) WHERE ended_at IS NOT NULL)
+SELECT task, time_bucket(INTERVAL 10 MINUTE, ended_at::TIMESTAMP) AS window_start,
+       count(*) FILTER (WHERE s = 'FAILED')::BIGINT AS failed,
+       count(*) FILTER (WHERE s = 'TIMED_OUT')::BIGINT AS timed_out
+FROM a WHERE s IN ('FAILED', 'TIMED_OUT') GROUP BY ALL
+"""
