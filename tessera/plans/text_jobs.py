@@ -8,14 +8,17 @@ results, call logs) write them under the session's shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import cut_at_line_break
+from tessera.functions.text import cut_at_line_break, lf_count, word_count
 from tessera.operators import chunks as C
 from tessera.operators import lines as L
-from tessera.operators.reuse import publish, published_path
-from tessera.session import job_dir
+from tessera.operators.reuse import (append_new, identity_key, lookup, publish, published_path,
+                                     read_store)
+from tessera.session import job_dir, work_root
 from tessera.sources import archive as A
 from tessera.sources.tables import read_table
 
@@ -206,3 +209,117 @@ def generated_text_job(spark: SparkSession, tables: str, body: str = C.DEFAULT_B
     gen = C.generate_chunks(m, body)
     expanded = C.expand_shortcodes(gen, read_table(spark, tables, "shortcodes"))
     return _text_job(spark, m, C.uppercase_lines(expanded), out or job_dir(spark, "generated_text_job"))
+
+
+# ------------------------------------------------- reuse, resume, incremental
+
+CHUNK_RESULT_SCHEMA = ("key string, dataset_id string, chunk_id long, lines long, lfs long, "
+                       "words long, version string")
+
+
+def _chunk_inputs(current: DataFrame, version: str) -> DataFrame:
+    """Per chunk with lines: the identity of its current lines under ``version``."""
+    digest = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("line_no", "line")))), 256)
+    per = current.groupBy(*L.CHUNK_KEY).agg(digest.alias("_digest"))
+    return per.select(*L.CHUNK_KEY, identity_key(version, F.col("dataset_id"), F.col("chunk_id"),
+                                                 F.col("_digest")).alias("key"))
+
+
+def _chunk_work(current: DataFrame, todo: DataFrame, version: str, max_lines: int) -> DataFrame:
+    """Count lines, LFs and words of the chunks in ``todo``, in slices of ``max_lines`` lines."""
+    lines = current.join(todo.select(*L.CHUNK_KEY), L.CHUNK_KEY, "left_semi")
+    sliced = lines.withColumn("_slice", F.floor(F.col("line_no") / max_lines))
+    per_slice = sliced.groupBy(*L.CHUNK_KEY, "_slice").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(lf_count("line")).alias("lfs"),
+        F.sum(word_count("line")).alias("words"))
+    per_chunk = per_slice.groupBy(*L.CHUNK_KEY).agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("lfs").cast("long").alias("lfs"),
+        F.sum("words").cast("long").alias("words"))
+    return todo.join(per_chunk, L.CHUNK_KEY).select(
+        "key", *L.CHUNK_KEY, "lines", "lfs", "words", F.lit(version).alias("version"))
+
+
+def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
+                     max_lines: int = 1000, retries: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The core text job with stored chunk results, a call log and whole-or-nothing outputs.
+
+    Chunk results are stored under ``root``/chunk_results keyed by version and
+    the chunk's current lines; only chunks without a stored result are
+    computed (in bounded slices), and the stage is retried up to ``retries``
+    times. Rejects, the archive and the result rows are each written to a
+    fresh folder and published by pointer, so a stopped run leaves nothing
+    visible and a rerun produces them whole. Returns (rows, archive root).
+    """
+    m = _manifest(spark, tables)
+    upper = C.uppercase_lines(L.registered_lines(m, _lines(spark, tables))).checkpoint()
+    inputs = _chunk_inputs(upper, version).cache()
+    store = f"{root}/chunk_results"
+    for attempt in range(retries + 1):
+        try:
+            stored = read_store(spark, store, CHUNK_RESULT_SCHEMA)
+            _, missing = lookup(inputs, stored)
+            fresh = _chunk_work(upper, missing, version, max_lines).cache()
+            append_new(fresh, store)
+            break
+        except Exception:
+            if attempt == retries:
+                raise
+    stored = read_store(spark, store, CHUNK_RESULT_SCHEMA).dropDuplicates(["key"])
+    results = inputs.join(stored.drop(*L.CHUNK_KEY), "key")
+    log = (inputs.join(fresh.select("key", F.lit(True).alias("_new")), "key", "left")
+           .select(F.lit(version).alias("version"), F.lit("process_chunk").alias("step"), "key",
+                   F.to_json(F.struct(*L.CHUNK_KEY)).alias("input"),
+                   F.lit(None).cast("string").alias("output"), F.lit(None).cast("string").alias("error"),
+                   F.coalesce("_new", F.lit(False)).alias("computed")))
+    log.join(results.select("key", F.to_json(F.struct("lines", "words")).alias("_out")), "key", "left") \
+        .withColumn("output", F.col("_out")).drop("_out").write.mode("append").parquet(f"{root}/call_log")
+
+    counts = (L.registered_chunks(m).join(results.select(*L.CHUNK_KEY, "lines", "lfs", "words"),
+                                          L.CHUNK_KEY, "left")
+              .select(*L.CHUNK_KEY, F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+                      F.col("words"), F.when(F.col("lines").isNull(), F.lit(C.EMPTY_CHUNK)).alias("error"),
+                      F.coalesce("lfs", F.lit(0)).cast("long").alias("lfs")))
+    _, rejected = C.split_tally(counts)
+    publish(rejected, root, "rejects")
+    archive_root = f"{root}/archive-data/{uuid.uuid4().hex}"
+    A.write_archive(upper.select(*L.LINE_KEY, "line"), L.registered_chunks(m), archive_root)
+    firsts = (A.read_archive(spark, archive_root).filter(F.col("pos") == 0)
+              .select("dataset_id", cut_at_line_break("line").alias("first_line")))
+    rows = C.summarize_counts(counts).join(firsts, "dataset_id", "left").select(
+        "dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
+        A.dataset_path(archive_root, F.col("dataset_id")).alias("archive"))
+    published = publish(rows, root, "rows")
+    publish(spark.createDataFrame([(archive_root,)], "path string"), root, "archive")
+    return spark.read.parquet(published), archive_root
+
+
+def production_text_job(spark: SparkSession, tables: str, version: str = "v1",
+                        root: str | None = None) -> DataFrame:
+    """Core text job plus reuse of unchanged chunk results, a call log and an HTML report."""
+    rows, _ = reusing_text_job(spark, tables, version, root or f"{work_root(spark)}/production_text_job")
+    note = C.summary_note(F.col("chunks"), F.col("lines"), F.col("words"))
+    return rows.select("dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
+                       note.alias("note"), C.summary_report(note, F.col("archive")).alias("report"))
+
+
+def resume_text_job(spark: SparkSession, tables: str, version: str = "v1",
+                    root: str | None = None) -> DataFrame:
+    """Restartable core text job: finished chunk results are kept, outputs publish whole."""
+    rows, _ = reusing_text_job(spark, tables, version, root or f"{work_root(spark)}/resume_text_job")
+    return rows.drop("archive")
+
+
+def incremental_map(spark: SparkSession, tables: str, version: str = "words-v1",
+                    store: str | None = None) -> DataFrame:
+    """Word counts of current lines, computing only lines missing from the result store."""
+    cur = L.current_lines(_lines(spark, tables)).select(*L.LINE_KEY, "line")
+    keyed = cur.withColumn("key", identity_key(version, F.col("dataset_id"), F.col("chunk_id"),
+                                               F.col("line_no"), F.col("line"))).cache()
+    path = store or f"{work_root(spark)}/incremental_map/store"
+    schema = "key string, words long"
+    hits, missing = lookup(keyed, read_store(spark, path, schema))
+    fresh = missing.select("key", word_count("line").alias("words")).cache()
+    append_new(fresh.filter(F.col("words").isNotNull()), path)
+    computed = missing.join(fresh, "key").select(*L.LINE_KEY, "words", F.lit(True).alias("computed"))
+    reused = hits.select(*L.LINE_KEY, "words", F.lit(False).alias("computed"))
+    return reused.unionByName(computed)
