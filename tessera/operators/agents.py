@@ -52,23 +52,40 @@ def final_text(raw: DataFrame) -> DataFrame:
                     is_final(F.col("stop_reason")).alias("is_final"))
 
 
-def tool_calls(replies: DataFrame, key: list[str], tools: dict | None = None) -> DataFrame:
+def explode_tool_calls(replies: DataFrame, key: list[str]) -> DataFrame:
+    """One row per tool_use block: key, pos, call_id, name, input_json."""
+    exploded = replies.select(*key, F.posexplode("blocks").alias("pos", "b")).filter(
+        F.col("b.type") == "tool_use")
+    return exploded.select(*key, F.col("pos").cast("int").alias("pos"),
+                           F.col("b.id").alias("call_id"), F.col("b.name").alias("name"),
+                           F.col("b.input_json").alias("input_json"))
+
+
+ToolExecutor = Callable[[DataFrame, list[str]], DataFrame]
+
+
+def python_tools(tools: dict | None = None) -> ToolExecutor:
+    """Run tool calls with Python tool functions (default: the calculator tools)."""
+    run = tool_runner(tools)
+
+    def execute(calls: DataFrame, key: list[str]) -> DataFrame:
+        # spread the calls over tasks before entering Python
+        out = calls.repartition(*key).withColumn("_r", run(F.col("name"), F.col("input_json")))
+        return out.select(*calls.columns, F.col("_r.value").alias("value"),
+                          F.col("_r.result").alias("result"), F.col("_r.error").alias("error"))
+
+    return execute
+
+
+def tool_calls(replies: DataFrame, key: list[str], tools: dict | None = None,
+               executor: ToolExecutor | None = None) -> DataFrame:
     """One row per tool_use block of ``replies`` with its outcome.
 
     ``replies`` has the ``key`` columns and ``blocks``. Output: key, pos,
     call_id, name, input_json, value, result, error.
     """
-    run = tool_runner(tools)
-    exploded = replies.select(*key, F.posexplode("blocks").alias("pos", "b")).filter(
-        F.col("b.type") == "tool_use")
-    calls = exploded.select(*key, F.col("pos").cast("int").alias("pos"),
-                            F.col("b.id").alias("call_id"), F.col("b.name").alias("name"),
-                            F.col("b.input_json").alias("input_json"))
-    # tool calls are few and cheap to key by: spread them before the Python UDF
-    out = calls.repartition(*key).withColumn("_r", run(F.col("name"), F.col("input_json")))
-    return out.select(*key, "pos", "call_id", "name", "input_json",
-                      F.col("_r.value").alias("value"), F.col("_r.result").alias("result"),
-                      F.col("_r.error").alias("error"))
+    execute = executor or python_tools(tools)
+    return execute(explode_tool_calls(replies, key), key)
 
 
 def run_tool_calls(raw: DataFrame) -> DataFrame:
@@ -183,10 +200,11 @@ ReplyFn = Callable[[DataFrame, int], DataFrame]
 
 
 def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root: str,
-              tools: dict | None = None) -> DataFrame:
+              tools: dict | None = None, executor: ToolExecutor | None = None) -> DataFrame:
     """Run the model/tool loop for every conversation in ``questions``.
 
-    ``questions``: (conv_id, question). ``reply_fn(active, step)`` returns
+    ``questions``: (conv_id, question) or (conv_id, history) with a message
+    array to start from. ``reply_fn(active, step)`` returns
     (conv_id, stop_reason, blocks) for the model's reply at ``step`` given the
     active rows (conv_id, history); a conversation without a row has no reply
     (an error). Finished rows are appended under ``out_root``/finished, tool
@@ -197,7 +215,9 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
     finished_path, tools_path = f"{out_root}/finished", f"{out_root}/tool_calls"
     schema = "conv_id long, answer string, steps long, tool_calls long, error string"
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(finished_path)
-    active = questions.select("conv_id", F.array(question_message(F.col("question"))).alias("history"),
+    start = (F.col("history") if "history" in questions.columns
+             else F.array(question_message(F.col("question"))))
+    active = questions.select("conv_id", start.alias("history"),
                               F.lit(0).cast("long").alias("tool_calls")).checkpoint()
     for step in range(1, max_steps + 1):
         if active.isEmpty():
@@ -214,7 +234,7 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
         done_now.write.mode("append").parquet(finished_path)
 
         using = j.filter(found & ~final)
-        calls = tool_calls(using.select("conv_id", "blocks"), ["conv_id"], tools).cache()
+        calls = tool_calls(using.select("conv_id", "blocks"), ["conv_id"], tools, executor).cache()
         calls.withColumn("step", F.lit(step).cast("long")).write.mode("append").parquet(tools_path)
         g = gather_results(using.select("conv_id"), calls, ["conv_id"])
         after = using.join(g, "conv_id").withColumn("tool_calls", F.col("tool_calls") + F.col("ran"))

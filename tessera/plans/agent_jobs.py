@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import agents as A
+from tessera.operators import chat as C
+from tessera.operators import search as S
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
@@ -73,3 +75,12 @@ def chat_memory(spark: SparkSession, tables: str) -> DataFrame:
 
 def conversation_memory_shared(spark: SparkSession, tables: str) -> DataFrame:
     return A.conversation_memory(read_table(spark, tables, "conversations"))
+
+
+def chat_responses(spark: SparkSession, tables: str, model: Callable[[list[dict]], dict],
+                   max_turns: int = 8, out: str | None = None) -> DataFrame:
+    """Answer every conversation from its history with a model that may search the help docs."""
+    root = out or job_dir(spark, "chat_responses")
+    memory = A.chat_memory(read_table(spark, tables, "chat_turns"))
+    corpus = S.prepare_corpus(read_table(spark, tables, "help_docs").select("doc_id", "title", "body"))
+    return C.chat_responses(memory, corpus, A.model_replies(model, f"{root}/model_calls"), root, max_turns)
