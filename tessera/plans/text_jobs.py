@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import cut_at_line_break, lf_count, word_count
+from tessera.functions.text import WORD, cut_at_line_break, lf_count, word_count
 from tessera.operators import chunks as C
 from tessera.operators import lines as L
+from tessera.operators.sketches import distinct_estimate
 from tessera.operators.reuse import (append_new, identity_key, lookup, publish, published_path,
                                      read_store)
 from tessera.session import job_dir, work_root
@@ -323,3 +324,11 @@ def incremental_map(spark: SparkSession, tables: str, version: str = "words-v1",
     computed = missing.join(fresh, "key").select(*L.LINE_KEY, "words", F.lit(True).alias("computed"))
     reused = hits.select(*L.LINE_KEY, "words", F.lit(False).alias("computed"))
     return reused.unionByName(computed)
+
+
+def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct words (case-sensitive) and exact word totals per dataset."""
+    cur = L.current_lines(_lines(spark, tables))
+    words = cur.select("dataset_id", F.explode(F.regexp_extract_all("line", F.lit(f"({WORD})"), 1)).alias("w"))
+    return words.groupBy("dataset_id").agg(distinct_estimate("w").alias("distinct_words"),
+                                           F.count(F.lit(1)).alias("words"))

@@ -235,3 +235,18 @@ def test_search_examples(spark, scratch):
     with pytest.raises(ValueError):
         search_docs(spark, scratch, "task", -1)
 
+
+
+def test_approx_distinct_words_within_two_percent(spark, data_root):
+    from tessera.plans.text_sql import CURRENT_LINES_CTE, WORD_RE
+    from tests.oracle import duck
+    tables = f"{data_root}/sf0.01"
+    con = duck(tables)
+    exact = dict(con.sql(f"""WITH {CURRENT_LINES_CTE}
+        SELECT dataset_id, count(DISTINCT w) FROM (
+          SELECT dataset_id, unnest(regexp_extract_all(line, '{WORD_RE}')) AS w FROM cur_all)
+        GROUP BY dataset_id""").fetchall())
+    got = {r.dataset_id: r.distinct_words for r in J.approx_distinct_words(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for d, n in exact.items():
+        assert abs(got[d] - n) <= (0 if n < 100 else 0.02 * n), (d, got[d], n)
