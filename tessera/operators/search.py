@@ -58,13 +58,15 @@ def gram_index(corpus: DataFrame) -> DataFrame:
 
 def match_texts(texts: DataFrame, corpus: DataFrame) -> DataFrame:
     """(lq, doc_id) for every distinct lower-cased query text ``lq`` and its matches."""
-    index = gram_index(corpus)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
     lq = F.col("lq")
     short = texts.filter(F.length(lq) <= MAX_GRAM).select("lq", lq.alias("gram"))
-    long_grams = (texts.filter(F.length(lq) > MAX_GRAM)
-                  .select("lq", F.explode(F.array_distinct(_grams(lq, MAX_GRAM))).alias("gram"))
-                  .join(freq, "gram", "left")
+    query_grams = (texts.filter(F.length(lq) > MAX_GRAM)
+                   .select("lq", F.explode(F.array_distinct(_grams(lq, MAX_GRAM))).alias("gram")))
+    # only grams some query can probe with are kept: the index shrinks to what is asked
+    needed = short.select("gram").unionByName(query_grams.select("gram")).distinct()
+    index = gram_index(corpus).join(needed, "gram", "left_semi")
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
+    long_grams = (query_grams.join(freq, "gram", "left")
                   .withColumn("_df", F.coalesce("_df", F.lit(0))))
     rarest = (long_grams.withColumn("_rn", F.row_number().over(
         Window.partitionBy("lq").orderBy("_df", "gram"))).filter("_rn = 1").select("lq", "gram"))
