@@ -14,7 +14,6 @@ executor recomputes at most one round. The driver only counts rounds.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -311,7 +310,3 @@ def recorded_replies(raw: DataFrame) -> ReplyFn:
                 .drop("step"))
 
     return reply_fn
-
-
-def history_json(history: list[dict]) -> str:
-    return json.dumps(history, sort_keys=True, ensure_ascii=False)

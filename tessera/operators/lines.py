@@ -58,27 +58,6 @@ def current_manifest(manifest: DataFrame) -> DataFrame:
             .select(*CHUNK_KEY, "n_lines", "template", "registered_at", "registrations"))
 
 
-def upsert_current_manifest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of registrations into a current manifest table.
-
-    ``current`` has the columns of :func:`current_manifest`; the batch has raw
-    registration rows. The merge keeps the better of the stored and the new
-    winner and adds the counts, so it is associative: any split into batches
-    gives the same table (a batch applied twice counts its rows twice, which is
-    why callers deduplicate batches by id before merging).
-    """
-    fresh = current_manifest(batch)
-    both = current.unionByName(fresh)
-    total = Window.partitionBy(*CHUNK_KEY)
-    ranked = Window.partitionBy(*CHUNK_KEY).orderBy(
-        F.col("registered_at").desc(), F.col("n_lines").desc_nulls_last(),
-        F.col("template").desc_nulls_last())
-    return (both.withColumn("_total", F.sum("registrations").over(total))
-            .withColumn("_rn", F.row_number().over(ranked)).filter("_rn = 1")
-            .select(*CHUNK_KEY, "n_lines", "template", "registered_at",
-                    F.col("_total").cast("long").alias("registrations")))
-
-
 def dedupe_chunk_lines(lines: DataFrame) -> DataFrame:
     """One row per line key (NULL line_no is its own key) with its delivery count.
 
