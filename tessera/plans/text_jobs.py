@@ -288,7 +288,7 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
               .select("dataset_id", cut_at_line_break("line").alias("first_line")))
     rows = C.summarize_counts(counts).join(firsts, "dataset_id", "left").select(
         "dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
-        A.dataset_path(archive_root, F.col("dataset_id")).alias("archive"))
+        A.dataset_path(A.current_archive(spark, archive_root), F.col("dataset_id")).alias("archive"))
     published = publish(rows, root, "rows")
     publish(spark.createDataFrame([(archive_root,)], "path string"), root, "archive")
     return spark.read.parquet(published), archive_root

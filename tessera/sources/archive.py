@@ -10,6 +10,8 @@ holds a large share of the lines is still written by many tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,24 +47,34 @@ def dataset_path(root: str, dataset_id) -> F.Column:
 def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame:
     """Write one archive per dataset under ``root``, replacing any previous archive.
 
-    ``datasets`` lists every dataset that gets an archive (those without lines
-    get an empty one: no rows). Returns ``(dataset_id, archived_lines, path)``
-    computed from what was written.
+    The archive set is written to a fresh folder under ``root`` and then made
+    current by a small pointer table, so a rewrite replaces every archive whole
+    and a stopped write is never visible. ``datasets`` lists every dataset
+    that gets an archive (those without lines get an empty one: no rows).
+    Returns ``(dataset_id, archived_lines, path)`` computed from what was written.
     """
+    spark = lines.sparkSession
+    target = f"{root.rstrip('/')}/archive-data/{uuid.uuid4().hex}"
     rows = archive_rows(lines)
     # rows come range-partitioned by (dataset, position), so each task writes
     # contiguous runs of one or a few datasets
-    (rows.sortWithinPartitions("dataset_id", "pos")
-     .write.mode("overwrite").partitionBy("dataset_id").parquet(root))
-    written = read_archive(lines.sparkSession, root).groupBy("dataset_id").agg(
+    rows.sortWithinPartitions("dataset_id", "pos").write.partitionBy("dataset_id").parquet(target)
+    (spark.createDataFrame([(target,)], "path string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{root.rstrip('/')}/archive-current"))
+    written = read_archive(spark, root).groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("archived_lines"))
     return (datasets.select("dataset_id").distinct().join(written, "dataset_id", "left")
             .select("dataset_id",
                     F.coalesce(F.col("archived_lines"), F.lit(0)).cast("long").alias("archived_lines"),
-                    dataset_path(root, F.col("dataset_id")).alias("path")))
+                    dataset_path(target, F.col("dataset_id")).alias("path")))
+
+
+def current_archive(spark: SparkSession, root: str) -> str:
+    """The folder of the archive set currently published under ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/archive-current").first()["path"]
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """All archived lines under ``root`` as ``(dataset_id, pos, line)``."""
-    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
+    """All lines of the current archive set under ``root`` as ``(dataset_id, pos, line)``."""
+    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(current_archive(spark, root))
             .select("dataset_id", "pos", "line"))
