@@ -103,6 +103,16 @@ def find_words(data: np.ndarray, at: np.ndarray, member: np.ndarray, lower: bool
     return Words(start, end, np.repeat(np.arange(len(at) - 1), counts), mix((p[end] - p[start]) * down[start] + (end - start).astype(np.uint64)))
 
 
+def word_hashes(rows: pa.RecordBatch, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of every word of ``rows``, which may hold more text than is cut at a time."""
+    found, first = [], 0
+    for part in pieces([rows]):
+        words = find_words(*utf8(part.column("text")), member)
+        found.append((words.text + first, words.hash))
+        first += part.num_rows
+    return np.concatenate([t for t, _ in found]), np.concatenate([h for _, h in found])
+
+
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(first word, hash) of each run of ``n`` words that lies inside one text."""
     if len(words.start) < n:

@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bytewords import ALPHANUMERIC, find_words, pieces, utf8
+from tessera.llm.bytewords import ALPHANUMERIC, find_words, pieces, utf8, word_hashes
 from tessera.llm.storage import written
 from tessera.sources.tables import read_table
 
 INDEX_SCHEMA = "block string, doc_ids array<bigint>, n_words array<int>, terms binary, lengths binary, positions binary"
 SPANS = "array<struct<first:bigint,end:bigint>>"
 MATCH_SCHEMA = f"block string, place int, doc_id bigint, n_words bigint, spans {SPANS}, items array<string>, near_items array<string>"
+#: Text in a block; each block is searched for every passage, so larger ones cost less.
+BLOCK_BYTES = 8 << 20
 #: Test items searched for at once; a larger test set is searched in several goes.
 ITEMS_AT_ONCE = 20_000
 
@@ -38,14 +40,14 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
-            words = find_words(*utf8(rows.column("text")), ALPHANUMERIC)
-            order = np.argsort(words.hash, kind="stable")
-            terms, lengths = np.unique(words.hash[order], return_counts=True)
-            places = (np.arange(len(order)) + words.text)[order].astype(np.uint32)
+        for rows in pieces(batches, limit=BLOCK_BYTES):
+            text, words = word_hashes(rows, ALPHANUMERIC)
+            order = np.argsort(words, kind="stable")
+            terms, lengths = np.unique(words[order], return_counts=True)
+            places = (np.arange(len(order)) + text)[order].astype(np.uint32)
             yield pa.RecordBatch.from_pydict({
                 "block": [uuid.uuid4().hex], "doc_ids": [rows.column("doc_id").to_pylist()],
-                "n_words": [np.bincount(words.text, minlength=rows.num_rows).astype(np.int32)],
+                "n_words": [np.bincount(text, minlength=rows.num_rows).astype(np.int32)],
                 "terms": [terms.tobytes()], "lengths": [lengths.astype(np.uint32).tobytes()],
                 "positions": [places.tobytes()]})
 
@@ -68,7 +70,8 @@ def test_windows(items: list, size: int) -> tuple[list[str | None], np.ndarray,
 
 def _near(sorted_places: np.ndarray, wanted: np.ndarray, slop: int) -> np.ndarray:
     """Which ``wanted`` places have one of ``sorted_places`` at most ``slop`` away."""
-    k = np.searchsorted(sorted_places, wanted - slop)
+    # compared in the list's own type, so that a long list is never converted
+    k = np.searchsorted(sorted_places, np.maximum(wanted - slop, 0).astype(sorted_places.dtype))
     return (k < len(sorted_places)) & (sorted_places[np.minimum(k, len(sorted_places) - 1)] <= wanted + slop)
 
 
@@ -92,10 +95,14 @@ def search(index: DataFrame, items: list, window: int, slop: int) -> DataFrame:
                 for w in np.flatnonzero(known):
                     own = slot[w, : lengths[w]]
                     rarest = np.argsort(sizes[own], kind="stable")
-                    lists = [(k, places[ends[own[k]] - sizes[own[k]] : ends[own[k]]].astype(np.int64)) for k in rarest]
-                    begin = lists[0][1] - lists[0][0]
+                    lists = [(k, places[ends[own[k]] - sizes[own[k]] : ends[own[k]]]) for k in rarest]
+                    begin = lists[0][1].astype(np.int64) - lists[0][0]
                     for k, found in lists[1:]:
                         begin = begin[_near(found, begin + k, slop)]
+                        if not len(begin):
+                            break
+                    if not len(begin):
+                        continue
                     near.update((d, owner[w]) for d in np.searchsorted(starts, begin + rarest[0], "right") - 1)
                     for k, found in lists[1:]:
                         begin = begin[_near(found, begin + k, 0)]
