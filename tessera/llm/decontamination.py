@@ -68,11 +68,34 @@ def test_windows(items: list, size: int) -> tuple[list[str | None], np.ndarray,
     return ids, np.array([k for k, *_ in rows], np.int64), hashes, lengths
 
 
-def _near(sorted_places: np.ndarray, wanted: np.ndarray, slop: int) -> np.ndarray:
-    """Which ``wanted`` places have one of ``sorted_places`` at most ``slop`` away."""
-    # compared in the list's own type, so that a long list is never converted
-    k = np.searchsorted(sorted_places, np.maximum(wanted - slop, 0).astype(sorted_places.dtype))
-    return (k < len(sorted_places)) & (sorted_places[np.minimum(k, len(sorted_places) - 1)] <= wanted + slop)
+def _near(postings: np.ndarray, term: np.ndarray, place: np.ndarray, slop: int) -> np.ndarray:
+    """Whether each term occurs at most ``slop`` words from its place; postings are ``term << 32 | place``, sorted."""
+    k = np.searchsorted(postings, term << 32 | np.maximum(place - slop, 0))
+    return (k < len(postings)) & (postings[np.minimum(k, len(postings) - 1)] <= (term << 32 | place + slop))
+
+
+def _intersect(sizes: np.ndarray, places: np.ndarray, passages: np.ndarray, lengths: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(passage, first place, exact) of all matches; a passage is a row of indexes of terms.
+
+    All passages are matched together: the places of each one's rarest term are
+    filtered by its next rarer term, and so on.
+    """
+    term = np.arange(passages.shape[1])
+    rarest = np.argsort(np.where(term < lengths[:, None], sizes[passages], 1 << 40), axis=1, kind="stable")
+    lead = np.take_along_axis(passages, rarest[:, :1], 1)[:, 0]
+    ends = np.cumsum(sizes)
+    passage = np.repeat(np.arange(len(passages)), sizes[lead])
+    within = np.arange(len(passage)) - np.repeat(np.cumsum(sizes[lead]) - sizes[lead], sizes[lead])
+    begin = places[(ends - sizes)[lead][passage] + within] - rarest[passage, 0]
+    postings = np.repeat(np.arange(len(sizes)), sizes) << 32 | places
+    exact = np.ones(len(begin), bool)
+    for k in range(1, passages.shape[1]):
+        offset = rarest[passage, k]
+        own, unused = passages[passage, offset], k >= lengths[passage]
+        near = unused | _near(postings, own, begin + offset, slop)
+        exact = (exact & (unused | _near(postings, own, begin + offset, 0)))[near]
+        passage, begin = passage[near], begin[near]
+    return passage, begin, exact
 
 
 def search(index: DataFrame, items: list, window: int, slop: int) -> DataFrame:
@@ -88,27 +111,15 @@ def search(index: DataFrame, items: list, window: int, slop: int) -> DataFrame:
                 starts = np.cumsum(n_words + 1) - n_words - 1
                 ends = np.cumsum(sizes, dtype=np.int64)
                 hit = np.zeros(int(n_words.sum()) + len(n_words) + 1, np.int32)
-                exact, near = set(), set()
                 slot = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
                 used = np.arange(window) < lengths[:, None]
-                known = ((terms[slot] == hashes) | ~used).all(1) if len(terms) else np.zeros(len(owner), bool)
-                for w in np.flatnonzero(known):
-                    own = slot[w, : lengths[w]]
-                    rarest = np.argsort(sizes[own], kind="stable")
-                    lists = [(k, places[ends[own[k]] - sizes[own[k]] : ends[own[k]]]) for k in rarest]
-                    begin = lists[0][1].astype(np.int64) - lists[0][0]
-                    for k, found in lists[1:]:
-                        begin = begin[_near(found, begin + k, slop)]
-                        if not len(begin):
-                            break
-                    if not len(begin):
-                        continue
-                    near.update((d, owner[w]) for d in np.searchsorted(starts, begin + rarest[0], "right") - 1)
-                    for k, found in lists[1:]:
-                        begin = begin[_near(found, begin + k, 0)]
-                    np.add.at(hit, begin, 1)
-                    np.add.at(hit, begin + lengths[w], -1)
-                    exact.update((d, owner[w]) for d in np.searchsorted(starts, begin, "right") - 1)
+                known = np.flatnonzero(((terms[slot] == hashes) | ~used).all(1)) if len(terms) else np.zeros(0, np.int64)
+                passage, begin, whole = _intersect(sizes.astype(np.int64), places.astype(np.int64), slot[known], lengths[known], slop)
+                passage, doc = known[passage], np.searchsorted(starts, np.maximum(begin, 0), "right") - 1
+                np.add.at(hit, begin[whole], 1)
+                np.add.at(hit, begin[whole] + lengths[passage[whole]], -1)
+                near = set(zip(doc.tolist(), owner[passage].tolist()))
+                exact = set(zip(doc[whole].tolist(), owner[passage[whole]].tolist()))
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(hit) > 0, [0]]).astype(np.int8)))
                 spans = [[] for _ in n_words]
                 for first, end, d in zip(edges[::2], edges[1::2], np.searchsorted(starts, edges[::2], "right") - 1):
