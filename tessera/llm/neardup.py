@@ -27,7 +27,7 @@ from tessera.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 #: The longest extension of a prefix, and the cost of verifying a pair in postings read.
-MOST_SHARED, VERIFY_COST = 8, 50
+MOST_SHARED, VERIFY_COST = 8, 4
 
 
 def shingle_sets(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -117,17 +117,18 @@ def _find_shared(parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
     return find
 
 
-def _prefix(sizes: np.ndarray, need: int) -> tuple[int, int]:
+def _prefix(sizes: np.ndarray, n: int, need: int) -> tuple[int, int]:
     """(tokens in the prefix, how many of them a partner must share), the cheapest.
 
-    ``sizes`` are the posting list lengths of a document's shared tokens, rarest first;
-    at most their sum over l documents can share l tokens of the prefix.
+    ``sizes`` are the posting list lengths of a document's shared tokens, rarest first.
+    Costs are those of meeting partners of its own size: each posting read, and the
+    pairs to verify, as at most their sum over l documents can share l tokens.
     """
-    base = len(sizes) - need + 1
     shared = np.arange(1, min(MOST_SHARED, need) + 1)
-    postings = np.cumsum(sizes)[base + shared - 2]
+    alike = max(0, len(sizes) - -(-2 * PERCENT * n // (100 + PERCENT)))
+    postings = np.cumsum(sizes)[np.minimum(alike + shared, len(sizes)) - 1]
     best = int(np.argmin(postings + VERIFY_COST * postings / shared))
-    return base + best, best + 1
+    return len(sizes) - need + 1 + best, best + 1
 
 
 def _choose_prefixes(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -143,9 +144,9 @@ def _choose_prefixes(left: pa.Table, right: pa.Table) -> pa.Table:
         n = size.get(int(doc), 0)
         need = -(-PERCENT * n // 100)
         if n and len(own) >= need:
-            prefix, shared = _prefix(2.0 ** (rank[own] / 4), need)
-            rows.append({"doc_id": int(doc), "n": n, "tokens": tokens[own], "prefix": prefix, "shared": shared})
-    return pa.Table.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("tokens", pa.list_(pa.int64())), ("prefix", pa.int32()), ("shared", pa.int32())]))
+            prefix, shared = _prefix(2.0 ** (rank[own] / 4), n, need)
+            rows.append({"doc_id": int(doc), "n": n, "tokens": tokens[own], "prefix": prefix, "shared": shared, "alone": n - len(own)})
+    return pa.Table.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("tokens", pa.list_(pa.int64())), ("prefix", pa.int32()), ("shared", pa.int32()), ("alone", pa.int64())]))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -189,8 +190,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return pa.array((mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int32))
 
     sets = written(shared.groupBy("bucket").cogroup(roots.withColumn("bucket", bucket("doc_id")).groupBy("bucket")).applyInArrow(
-        _choose_prefixes, "doc_id bigint, n bigint, tokens array<bigint>, prefix int, shared int"), "shingle-sets")
-    postings = written(sets.select("doc_id", "n", "shared", F.explode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("token")), "postings")
+        _choose_prefixes, "doc_id bigint, n bigint, tokens array<bigint>, prefix int, shared int, alone bigint"), "shingle-sets")
+    # a token's place counts the shingles of this document alone, which come first in its order
+    postings = written(sets.select("doc_id", "n", "shared", "alone", F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"))
+                       .withColumn("place", F.col("place") + F.col("alone")).drop("alone"), "postings")
 
     # each document to the pivot it shares most with
     meeting = _grouped(postings, None).filter("doc_id > pivot").groupBy("doc_id", "pivot").count()
@@ -199,11 +202,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # then whatever pairs no links join yet: of the documents at a token, all but its main component meet the others
     known = written(_grouped(postings, components(links)), "open-postings")
-    few = known.filter("component != main").select("token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"), F.col("component").alias("own"))
-    met = few.join(known.select("token", "doc_id", "n", "shared", "component", "main"), "token").filter(
-        (F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("doc_id")))
-        & (100 * F.least("n", "n_a") >= PERCENT * F.greatest("n", "n_a")))
-    enough = met.groupBy("a", F.col("doc_id").alias("b"), F.least("shared", "shared_a").alias("least")).count().filter("count >= least").select("a", "b")
+    few = known.filter("component != main").select("token", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "shared", "place", "component")))
+    # two sets of these sizes need so many common shingles, and so share enough of them this early in both
+    common = F.ceil(PERCENT * (F.col("n") + F.col("n_a")) / (100 + PERCENT))
+    least = F.least("shared", "shared_a")
+    met = few.join(known.drop("pivot"), "token").filter(
+        (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id")))
+        & (100 * F.least("n", "n_a") >= PERCENT * F.greatest("n", "n_a"))
+        & (F.col("place") < F.col("n") - common + least) & (F.col("place_a") < F.col("n_a") - common + least))
+    enough = met.groupBy(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b"), least.alias("least")).count().filter("count >= least").select("a", "b")
     groups = components(links.unionByName(verified(enough, sets)))
 
     return (measured.join(alike, ["print_a", "print_b", "n_shingles"], "left").join(groups, F.col("root") == F.col("node"), "left")
