@@ -56,15 +56,21 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_shingles": np.diff(at), "print_a": total(h), "print_b": total(mix(h))})
 
 
-def _deal_shingles(parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shingles by part, packed: which documents, how many of each, and the rest of the hashes."""
+def deal_tokens(find: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tokens by part, packed: which documents, how many of each, and the rest of the hashes.
+
+    ``find`` gives (text, hash) of the tokens of some rows, in text order.
+    """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, limit=8 << 20):
-            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-            found = [shingle_sets(p) for p in pieces([rows])]
-            first = np.cumsum([0] + [p.num_rows for p in pieces([rows])])
-            yield from _packed(ids, np.concatenate([t + k for (t, _), k in zip(found, first)]), np.concatenate([h for _, h in found]), parts)
+            ids, texts, hashes, first = rows.column("doc_id").to_numpy(zero_copy_only=False), [], [], 0
+            for part in pieces([rows]):
+                text, h = find(part)
+                texts.append(text + first)
+                hashes.append(h)
+                first += part.num_rows
+            yield from _packed(ids, np.concatenate(texts), np.concatenate(hashes), parts)
 
     return deal
 
@@ -90,8 +96,8 @@ def _unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(b.as_py(), kind) for b in table.column(name)] or [np.zeros(0, kind)])
 
 
-def _find_shared(parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Of one part's shingles, those in two documents or more, dealt back to their documents."""
+def find_shared(parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Of one part's tokens, those that occur twice or in two documents or more, dealt back to their documents."""
 
     def find(key: tuple, table: pa.Table) -> pa.Table:
         docs = np.repeat(_unpack(table, "docs", np.int64), _unpack(table, "counts", np.uint32))
@@ -182,8 +188,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = alike.filter("root is not null").select(F.col("root").alias("doc_id"), "n_shingles")
 
     parts = max(64, shuffle_partitions(docs.sparkSession))
-    dealt = docs.filter("doc_id is not null").mapInArrow(_deal_shingles(parts), "part int, docs binary, counts binary, tokens binary")
-    shared = dealt.groupBy("part").applyInArrow(_find_shared(parts), "bucket int, part int, docs binary, counts binary, tokens binary, ranks binary")
+    dealt = docs.filter("doc_id is not null").mapInArrow(deal_tokens(shingle_sets, parts), "part int, docs binary, counts binary, tokens binary")
+    shared = dealt.groupBy("part").applyInArrow(find_shared(parts), "bucket int, part int, docs binary, counts binary, tokens binary, ranks binary")
 
     @F.arrow_udf("int")
     def bucket(ids: pa.Array) -> pa.Array:
