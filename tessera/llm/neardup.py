@@ -79,29 +79,33 @@ def _packed(ids: np.ndarray, text: np.ndarray, h: np.ndarray, parts: int) -> Ite
     part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     out = {"part": [], "docs": [], "counts": [], "tokens": []}
-    for p, own in zip(*_runs(part[order], order)):
+    for p, own in zip(*runs(part[order], order)):
         docs, counts = np.unique(text[own], return_counts=True)
         for name, value in zip(out, (int(p), ids[docs].astype(np.int64).tobytes(), counts.astype(np.uint32).tobytes(), h[own].astype(np.uint32).tobytes())):
             out[name].append(value)
     yield pa.RecordBatch.from_pydict({**out, "part": pa.array(out["part"], pa.int32())})
 
 
-def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Values of each run of equal keys."""
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return keys[starts], np.split(values, starts[1:]) if len(keys) else []
 
 
-def _unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
+def unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(b.as_py(), kind) for b in table.column(name)] or [np.zeros(0, kind)])
 
 
+def document_bucket(ids: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
 def find_shared(parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """Of one part's tokens, those that occur twice or in two documents or more, dealt back to their documents."""
 
     def find(key: tuple, table: pa.Table) -> pa.Table:
-        docs = np.repeat(_unpack(table, "docs", np.int64), _unpack(table, "counts", np.uint32))
-        tokens = _unpack(table, "tokens", np.uint32)
+        docs = np.repeat(unpack(table, "docs", np.int64), unpack(table, "counts", np.uint32))
+        tokens = unpack(table, "tokens", np.uint32)
         order = np.argsort(tokens, kind="stable")
         new = np.flatnonzero(np.concatenate([[True], np.diff(tokens[order]) != 0])) if len(order) else np.zeros(0, np.int64)
         seen = np.diff(np.concatenate([new, [len(order)]])) if len(order) else new
@@ -111,11 +115,11 @@ def find_shared(parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
         docs, tokens = docs[shared], tokens[shared]
         # frequency in steps of a quarter of a doubling is enough for an order
         rank = np.minimum(255, 4 * np.log2(count[shared])).astype(np.uint8)
-        bucket = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        bucket = document_bucket(docs, parts)
         order = np.lexsort((docs, bucket))
         rows = []
-        for b, own in zip(*_runs(bucket[order], order)):
-            ids, sizes = _runs(docs[own], own)
+        for b, own in zip(*runs(bucket[order], order)):
+            ids, sizes = runs(docs[own], own)
             rows.append({"bucket": int(b), "part": key[0].as_py(), "docs": ids.tobytes(), "counts": np.array([len(s) for s in sizes], np.uint32).tobytes(),
                          "tokens": tokens[own].tobytes(), "ranks": rank[own].tobytes()})
         return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((c, pa.binary()) for c in ("docs", "counts", "tokens", "ranks"))]))
@@ -139,14 +143,14 @@ def _prefix(sizes: np.ndarray, n: int, need: int) -> tuple[int, int]:
 
 def _choose_prefixes(left: pa.Table, right: pa.Table) -> pa.Table:
     """Documents that can have a partner, with their shared tokens, rarest first, and their prefix."""
-    docs = np.repeat(_unpack(left, "docs", np.int64), _unpack(left, "counts", np.uint32))
+    docs = np.repeat(unpack(left, "docs", np.int64), unpack(left, "counts", np.uint32))
     parts = [len(b.as_py()) // 4 for b in left.column("tokens")]
-    tokens = _unpack(left, "tokens", np.uint32).astype(np.int64) | np.repeat(left.column("part").to_numpy().astype(np.int64), parts) << 32
-    rank = _unpack(left, "ranks", np.uint8)
+    tokens = unpack(left, "tokens", np.uint32).astype(np.int64) | np.repeat(left.column("part").to_numpy().astype(np.int64), parts) << 32
+    rank = unpack(left, "ranks", np.uint8)
     size = dict(zip(right.column("doc_id").to_pylist(), right.column("n_shingles").to_pylist()))
     order = np.lexsort((tokens, rank, docs))
     rows = []
-    for doc, own in zip(*_runs(docs[order], order)):
+    for doc, own in zip(*runs(docs[order], order)):
         n = size.get(int(doc), 0)
         need = -(-PERCENT * n // 100)
         if n and len(own) >= need:
@@ -193,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("int")
     def bucket(ids: pa.Array) -> pa.Array:
-        return pa.array((mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int32))
+        return pa.array(document_bucket(ids.to_numpy(zero_copy_only=False).astype(np.int64), parts))
 
     sets = written(shared.groupBy("bucket").cogroup(roots.withColumn("bucket", bucket("doc_id")).groupBy("bucket")).applyInArrow(
         _choose_prefixes, "doc_id bigint, n bigint, tokens array<bigint>, prefix int, shared int, alone bigint"), "shingle-sets")

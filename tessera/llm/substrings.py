@@ -6,10 +6,15 @@ the text around the others is left alone. Around the rest, stretches of text are
 to the shard of their anchor, where all equal strings meet. Each shard sorts its
 suffixes by prefix doubling, refining only groups that are still tied, and reads off
 the ranks which suffixes share ``length`` bytes and the smallest document that has them.
+
+Texts and stretches travel packed and compressed, many to a row. Copies of a whole text
+are settled by its fingerprint beforehand, so a text that many documents have is
+looked into once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bytewords import mix, pieces, prefix_hashes, utf8
-from tessera.llm.neardup import deal_tokens, find_shared
+from tessera.llm.bytewords import PIECE_BYTES, mix, pieces, prefix_hashes, utf8
+from tessera.llm.neardup import deal_tokens, document_bucket, find_shared, runs, unpack
 from tessera.llm.storage import written
 from tessera.session import shuffle_partitions
 from tessera.sources.tables import read_table
 
 GRAM = 20
-#: How finely anchors are dealt to shards, for each shuffle partition.
-SHARDS_PER_PARTITION = 8
+PACKED_TEXTS = "bucket int, docs binary, sizes binary, texts binary"
+PACKED_STRETCHES = "shard int, docs binary, offsets binary, which binary, sizes binary, texts binary"
+PACKED_SPANS = "bucket int, docs binary, firsts binary, ends binary"
 
 
 def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,96 +89,153 @@ def rank_suffixes(data: np.ndarray, length: int) -> np.ndarray:
     return rank[: len(data)]
 
 
-def _first_documents(length: int):
-    """Of a shard's distinct stretches: the smallest document that has each string in them."""
+def _squeezed(data: bytes) -> bytes:
+    """Compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-    def match(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        data, at = utf8_bytes(table.column("stretch"))
-        doc = table.column("first_doc").to_numpy()
-        rank = rank_suffixes(data, length)
-        owner = np.repeat(np.arange(len(doc)), np.diff(at))
-        start = np.flatnonzero(at[1:][owner] - np.arange(len(data)) >= length)
-        smallest = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(smallest, rank[start], doc[owner[start]])
-        cut = np.searchsorted(owner[start], np.arange(1, len(doc)))
-        firsts = [f.tobytes() for f in np.split(smallest[rank[start]], cut)]
-        return pa.table({"key": table.column("key"), "first_docs": pa.array(firsts, pa.binary())})
 
-    return match
+def _restored(column: pa.ChunkedArray) -> np.ndarray:
+    packed = [v.as_py() for v in column]
+    return np.frombuffer(b"".join(pa.decompress(v[8:], int.from_bytes(v[:8], "little"), "zstd", asbytes=True) for v in packed), np.uint8)
 
 
-def utf8_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary column end to end, and where each value begins, with the end of the last."""
-    values = [v.as_py() for v in column]
-    return np.frombuffer(b"".join(values), np.uint8), np.concatenate([[0], np.cumsum([len(v) for v in values], dtype=np.int64)])
+def _places(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, spans): the parts of each text, as [first, end) bytes, that strings of a smaller doc_id cover."""
-    parts = max(64, shuffle_partitions(docs.sparkSession))
-    shards = parts * SHARDS_PER_PARTITION
+def _slices(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of several slices end to end."""
+    at = _places(sizes)
+    return data[np.repeat(begin - at[:-1], sizes) + np.arange(at[-1])]
 
-    def anchor_tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        text, _, _, anchor = anchors(*utf8(rows.column("text")), length)
-        return text, anchor
 
-    known = docs.filter("doc_id is not null")
-    dealt = known.mapInArrow(deal_tokens(anchor_tokens, parts), "part int, docs binary, counts binary, tokens binary")
-    shared = dealt.groupBy("part").applyInArrow(find_shared(parts), "bucket int, part int, docs binary, counts binary, tokens binary, ranks binary")
-
-    def by_document(table: pa.Table) -> pa.Table:
-        ids, own = [], []
-        for part, docs_, counts, tokens in zip(*(table.column(c).to_pylist() for c in ("part", "docs", "counts", "tokens"))):
-            counts = np.frombuffer(counts, np.uint32)
-            ids.append(np.repeat(np.frombuffer(docs_, np.int64), counts))
-            own.append(np.frombuffer(tokens, np.uint32).astype(np.int64) | part << 32)
-        ids, own = np.concatenate(ids), np.concatenate(own)
-        order = np.argsort(ids, kind="stable")
-        doc, first = np.unique(ids[order], return_index=True)
-        return pa.table({"doc_id": doc, "shared": pa.array([np.unique(s).tobytes() for s in np.split(own[order], first[1:])], pa.binary())})
-
-    flagged = shared.groupBy("bucket").applyInArrow(by_document, "doc_id bigint, shared binary").withColumnRenamed("doc_id", "flagged_id")
-
-    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
+def _fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in pieces(batches):
+        data, at = utf8(rows.column("text"))
+        whole = data.tobytes()
+        prints = [hashlib.blake2b(whole[a:b], digest_size=16).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+        yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "print": pa.array(prints, pa.binary())})
+
+
+def _pack_texts(parts: int):
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches, limit=16 << 20):
             data, at = utf8(rows.column("text"))
-            text, first, last, anchor = anchors(data, at, length)
-            token = (anchor & np.uint64(0xFFFFFFFF)).astype(np.int64) | ((anchor >> np.uint64(32)) % np.uint64(parts)).astype(np.int64) << 32
-            cut = np.searchsorted(text, np.arange(rows.num_rows + 1))
-            kept = np.zeros(len(text), bool)
-            for k, own in enumerate(rows.column("shared").to_pylist()):
-                own = np.frombuffer(own, np.int64)
-                wanted = token[cut[k] : cut[k + 1]]
-                kept[cut[k] : cut[k + 1]] = own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted
-            text, first, last, anchor = text[kept], first[kept], last[kept], anchor[kept]
-            p, down = prefix_hashes(data)
-            whole = data.tobytes()
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id").take(pa.array(text)), "offset": first - at[text],
-                "shard": (anchor % np.uint64(shards)).astype(np.int32),
-                "key": mix((p[last + length] - p[first]) * down[first] + (last - first).astype(np.uint64)).view(np.int64),
-                "stretch": pa.array([whole[a : b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary())})
-
-    suspects = known.join(flagged.hint("shuffle_hash"), F.col("doc_id") == F.col("flagged_id")).select("doc_id", "text", "shared")
-    found = written(suspects.mapInArrow(stretches, "doc_id bigint, offset bigint, shard int, key bigint, stretch binary"), "stretches")
-    distinct = found.groupBy("shard", "key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.any_value("stretch").alias("stretch"))
-    firsts = distinct.groupBy("shard").applyInArrow(_first_documents(length), "key bigint, first_docs binary")
-
-    def removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            ids, offsets = rows.column("doc_id").to_numpy(), rows.column("offset").to_numpy()
-            first, at = utf8_bytes(rows.column("first_docs"))
-            first, at = first.view(np.int64), at // 8
-            row = np.repeat(np.arange(len(ids)), np.diff(at))
-            start = np.flatnonzero(first < ids[row])
-            row, place = row[start], start - at[row[start]] + offsets[row[start]]
-            new = np.concatenate([[True], (np.diff(row) != 0) | (np.diff(place) != 1)]) if len(row) else np.zeros(0, bool)
-            ends = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(row) - 1]]) if len(row) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": ids[row[new]], "first": place[new], "end": place[ends] + length})
-
-    spans = found.select("doc_id", "offset", "key").join(firsts, "key").mapInArrow(removed, "doc_id bigint, first bigint, end bigint")
-    return spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
+            ids = rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            bucket = document_bucket(ids, parts)
+            order = np.argsort(bucket, kind="stable")
+            for b, own in zip(*runs(bucket[order], order)):
+                sizes = np.diff(at)[own]
+                yield pa.RecordBatch.from_pylist([{"bucket": int(b), "docs": ids[own].tobytes(), "sizes": sizes.tobytes(), "texts": _squeezed(_slices(data, at[own], sizes).tobytes())}],
+                                                 pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("sizes", pa.binary()), ("texts", pa.binary())]))
+
+    return pack
+
+
+def _stretches(parts: int, length: int):
+    """Of a bucket's texts, the stretches around shared anchors, dealt to the anchors' shards."""
+
+    def deal(flagged: pa.Table, texts: pa.Table) -> pa.Table:
+        ids, at, data = unpack(texts, "docs", np.int64), _places(unpack(texts, "sizes", np.int64)), _restored(texts.column("texts"))
+        tokens = [len(t.as_py()) // 4 for t in flagged.column("tokens")]
+        known = unpack(flagged, "tokens", np.uint32).astype(np.uint64) | np.repeat(flagged.column("part").to_numpy().astype(np.uint64), tokens) << np.uint64(32)
+        owner = np.repeat(unpack(flagged, "docs", np.int64), unpack(flagged, "counts", np.uint32))
+        copies = owner[np.repeat(flagged.column("part").to_numpy() < 0, tokens)]
+        known = np.unique(mix(known ^ mix(owner.view(np.uint64))))
+        out, begin = [], 0
+        while begin < len(ids):
+            end = max(begin + 1, int(np.searchsorted(at, at[begin] + PIECE_BYTES, "right")) - 1)
+            own, places = data[at[begin] : at[end]], at[begin : end + 1] - at[begin]
+            text, first, last, anchor = anchors(own, places, length)
+            token = anchor & np.uint64(0xFFFFFFFF) | (anchor >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)
+            doc = ids[begin:end][text]
+            kept = np.isin(mix(token ^ mix(doc.view(np.uint64))), known) & ~np.isin(doc, copies)
+            text, first, last, anchor, doc = text[kept], first[kept], last[kept], anchor[kept], doc[kept]
+            shard = (mix(anchor) % np.uint64(parts)).astype(np.int32)
+            key = stretch_keys(own, first, last + length)
+            order = np.lexsort((key, shard))
+            for s, rows in zip(*runs(shard[order], order)):
+                # equal stretches are sent once
+                _, lead, which = np.unique(key[rows], return_index=True, return_inverse=True)
+                sizes = (last + length - first)[rows][lead]
+                out.append({"shard": int(s), "docs": doc[rows].tobytes(), "offsets": (first - places[text])[rows].tobytes(), "which": which.astype(np.int64).tobytes(),
+                            "sizes": sizes.tobytes(), "texts": _squeezed(_slices(own, first[rows][lead], sizes).tobytes())})
+            begin = end
+        return pa.Table.from_pylist(out, pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("docs", "offsets", "which", "sizes", "texts"))]))
+
+    return deal
+
+
+def stretch_keys(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    p, down = prefix_hashes(data)
+    return mix((p[end] - p[first]) * down[first] + (end - first).astype(np.uint64))
+
+
+def _match(parts: int, length: int):
+    """Of one shard's stretches, the spans whose strings a smaller document has, dealt back to their documents."""
+
+    def match(table: pa.Table) -> pa.Table:
+        doc, offset = unpack(table, "docs", np.int64), unpack(table, "offsets", np.int64)
+        counts = [len(v.as_py()) // 8 for v in table.column("sizes")]
+        which = unpack(table, "which", np.int64) + np.repeat(_places(np.array(counts))[:-1], [len(v.as_py()) // 8 for v in table.column("docs")])
+        data, sizes = _restored(table.column("texts")), unpack(table, "sizes", np.int64)
+        at = _places(sizes)
+        _, lead, same = np.unique(stretch_keys(data, at[:-1], at[1:]), return_index=True, return_inverse=True)
+        which = same[which]
+        data, at = _slices(data, at[lead], sizes[lead]), _places(sizes[lead])
+        smallest = np.full(len(lead), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, which, doc)
+        rank = rank_suffixes(data, length)
+        owner = np.repeat(np.arange(len(lead)), np.diff(at))
+        start = np.flatnonzero(at[1:][owner] - np.arange(len(data)) >= length)
+        first_doc = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first_doc, rank[start], smallest[owner[start]])
+        # each document's strings, against the first document that has them
+        n = np.diff(at) - length + 1
+        row = np.repeat(np.arange(len(doc)), n[which])
+        within = np.arange(len(row)) - np.repeat(_places(n[which])[:-1], n[which])
+        gone = first_doc[rank[at[which][row] + within]] < doc[row]
+        row, within = row[gone], within[gone]
+        new = np.ones(len(row), bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(within) != 1)
+        closing = np.ones(len(row), bool)
+        closing[:-1] = new[1:]
+        ids, first, end = doc[row[new]], (offset[row] + within)[new], (offset[row] + within)[closing] + length
+        bucket = document_bucket(ids, parts)
+        order = np.argsort(bucket, kind="stable")
+        return pa.Table.from_pylist([{"bucket": int(b), "docs": ids[o].tobytes(), "firsts": first[o].tobytes(), "ends": end[o].tobytes()} for b, o in zip(*runs(bucket[order], order))],
+                                    pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("firsts", pa.binary()), ("ends", pa.binary())]))
+
+    return match
+
+
+def _cut(length: int):
+    """A bucket's texts without their spans."""
+
+    def cut(spans: pa.Table, texts: pa.Table) -> pa.Table:
+        ids, at, data = unpack(texts, "docs", np.int64), _places(unpack(texts, "sizes", np.int64)), _restored(texts.column("texts")).tobytes()
+        doc, first, end = (unpack(spans, c, np.int64) for c in ("docs", "firsts", "ends"))
+        order = np.lexsort((first, doc))
+        doc, first, end = doc[order], first[order].tolist(), end[order].tolist()
+        low, high = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
+        out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
+        for k in range(len(ids)):
+            text, kept, done, n_spans = data[at[k] : at[k + 1]], [], 0, 0
+            for a, b in zip(first[low[k] : high[k]], end[low[k] : high[k]]):
+                # a copy of a whole text is one span without an end
+                b = len(text) if b < 0 else b
+                if b - a < length:
+                    continue
+                if a > done or not n_spans:
+                    kept.append(text[done:a])
+                    n_spans += 1
+                done = max(done, b)
+            left = b"".join([*kept, text[done:]])
+            for name, value in zip(out, (len(text), len(text) - len(left), n_spans, left)):
+                out[name].append(value)
+        return pa.table({"doc_id": ids, **out}, pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())]))
+
+    return cut
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -184,25 +247,37 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     n_removed, n_spans and kept, the remaining bytes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = written(repeated_spans(docs, length), "repeats").withColumnRenamed("doc_id", "span_id")
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
-            out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-            for text, gone in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist()):
-                data, kept, at, runs = (text or "").encode(), [], 0, 0
-                for span in gone or ():
-                    if span["first"] > at or not runs:
-                        kept.append(data[at : span["first"]])
-                        runs += 1
-                    at = max(at, span["end"])
-                kept = b"".join([*kept, data[at:]])
-                for name, value in zip(out, (len(data), len(data) - len(kept), runs, kept)):
-                    out[name].append(value)
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), **out, "kept": pa.array(out["kept"], pa.binary())})
-
-    return docs.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    known, parts = docs.filter("doc_id is not null"), max(64, shuffle_partitions(docs.sparkSession))
+
+    def anchor_tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        text, _, _, anchor = anchors(*utf8(rows.column("text")), length)
+        return text, anchor
+
+    @F.arrow_udf("int")
+    def bucket(ids: pa.Array) -> pa.Array:
+        return pa.array(document_bucket(ids.to_numpy(zero_copy_only=False).astype(np.int64), parts))
+
+    @F.arrow_udf("binary")
+    def packed(ids: pa.Array) -> pa.Array:
+        return pa.array([i.to_bytes(8, "little", signed=True) for i in ids.to_pylist()], pa.binary())
+
+    prints = written(known.mapInArrow(_fingerprints, "doc_id bigint, print binary"), "fingerprints")
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    copies = written(prints.join(firsts, "print").filter("doc_id > first_id").select(bucket("doc_id").alias("bucket"), packed("doc_id").alias("docs")).distinct(), "copies")
+
+    dealt = known.mapInArrow(deal_tokens(anchor_tokens, parts), "part int, docs binary, counts binary, tokens binary")
+    shared = dealt.groupBy("part").applyInArrow(find_shared(parts), "bucket int, part int, docs binary, counts binary, tokens binary, ranks binary").drop("ranks")
+    one = F.lit(b"\x01\x00\x00\x00")
+    flagged = shared.unionByName(copies.select("bucket", F.lit(-1).alias("part"), "docs", one.alias("counts"), one.alias("tokens")))
+    texts = known.mapInArrow(_pack_texts(parts), PACKED_TEXTS)
+    stretches = flagged.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInArrow(_stretches(parts, length), PACKED_STRETCHES)
+    spans = stretches.groupBy("shard").applyInArrow(_match(parts, length), PACKED_SPANS)
+    zero, open_end = F.lit(b"\x00" * 8), F.lit(b"\xff" * 8)
+    spans = spans.unionByName(copies.select("bucket", "docs", zero.alias("firsts"), open_end.alias("ends")))
+    left = spans.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInArrow(_cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    text, none = F.coalesce("text", F.lit("")), F.lit(0).cast("long")
+    nameless = docs.filter("doc_id is null").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), text.cast("binary").alias("kept"))
+    return left.unionByName(nameless)
 
 
 def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
