@@ -29,6 +29,8 @@ from tessera.session import shuffle_partitions
 from tessera.sources.tables import read_table
 
 GRAM = 20
+#: Shards for each part of the texts; a shard's suffixes are sorted in memory.
+SHARDS = 8
 PACKED_TEXTS = "bucket int, docs binary, sizes binary, texts binary"
 PACKED_STRETCHES = "shard int, docs binary, offsets binary, which binary, sizes binary, texts binary"
 PACKED_SPANS = "bucket int, docs binary, firsts binary, ends binary"
@@ -151,7 +153,7 @@ def _stretches(parts: int, length: int):
             doc = ids[begin:end][text]
             kept = np.isin(mix(token ^ mix(doc.view(np.uint64))), known) & ~np.isin(doc, copies)
             text, first, last, anchor, doc = text[kept], first[kept], last[kept], anchor[kept], doc[kept]
-            shard = (mix(anchor) % np.uint64(parts)).astype(np.int32)
+            shard = (mix(anchor) % np.uint64(SHARDS * parts)).astype(np.int32)
             key = stretch_keys(own, first, last + length)
             order = np.lexsort((key, shard))
             for s, rows in zip(*runs(shard[order], order)):
