@@ -125,7 +125,7 @@ def train(counts: DataFrame, steps: int = 40, rate: float = 0.05, seed: int = 0)
                 total += gradient(model, rows.column("window").to_numpy(), rows.column("n").to_numpy())
             yield pa.RecordBatch.from_pydict({"slope": [total.tobytes()]})
 
-        total = sum(np.frombuffer(r["slope"], np.float64) for r in counts.mapInArrow(summed, "slope binary").collect())
+        total = sum(np.frombuffer(r["slope"], np.float64) for r in counts.mapInArrow(summed, "slope binary").collect()) + np.zeros(len(model) + 2)
         slope = total[:-2] / max(total[-1], 1)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         model = (model - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
