@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+POINTER_SCHEMA = "version bigint, path string"
+
 
 def identity_key(version: Column | str, *parts: Column) -> Column:
     """A SHA-256 identity of a version string and the input columns."""
@@ -30,7 +32,9 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored results at ``path`` (empty when nothing was stored yet)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -50,22 +54,37 @@ def append_new(results: DataFrame, path: str, key: str = "key") -> None:
     fresh.write.mode("append").parquet(path)
 
 
+def set_pointer(spark: SparkSession, pointer: str, target: str) -> None:
+    """Make ``target`` what ``pointer`` names.
+
+    Pointers only grow: a new row with the next version is added, and readers follow
+    the highest. A write that stops midway leaves the previous target in force.
+    """
+    version = spark.read.schema(POINTER_SCHEMA).parquet(pointer).agg(F.max("version")).first()[0] if follow_pointer(spark, pointer) else 0
+    spark.createDataFrame([(version + 1, target)], POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(pointer)
+
+
+def follow_pointer(spark: SparkSession, pointer: str) -> str | None:
+    """What ``pointer`` names, or None if it was never set. Any other fault is raised."""
+    try:
+        rows = spark.read.schema(POINTER_SCHEMA).parquet(pointer)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return rows.agg(F.max_by("path", "version")).first()[0]
+
+
 def publish(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` whole to a fresh folder under ``root`` and point ``name`` at it."""
-    spark = df.sparkSession
     target = f"{root}/{name}-data/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(target)
-    pointer = spark.createDataFrame([(target,)], "path string")
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}-current")
+    df.write.parquet(target)
+    set_pointer(df.sparkSession, f"{root}/{name}-current", target)
     return target
 
 
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    try:
-        rows = spark.read.parquet(f"{root}/{name}-current").collect()
-    except AnalysisException:
-        return None
-    return rows[0]["path"] if rows else None
+    return follow_pointer(spark, f"{root}/{name}-current")
 
 
 def upsert(batch: DataFrame, root: str, name: str, key: list[str], order: list[Column]) -> DataFrame:

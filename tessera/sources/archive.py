@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import lf_count
 from tessera.operators.positions import prefix_offsets
+from tessera.operators.reuse import follow_pointer, set_pointer
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("pos", T.LongType()), T.StructField("line", T.StringType()),
@@ -59,8 +60,7 @@ def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame
     # rows come range-partitioned by (dataset, position), so each task writes
     # contiguous runs of one or a few datasets
     rows.sortWithinPartitions("dataset_id", "pos").write.partitionBy("dataset_id").parquet(target)
-    (spark.createDataFrame([(target,)], "path string").coalesce(1)
-     .write.mode("overwrite").parquet(f"{root.rstrip('/')}/archive-current"))
+    set_pointer(spark, f"{root.rstrip('/')}/archive-current", target)
     written = read_archive(spark, root).groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("archived_lines"))
     return (datasets.select("dataset_id").distinct().join(written, "dataset_id", "left")
@@ -71,7 +71,7 @@ def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame
 
 def current_archive(spark: SparkSession, root: str) -> str:
     """The folder of the archive set currently published under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/archive-current").first()["path"]
+    return follow_pointer(spark, f"{root.rstrip('/')}/archive-current")
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
