@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import strip_whitespace
+from tessera.operators.calls import described, within
 from tessera.operators.tools import tool_runner
 from tessera.sources.tables import BLOCK
 
@@ -95,17 +96,14 @@ def run_tool_calls(raw: DataFrame) -> DataFrame:
 def gather_results(replies: DataFrame, calls: DataFrame, key: list[str]) -> DataFrame:
     """Per reply: its tool results in block order, or the first failure.
 
-    Output: key, results (NULL on failure), error, ran (blocks run up to and
-    including the first failure), n_calls.
+    Output: key, results (NULL on failure), error, n_calls (all blocks, as all run).
     """
     result = F.struct(F.lit("tool_result").alias("type"), F.col("call_id").alias("tool_use_id"),
                       F.col("result").alias("content"))
     per = calls.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("pos", result.alias("r")))).alias("_rs"),
         F.min_by("error", F.when(F.col("error").isNotNull(), F.col("pos"))).alias("error"),
-        F.min(F.when(F.col("error").isNotNull(), F.col("pos"))).alias("_first_bad"),
         F.count(F.lit(1)).alias("n_calls"))
-    ran = F.size(F.filter("_rs", lambda x: x["pos"] <= F.col("_first_bad")))
     empty = F.array().cast(T.ArrayType(T.StructType([
         T.StructField("type", T.StringType()), T.StructField("tool_use_id", T.StringType()),
         T.StructField("content", T.StringType())])))
@@ -115,8 +113,6 @@ def gather_results(replies: DataFrame, calls: DataFrame, key: list[str]) -> Data
         F.when(F.col("error").isNotNull(), F.lit(None))
         .otherwise(F.coalesce(F.transform("_rs", lambda x: x["r"]), empty)).alias("results"),
         "error",
-        F.when(F.col("_first_bad").isNotNull(), ran)
-        .otherwise(F.coalesce(F.col("n_calls"), F.lit(0))).cast("long").alias("ran"),
         F.coalesce(F.col("n_calls"), F.lit(0)).cast("long").alias("n_calls"))
 
 
@@ -204,9 +200,9 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
 
     ``questions``: (conv_id, question) or (conv_id, history) with a message
     array to start from. ``reply_fn(active, step)`` returns
-    (conv_id, stop_reason, blocks) for the model's reply at ``step`` given the
-    active rows (conv_id, history); a conversation without a row has no reply
-    (an error). Finished rows are appended under ``out_root``/finished, tool
+    (conv_id, stop_reason, blocks, reply_error) for the model's reply at ``step``
+    given the active rows (conv_id, history); a conversation without a row, or with
+    a reply_error, ends there with that error. Finished rows are appended under ``out_root``/finished, tool
     calls under ``out_root``/tool_calls. Returns
     (conv_id, answer, steps, tool_calls, error).
     """
@@ -222,21 +218,22 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
         if active.isEmpty():
             break
         replies = reply_fn(active.select("conv_id", "history"), step).select(
-            "conv_id", "stop_reason", "blocks", F.lit(True).alias("_found"))
+            "conv_id", "stop_reason", "blocks", "reply_error", F.lit(True).alias("_found"))
         j = active.join(replies, "conv_id", "left").cache()
         found, final = F.col("_found").isNotNull(), is_final(F.col("stop_reason"))
         done_now = j.filter(~found | final).select(
             "conv_id",
             F.when(found, text_of(F.col("blocks"))).alias("answer"),
             F.lit(step).cast("long").alias("steps"), "tool_calls",
-            F.when(~found, F.lit(f"missing reply at step {step}")).alias("error"))
+            F.when(~found, F.lit(f"missing reply at step {step}"))
+            .otherwise(F.col("reply_error")).alias("error"))
         done_now.write.mode("append").parquet(finished_path)
 
         using = j.filter(found & ~final)
         calls = tool_calls(using.select("conv_id", "blocks"), ["conv_id"], tools, executor).cache()
         calls.withColumn("step", F.lit(step).cast("long")).write.mode("append").parquet(tools_path)
         g = gather_results(using.select("conv_id"), calls, ["conv_id"])
-        after = using.join(g, "conv_id").withColumn("tool_calls", F.col("tool_calls") + F.col("ran"))
+        after = using.join(g, "conv_id").withColumn("tool_calls", F.col("tool_calls") + F.col("n_calls"))
         failed = after.filter(F.col("error").isNotNull()).select(
             "conv_id", F.lit(None).cast("string").alias("answer"),
             F.lit(step).cast("long").alias("steps"), "tool_calls", "error")
@@ -258,18 +255,22 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
     return spark.read.schema(schema).parquet(finished_path)
 
 
-def model_replies(model: Callable[[list[dict]], dict], log_path: str) -> ReplyFn:
+def model_replies(model: Callable[[list[dict]], dict], log_path: str, retries: int = 2,
+                  timeout_s: float = 300.0) -> ReplyFn:
     """A reply function that asks a caller-supplied model for the next reply.
 
     ``model(history)`` gets the message list (dicts with role and blocks) and
     returns ``{"stop_reason": str, "blocks": [dict, ...]}``. It runs in Arrow
-    batches on the executors. Every reply is appended to the model-call log at
+    batches on the executors, spread over all of them. A call that fails or takes
+    longer than ``timeout_s`` is tried again up to ``retries`` times; then the
+    conversation gets the last error. Every reply is appended to the model-call log at
     ``log_path`` and read back from there, so a recomputed partition never
     calls the model again for a step that was already logged.
     """
     schema = T.StructType([T.StructField("conv_id", T.LongType()),
                            T.StructField("stop_reason", T.StringType()),
-                           T.StructField("blocks", T.ArrayType(BLOCK))])
+                           T.StructField("blocks", T.ArrayType(BLOCK)),
+                           T.StructField("reply_error", T.StringType())])
     fields = [f.name for f in BLOCK.fields]
 
     def plain(v):
@@ -281,18 +282,24 @@ def model_replies(model: Callable[[list[dict]], dict], log_path: str) -> ReplyFn
             return [plain(x) for x in v]
         return v
 
+    def reply_to(history: list[dict]) -> tuple:
+        for _ in range(retries + 1):
+            try:
+                reply = within(timeout_s, model, history)
+                return reply.get("stop_reason"), [{f: b.get(f) for f in fields} for b in reply.get("blocks", [])], None
+            except Exception as e:  # the caller's model may raise anything
+                error = described(e)
+        return None, None, error
+
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for conv_id, history in zip(pdf["conv_id"], pdf["history"]):
-                reply = model(plain(history))
-                blocks = [{f: b.get(f) for f in fields} for b in reply.get("blocks", [])]
-                out.append((int(conv_id), reply.get("stop_reason"), blocks))
-            yield pd.DataFrame(out, columns=["conv_id", "stop_reason", "blocks"])
+            out = [(int(c), *reply_to(plain(h))) for c, h in zip(pdf["conv_id"], pdf["history"])]
+            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     def reply_fn(active: DataFrame, n: int) -> DataFrame:
         spark = active.sparkSession
-        (active.mapInPandas(step, schema).withColumn("step", F.lit(n).cast("long"))
+        spread = active.repartition(spark.sparkContext.defaultParallelism, "conv_id")
+        (spread.mapInPandas(step, schema).withColumn("step", F.lit(n).cast("long"))
          .write.mode("append").parquet(log_path))
         logged = spark.read.parquet(log_path).filter(F.col("step") == n)
         return logged.dropDuplicates(["conv_id"]).drop("step")
@@ -303,7 +310,7 @@ def model_replies(model: Callable[[list[dict]], dict], log_path: str) -> ReplyFn
 def recorded_replies(raw: DataFrame) -> ReplyFn:
     """A reply function that replays recorded assistant replies by step."""
     recorded = steps(raw).filter(F.col("role") == "assistant").select(
-        "conv_id", "step", "stop_reason", "blocks")
+        "conv_id", "step", "stop_reason", "blocks", F.lit(None).cast("string").alias("reply_error"))
 
     def reply_fn(active: DataFrame, n: int) -> DataFrame:
         return (recorded.filter(F.col("step") == n).join(active.select("conv_id"), "conv_id", "left_semi")

@@ -6,21 +6,23 @@ concurrency, a per-attempt deadline, and up to ``retries + 1`` attempts per
 row. Every attempt becomes a row of the call log, which is written to durable
 storage and read back before any result is used, so Spark recomputing a
 partition never calls the function twice for a logged input (calls are
-nondeterministic and cost money). Delivery into the log is at least once; the
-log is keyed and readers deduplicate.
+nondeterministic and cost money). The log is committed every ``CALLS_PER_COMMIT``
+inputs, so a stopped run keeps all but the last of them.
 """
 
 from __future__ import annotations
 
 import concurrent.futures as cf
+import math
+import threading
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.reuse import identity_key
+from tessera.operators.reuse import identity_key, read_store
 
 ATTEMPT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("input", T.StringType()),
@@ -28,9 +30,41 @@ ATTEMPT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# The stored log: who called, for what, and when the attempts were committed.
+LOG_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("step", T.StringType()),
+                           *ATTEMPT_SCHEMA.fields, T.StructField("logged_at", T.TimestampType())])
+CALLS_PER_COMMIT = 10_000
+
 CallFn = Callable[[str, int], str]
 
 
+class Expired(Exception):
+    """A call that took longer than its deadline."""
+
+
+def within(timeout_s: float, fn: Callable, *args):
+    """``fn(*args)``, or Expired after ``timeout_s``.
+
+    The call has a thread of its own; one that hangs is left behind and holds up nothing.
+    """
+    result = cf.Future()
+
+    def call() -> None:
+        try:
+            result.set_result(fn(*args))
+        except BaseException as e:
+            result.set_exception(e)
+
+    threading.Thread(target=call, daemon=True).start()
+    if not cf.wait([result], timeout_s).done:
+        raise Expired(f"timeout after {timeout_s:g}s")
+    return result.result()
+
+
+def described(e: Exception) -> str:
+    return str(e) if isinstance(e, Expired) else f"{type(e).__name__}: {e}"
+
+
 def with_attempt(reply: Callable[[str], str]) -> CallFn:
     """Adapt ``reply(prompt)`` to the ``f(prompt, attempt)`` calling convention."""
     def call(prompt: str, _attempt: int) -> str:
@@ -38,21 +72,17 @@ def with_attempt(reply: Callable[[str], str]) -> CallFn:
     return call
 
 
-def _attempts_for(fn: CallFn, key: str, prompt: str, retries: int, timeout_s: float,
-                  pool: cf.ThreadPoolExecutor) -> list[tuple]:
+def _attempts_for(fn: CallFn, key: str, prompt: str, retries: int, timeout_s: float) -> list[tuple]:
     rows = []
     for attempt in range(1, retries + 2):
-        fut = pool.submit(fn, prompt, attempt)
         try:
-            out = fut.result(timeout=timeout_s)
+            out = within(timeout_s, fn, prompt, attempt)
             if out is None:
                 raise ValueError("empty reply")
             rows.append((key, prompt, attempt, str(out), None))
             break
-        except cf.TimeoutError:
-            rows.append((key, prompt, attempt, None, f"timeout after {timeout_s:g}s"))
         except Exception as e:  # the caller's function may raise anything
-            rows.append((key, prompt, attempt, None, f"{type(e).__name__}: {e}"))
+            rows.append((key, prompt, attempt, None, described(e)))
     return rows
 
 
@@ -63,13 +93,9 @@ def attempt_log(inputs: DataFrame, fn: CallFn, retries: int = 2, timeout_s: floa
         raise ValueError("retries must be >= 0")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # ``calls`` bounds concurrent calls per task; ``rows`` walks rows through
-        # their attempts. Threads are not killed on timeout: the deadline bounds
-        # the wait, and the caller's client should enforce its own deadline too.
-        with cf.ThreadPoolExecutor(max_workers=concurrency) as calls, \
-                cf.ThreadPoolExecutor(max_workers=concurrency) as rows:
+        with cf.ThreadPoolExecutor(max_workers=concurrency) as rows:
             for pdf in batches:
-                futures = [rows.submit(_attempts_for, fn, k, p, retries, timeout_s, calls)
+                futures = [rows.submit(_attempts_for, fn, k, p, retries, timeout_s)
                            for k, p in zip(pdf["key"], pdf["input"])]
                 out = [r for f in futures for r in f.result()]
                 yield pd.DataFrame(out, columns=[f.name for f in ATTEMPT_SCHEMA.fields])
@@ -78,30 +104,37 @@ def attempt_log(inputs: DataFrame, fn: CallFn, retries: int = 2, timeout_s: floa
 
 
 def logged_calls(inputs: DataFrame, fn: CallFn, log_path: str, retries: int = 2,
-                 timeout_s: float = 300.0, concurrency: int = 4) -> DataFrame:
+                 timeout_s: float = 300.0, concurrency: int = 4, run_id: str | None = None,
+                 step: str = "llm") -> DataFrame:
     """Call ``fn`` for every distinct input, append attempts to the log, read them back.
 
-    ``inputs`` has ``input`` (NULL inputs are skipped). Inputs already answered
-    successfully in the log are not called again. Returns the log rows of
-    these inputs.
+    ``inputs`` has ``input`` (NULL inputs are skipped) and may have ``key``; equal
+    inputs with different keys are called once each. Inputs already answered
+    successfully in the log are not called again; of those that failed in an earlier
+    run, only the latest run's attempts count. Returns the log rows of these inputs.
     """
     spark = inputs.sparkSession
-    todo = (inputs.filter(F.col("input").isNotNull()).select("input").distinct()
-            .withColumn("key", identity_key("call", F.col("input"))))
-    done = _read_log(spark, log_path).filter(F.col("output").isNotNull()).select("key").distinct()
-    missing = todo.join(done, "key", "left_anti")
-    # spread the calls: each task runs its own bounded pool
-    fresh = attempt_log(missing.repartition(max(1, spark.sparkContext.defaultParallelism), "key"),
-                        fn, retries, timeout_s, concurrency)
-    fresh.write.mode("append").parquet(log_path)
-    return _read_log(spark, log_path).join(todo.select("key"), "key", "left_semi")
-
-
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(ATTEMPT_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], ATTEMPT_SCHEMA)
+    keyed = inputs if "key" in inputs.columns else inputs.withColumn("key", call_key(F.col("input")))
+    todo = keyed.filter(F.col("input").isNotNull()).select("key", "input").distinct()
+    done = read_store(spark, log_path, LOG_SCHEMA).filter(F.col("output").isNotNull()).select("key").distinct()
+    # what is missing must not change while the log grows
+    missing = todo.join(done, "key", "left_anti").checkpoint()
+    commits = math.ceil(missing.count() / CALLS_PER_COMMIT)
+    for n in range(commits):
+        some = missing.filter(F.pmod(F.xxhash64("key"), F.lit(commits)) == n)
+        # spread the calls: each task runs its own bounded pool
+        made = attempt_log(some.repartition(max(1, spark.sparkContext.defaultParallelism), "key"),
+                           fn, retries, timeout_s, concurrency)
+        (made.select(F.lit(run_id).cast("string").alias("run_id"), F.lit(step).alias("step"), "*",
+                     F.current_timestamp().alias("logged_at")).write.mode("append").parquet(log_path))
+    latest = F.max("logged_at").over(Window.partitionBy("key"))
+    return (read_store(spark, log_path, LOG_SCHEMA).join(todo.select("key"), "key", "left_semi")
+            .withColumn("_latest", latest).filter(F.col("logged_at") == F.col("_latest")).drop("_latest", "logged_at"))
+
+
+def call_key(prompt: Column, *asked_for: Column) -> Column:
+    """The identity of a call: its prompt and, where equal prompts are asked apart, what for."""
+    return identity_key("call", prompt, *asked_for)
 
 
 def outcomes(log: DataFrame) -> DataFrame:
@@ -128,5 +161,5 @@ def call_each(inputs: DataFrame, fn: CallFn, log_path: str, retries: int = 2,
 
 def replay(log: DataFrame, inputs: DataFrame) -> DataFrame:
     """Outputs for ``inputs(input)`` taken from a call log, without calling anything."""
-    keyed = inputs.select("input").distinct().withColumn("key", identity_key("call", F.col("input")))
+    keyed = inputs.select("input").distinct().withColumn("key", call_key(F.col("input")))
     return keyed.join(outcomes(log).drop("input"), "key", "left").drop("key")

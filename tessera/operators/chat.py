@@ -4,7 +4,7 @@ The model decides, per conversation, whether to call ``search_docs`` with a
 JSON input ``{"query": str, "max_results": int}``. All search calls of one
 round run together as one batch search over the help documents (the same
 n-gram probe plan as ``search_docs_batch``), and each call's result is the
-JSON list of its hits (doc_id, title) in rank order.
+JSON list of its hits (doc_id, title, body) in rank order.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ def search_executor(corpus: DataFrame) -> A.ToolExecutor:
                           .select("_rid", F.col("_a.query").alias("query"),
                                   F.col("_a.max_results").alias("max_results")),
                           "query", "max_results")
-        hits = S.batch_search(reqs, corpus, "_rid").join(corpus.select("doc_id", "title"), "doc_id")
+        hits = S.batch_search(reqs, corpus, "_rid").join(corpus.select("doc_id", "title", "body"), "doc_id")
         per = hits.groupBy("_rid").agg(
-            F.to_json(F.transform(F.sort_array(F.collect_list(F.struct("rank", "doc_id", "title"))),
-                                  lambda h: F.struct(h["doc_id"].alias("doc_id"), h["title"].alias("title"))))
+            F.to_json(F.transform(F.sort_array(F.collect_list(F.struct("rank", "doc_id", "title", "body"))),
+                                  lambda h: F.struct(*(h[c].alias(c) for c in ("doc_id", "title", "body")))))
             .alias("_hits"))
         rejected = reqs.filter(F.col("reason").isNotNull()).select("_rid", F.col("reason").alias("_reason"))
         out = c.join(per, "_rid", "left").join(rejected, "_rid", "left")

@@ -9,8 +9,6 @@ builds a dataset's merged text in one row.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ from tessera.operators.lines import (CHUNK_KEY, LINE_KEY, chunk_line_stats,
 DEFAULT_TEMPLATE = "chunk {chunk}, line {line}: {text} :sparkles:"
 DEFAULT_BODY = "hello from chunk work"
 EMPTY_CHUNK = "empty chunk"
-# Upper bound on the alias table that expand_shortcodes compiles into one pattern.
-MAX_ALIASES = 10_000
 
 
 def generate_chunks(manifest: DataFrame, body: str = DEFAULT_BODY) -> DataFrame:
@@ -44,36 +40,36 @@ def generate_chunks(manifest: DataFrame, body: str = DEFAULT_BODY) -> DataFrame:
     return exploded.select(*LINE_KEY, line.alias("line"))
 
 
-def shortcode_pattern(aliases: list[str]) -> str:
-    """A pattern whose matches split text into aliases and plain runs.
+def compiled_shortcodes(shortcodes: DataFrame) -> DataFrame:
+    """One row: a pattern that splits text into aliases and plain runs, and the glyph of each alias.
 
     Aliases are tried longest first, so at each position the longest alias
-    wins; runs of characters that cannot start an alias are taken whole.
+    wins; runs of characters that cannot start an alias are taken whole. Of
+    several glyphs for an alias the greatest counts.
     """
-    ordered = sorted(set(aliases), key=lambda a: (-len(a), a))
-    starts = "".join(sorted({re.escape(a[0]) for a in ordered if a}))
-    alts = [re.escape(a) for a in ordered if a]
-    plain = f"[^{starts}]+" if starts else ".+"
-    return "(?s)(" + "|".join(alts + [plain, "."]) + ")"
+    alias = F.col("alias")
+    quoted = F.concat(F.lit(r"\Q"), F.replace(alias, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    codes = shortcodes.filter(alias != "").groupBy("alias").agg(F.max("glyph").alias("glyph"))
+    packed = codes.agg(
+        F.sort_array(F.collect_list(F.struct((-F.length(alias)).alias("o"), alias.alias("a"), quoted.alias("q")))).alias("all"),
+        F.array_join(F.collect_set(F.format_string(r"\x{%x}", F.ascii(alias))), "").alias("starts"),
+        F.map_from_entries(F.collect_list(F.struct("alias", "glyph"))).alias("_glyphs"))
+    pattern = F.concat(F.lit("(?s)("), F.array_join(F.transform("all", lambda x: x["q"]), "|"),
+                       F.lit("|[^"), F.col("starts"), F.lit("]+|.)"))
+    return packed.select(F.when(F.size("all") > 0, pattern).otherwise("(?s)(.+)").alias("_pattern"), "_glyphs")
 
 
 def expand_shortcodes(lines: DataFrame, shortcodes: DataFrame, col: str = "line") -> DataFrame:
     """Replace ``:alias:`` codes by glyphs, reading left to right, longest alias first.
 
-    The alias table is a fixed, small lookup (checked against MAX_ALIASES); it
-    is compiled into one pattern and one map literal, so the per-row work is a
-    JVM regex split plus a map lookup per token. Inserted glyphs are not read
-    again.
+    The alias table is compiled into a single row that every line gets, so the
+    per-row work is a JVM regex split plus a map lookup per token. Inserted
+    glyphs are not read again.
     """
-    rows = shortcodes.select("alias", "glyph").limit(MAX_ALIASES + 1).collect()
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"alias table exceeds {MAX_ALIASES} rows")
-    if not rows:
-        return lines
-    mapping = F.create_map(*[x for r in rows for x in (F.lit(r["alias"]), F.lit(r["glyph"]))])
-    tokens = F.regexp_extract_all(F.col(col), F.lit(shortcode_pattern([r["alias"] for r in rows])), 1)
-    expanded = F.array_join(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(mapping, t), t)), "")
-    return lines.withColumn(col, F.when(F.col(col).isNotNull(), expanded))
+    tokens = F.regexp_extract_all(F.col(col), F.col("_pattern"), 1)
+    expanded = F.array_join(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(F.col("_glyphs"), t), t)), "")
+    return (lines.join(F.broadcast(compiled_shortcodes(shortcodes)))
+            .withColumn(col, F.when(F.col(col).isNotNull(), expanded)).drop("_pattern", "_glyphs"))
 
 
 def uppercase_lines(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -195,13 +191,11 @@ def rebalance_heavy_chunks(manifest: DataFrame, current: DataFrame,
 
     A slice is a range of ``max_lines`` line numbers; since line numbers are
     unique within a chunk after deduplication, no slice holds more than
-    ``max_lines`` lines. Slices are spread over tasks by (chunk, slice), counted,
-    then summed per chunk, so one heavy chunk never lands on one task whole.
+    ``max_lines`` lines. Slices are counted where their lines are, then summed per chunk, so one heavy chunk never lands on one task whole.
     """
     if max_lines <= 0:
         raise ValueError("max_lines must be positive")
-    sliced = (current.withColumn("_slice", F.floor(F.col("line_no") / max_lines))
-              .repartition(*CHUNK_KEY, "_slice"))
+    sliced = current.withColumn("_slice", F.floor(F.col("line_no") / max_lines))
     per_slice = sliced.groupBy(*CHUNK_KEY, "_slice").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(word_count("line")).alias("words"))
     per_chunk = per_slice.groupBy(*CHUNK_KEY).agg(F.sum("lines").alias("lines"),

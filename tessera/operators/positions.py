@@ -10,12 +10,8 @@ totals table has at most (partitions + groups) rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.session import shuffle_partitions
 
@@ -25,45 +21,19 @@ def prefix_offsets(df: DataFrame, group: list[str], order: list[str], size: str,
     """Add ``out``: the sum of ``size`` over rows before this one in its group.
 
     Rows are ordered by ``order`` within each ``group`` (the order key must be
-    unique within a group). The intermediate numbering is checkpointed so both
-    of its uses see the same partitioning.
+    unique within a group). The rows are checkpointed once they are partitioned,
+    so both of their uses see the same partitions.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     keys = group + order
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-    group_names = list(group)
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows arrive sorted by group, so groups are contiguous: only the first
-        # group of a batch can continue the last group of the previous batch.
-        prev_key, prev_total = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_local=pd.Series(dtype="int64"))
-                continue
-            pdf = pdf.reset_index(drop=True)
-            sizes = pdf[size].fillna(0).astype("int64")
-            keys = ([pdf[g].fillna("\x00") for g in group_names] if group_names
-                    else [pd.Series(0, index=pdf.index)])
-            local = sizes.groupby(keys, sort=False).cumsum() - sizes
-            first = tuple(k.iloc[0] for k in keys)
-            if prev_key == first:
-                same = pd.Series(True, index=pdf.index)
-                for k, v in zip(keys, first):
-                    same &= k == v
-                local = local + same.astype("int64") * prev_total
-            prev_key = tuple(k.iloc[-1] for k in keys)
-            prev_total = int(local.iloc[-1] + sizes.iloc[-1])
-            yield pdf.assign(_local=local.astype("int64"))
-
-    numbered = ranged.mapInPandas(number, schema).checkpoint()
+    numbered = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = numbered.groupBy("_pid", *group).agg(F.sum(size).alias("_tot"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("_pid", *group,
                           F.coalesce(F.sum("_tot").over(w), F.lit(0)).alias("_base"))
-    return (numbered.join(bases, ["_pid", *group])
+    local = numbered.withColumn("_local", F.coalesce(F.sum(size).over(before), F.lit(0)))
+    return (local.join(bases, ["_pid", *group])
             .withColumn(out, (F.col("_base") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_base"))

@@ -1,10 +1,9 @@
 """Result reuse: a keyed Parquet store of finished results, and atomic publishing.
 
 A stored result is identified by a key that hashes everything the result
-depends on (function version and inputs). A run looks its inputs up with a
-left-anti join against the store, computes only what is missing, appends the
-new successful results once, and joins everything back. Failures are never
-stored, so they are retried by the next run.
+depends on (function version and inputs). A run joins its inputs to the store,
+saves which of them are missing, computes those, and appends the new successful
+results once. Failures are never stored, so they are retried by the next run.
 
 Publishing writes a complete output to a fresh folder and then records that
 folder in a small pointer table; readers follow the pointer, so an output is
@@ -38,14 +37,6 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def lookup(inputs: DataFrame, store: DataFrame, key: str = "key") -> tuple[DataFrame, DataFrame]:
-    """Split ``inputs`` into (stored results joined in, inputs missing from the store)."""
-    stored = store.dropDuplicates([key])
-    hits = inputs.join(stored, key, "inner")
-    missing = inputs.join(stored.select(key), key, "left_anti")
-    return hits, missing
-
-
 def append_new(results: DataFrame, path: str, key: str = "key") -> None:
     """Append results whose key is not stored yet (each key is stored once)."""
     spark = results.sparkSession

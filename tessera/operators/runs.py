@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_whitespace
+from tessera.functions.times import utc_day
 
 ITEM = ["run_id", "item_key"]
 DONE = ["CACHED", "SUCCEEDED", "FAILED", "TIMED_OUT"]
@@ -47,14 +48,12 @@ def final_attempts(att: DataFrame) -> DataFrame:
 def cache_hit_report(raw: DataFrame) -> DataFrame:
     att = attempts(raw)
     finals = final_attempts(att).select(*ITEM, "final_status")
-    per_group_items = att.select("task", "code_version", *ITEM).distinct().join(finals, ITEM)
-    item_stats = per_group_items.groupBy("task", "code_version").agg(
-        F.count(F.lit(1)).alias("items"),
+    per_item = att.groupBy("task", "code_version", *ITEM).agg(F.count(F.lit(1)).alias("_attempts"))
+    stats = per_item.join(finals, ITEM).groupBy("task", "code_version").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("_attempts").alias("attempts"),
         F.count_if(F.col("final_status") == "CACHED").alias("cached"),
         F.count_if(F.col("final_status").isin(DONE)).alias("_done"))
-    attempt_stats = att.groupBy("task", "code_version").agg(F.count(F.lit(1)).alias("attempts"))
-    both = item_stats.join(attempt_stats, ["task", "code_version"])
-    return both.select("task", "code_version", "items", "attempts", "cached",
+    return stats.select("task", "code_version", "items", "attempts", "cached",
                        F.when(F.col("_done") > 0, F.col("cached") / F.col("_done"))
                        .cast("double").alias("hit_rate"))
 
@@ -112,7 +111,7 @@ def call_ok(reply: str = "reply", error: str = "error") -> Column:
 def llm_token_usage(raw: DataFrame) -> DataFrame:
     c = calls(raw)
     return (c.groupBy(model_name().alias("model_name"), "step",
-                      F.to_date("started_at").alias("day"))
+                      utc_day("started_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count_if(~call_ok()).alias("failed"),
                  F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("long").alias("input_tokens"),

@@ -29,6 +29,8 @@ from tessera.functions.text import lower_full
 
 DEFAULT_LIMIT = 3
 MAX_GRAM = 3
+# Parts in which the matches of one text are ranked first.
+SALTS = 64
 
 
 def _grams(s: Column, k: int) -> Column:
@@ -45,6 +47,12 @@ def prepare_corpus(docs: DataFrame) -> DataFrame:
                        lower_full("title").alias("_lt"), lower_full("body").alias("_lb"))
 
 
+def contains_text(lq: Column) -> Column:
+    """Whether a prepared document holds the lower-cased text ``lq`` in one of its fields."""
+    return (F.coalesce(F.contains(F.col("_lt"), lq), F.lit(False))
+            | F.coalesce(F.contains(F.col("_lb"), lq), F.lit(False)))
+
+
 def gram_index(corpus: DataFrame) -> DataFrame:
     """(gram, doc_id): distinct substrings of length <= 3 of each lower-cased field."""
     parts = [F.coalesce(_grams(F.col(f), k), F.array().cast("array<string>"))
@@ -73,14 +81,17 @@ def match_texts(texts: DataFrame, corpus: DataFrame) -> DataFrame:
     probes = short.unionByName(rarest)
     candidates = probes.join(index, "gram").select("lq", "doc_id")
     fields = corpus.select("doc_id", "_lt", "_lb")
-    hit = (F.coalesce(F.contains(F.col("_lt"), lq), F.lit(False))
-           | F.coalesce(F.contains(F.col("_lb"), lq), F.lit(False)))
-    return candidates.join(fields, "doc_id").filter(hit).select("lq", "doc_id")
+    return candidates.join(fields, "doc_id").filter(contains_text(lq)).select("lq", "doc_id")
 
 
 def ranked_matches(texts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """(lq, doc_id, rank) with rank 1 for the smallest matching doc_id."""
-    m = match_texts(texts, corpus)
+    """(lq, doc_id, rank) of the first ``most`` matches of each text (lq, most), smallest doc_id first.
+
+    The matches of a common text are first cut down in parts, so that few are left to rank together.
+    """
+    part = Window.partitionBy("lq", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).orderBy("doc_id")
+    m = (match_texts(texts.select("lq"), corpus).join(texts, "lq").withColumn("_place", F.row_number().over(part))
+         .filter(F.col("_place") <= F.col("most")).select("lq", "doc_id"))
     return m.withColumn("rank", F.row_number().over(
         Window.partitionBy("lq").orderBy("doc_id")).cast("int"))
 
@@ -97,7 +108,7 @@ def requests(df: DataFrame, query: str, limit: str | None) -> DataFrame:
 def batch_search(reqs: DataFrame, corpus: DataFrame, key: str) -> DataFrame:
     """(key, doc_id, rank) for accepted requests, up to each request's own limit."""
     ok = reqs.filter(F.col("reason").isNull())
-    texts = ok.select("lq").distinct()
+    texts = ok.groupBy("lq").agg(F.max("limit").alias("most"))
     ranked = ranked_matches(texts, corpus)
     return (ok.select(key, "lq", "limit").join(ranked, "lq")
             .filter(F.col("rank") <= F.col("limit"))

@@ -40,7 +40,7 @@ def _two_numbers(input_json: str | None) -> tuple:
         raise ToolError("invalid arguments: missing input")
     try:
         args = json.loads(input_json, parse_constant=_reject_constant)
-    except (ValueError, TypeError) as e:
+    except (ValueError, TypeError, RecursionError) as e:
         raise ToolError("invalid arguments: invalid JSON") from e
     if not isinstance(args, dict) or set(args) != {"a", "b"}:
         raise ToolError("invalid arguments: expected exactly the fields a and b")
@@ -78,15 +78,16 @@ def run_one(tools: dict[str, Callable], name, input_json) -> tuple:
         return None, None, f"unknown tool: {name}"
     try:
         out = fn(input_json)
+        text = as_text(out)
     except ToolError as e:
         return None, None, str(e)
-    except (ArithmeticError, ValueError, TypeError) as e:
+    except Exception as e:  # a tool may raise anything, and some results have no text
         return None, None, f"tool failed: {e}"
     try:
         value = float(out)
     except OverflowError:
         value = float("inf") if out > 0 else float("-inf")
-    return value, as_text(out), None
+    return value, text, None
 
 
 def tool_runner(tools: dict[str, Callable] | None = None) -> Callable[[Column, Column], Column]:

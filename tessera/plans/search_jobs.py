@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import first_words, normalized_query
+from tessera.functions.text import first_words, lower_full, normalized_query
+from tessera.functions.times import utc_day
 from tessera.operators import search as S
 from tessera.operators.sketches import distinct_estimate, heavy_hitters
 from tessera.session import job_dir
@@ -23,12 +24,10 @@ def search_docs(spark: SparkSession, tables: str, query: str | None = "task",
         raise ValueError("query must not be NULL")
     if max_results is None or max_results < 0:
         raise ValueError("max_results must be a non-negative integer")
-    corpus = _help_corpus(spark, tables)
-    req = spark.createDataFrame([(0, query, max_results)],
-                                "request_id long, query string, max_results int")
-    hits = S.batch_search(S.requests(req, "query", "max_results"), corpus, "request_id")
-    return (hits.join(corpus.select("doc_id", "title", "body"), "doc_id")
-            .select("doc_id", "title", "body", "rank"))
+    found = (_help_corpus(spark, tables).filter(S.contains_text(lower_full(F.lit(query))))
+             .orderBy("doc_id").limit(max_results))
+    return found.select("doc_id", "title", "body",
+                        F.row_number().over(Window.orderBy("doc_id")).cast("int").alias("rank"))
 
 
 def search_docs_batch(spark: SparkSession, tables: str, rejects_path: str | None = None) -> DataFrame:
@@ -77,6 +76,6 @@ def approx_top_queries(spark: SparkSession, tables: str, share: float = 0.01) ->
 
 def approx_distinct_queries(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct normalized texts per UTC day, with exact request counts."""
-    q = _normalized(spark, tables).withColumn("day", F.to_date("asked_at"))
+    q = _normalized(spark, tables).withColumn("day", utc_day("asked_at"))
     return q.groupBy("day").agg(distinct_estimate("query").alias("distinct_queries"),
                                 F.count(F.lit(1)).alias("requests"))

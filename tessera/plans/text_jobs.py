@@ -17,8 +17,8 @@ from tessera.functions.text import WORD, cut_at_line_break, lf_count, word_count
 from tessera.operators import chunks as C
 from tessera.operators import lines as L
 from tessera.operators.sketches import distinct_estimate
-from tessera.operators.reuse import (append_new, identity_key, lookup, publish, published_path,
-                                     read_store)
+from tessera.operators.reuse import (append_new, identity_key, publish, published_path, read_store,
+                                     set_pointer)
 from tessera.session import job_dir, work_root
 from tessera.sources import archive as A
 from tessera.sources.tables import read_table
@@ -182,14 +182,16 @@ def document_first_lines(spark: SparkSession, tables: str) -> DataFrame:
 def _text_job(spark: SparkSession, manifest: DataFrame, upper: DataFrame, out: str) -> DataFrame:
     """Shared tail of the text jobs: tally, rejects, summary, archive, first line.
 
-    ``upper`` holds the uppercased current lines of registered chunks.
+    ``upper`` holds the uppercased current lines of registered chunks. They are
+    saved first, as the tally, the archive and the summary all read them.
     """
+    upper = upper.select(*L.LINE_KEY, "line").checkpoint()
     counts = C.chunk_word_counts(manifest, upper)
     _, rejected = C.split_tally(counts)
     rejected.write.mode("overwrite").parquet(f"{out}/rejects")
     summary = C.summarize_counts(counts)
     archive_root = f"{out}/archive"
-    A.write_archive(upper.select(*L.LINE_KEY, "line"), L.registered_chunks(manifest), archive_root)
+    A.write_archive(upper, L.registered_chunks(manifest), archive_root)
     firsts = (A.read_archive(spark, archive_root).filter(F.col("pos") == 0)
               .select("dataset_id", cut_at_line_break("line").alias("first_line")))
     return summary.join(firsts, "dataset_id", "left").select(
@@ -218,10 +220,18 @@ CHUNK_RESULT_SCHEMA = ("key string, dataset_id string, chunk_id long, lines long
                        "words long, version string")
 
 
-def _chunk_inputs(current: DataFrame, version: str) -> DataFrame:
-    """Per chunk with lines: the identity of its current lines under ``version``."""
-    digest = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("line_no", "line")))), 256)
-    per = current.groupBy(*L.CHUNK_KEY).agg(digest.alias("_digest"))
+def _digest(*columns: str):
+    """The identity of a group's rows, in order."""
+    return F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(*columns)))), 256).alias("_digest")
+
+
+def _chunk_inputs(current: DataFrame, version: str, max_lines: int) -> DataFrame:
+    """Per chunk with lines: the identity of its current lines under ``version``.
+
+    It is made from those of slices, so that no group holds more than ``max_lines`` lines.
+    """
+    slices = current.groupBy(*L.CHUNK_KEY, F.floor(F.col("line_no") / max_lines).alias("_slice")).agg(_digest("line_no", "line"))
+    per = slices.groupBy(*L.CHUNK_KEY).agg(_digest("_slice", "_digest"))
     return per.select(*L.CHUNK_KEY, identity_key(version, F.col("dataset_id"), F.col("chunk_id"),
                                                  F.col("_digest")).alias("key"))
 
@@ -250,36 +260,35 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
     times. Rejects, the archive and the result rows are each written to a
     fresh folder and published by pointer, so a stopped run leaves nothing
     visible and a rerun produces them whole. Returns (rows, archive root).
+
+    The call log under ``root``/call_log has a row per chunk and per dataset of each
+    run: version, step, key, input, output, error, and whether this run computed it.
     """
+    log_path = f"{root}/call_log"
     m = _manifest(spark, tables)
     upper = C.uppercase_lines(L.registered_lines(m, _lines(spark, tables))).checkpoint()
-    inputs = _chunk_inputs(upper, version).cache()
     store = f"{root}/chunk_results"
+    known = read_store(spark, store, CHUNK_RESULT_SCHEMA).select("key", F.lit(False).alias("computed")).distinct()
+    # what is missing must not change once results are stored
+    inputs = (_chunk_inputs(upper, version, max_lines).join(known, "key", "left")
+              .withColumn("computed", F.coalesce("computed", F.lit(True))).checkpoint())
     for attempt in range(retries + 1):
         try:
-            stored = read_store(spark, store, CHUNK_RESULT_SCHEMA)
-            _, missing = lookup(inputs, stored)
-            fresh = _chunk_work(upper, missing, version, max_lines).cache()
-            append_new(fresh, store)
+            append_new(_chunk_work(upper, inputs.filter("computed").drop("computed"), version, max_lines), store)
             break
-        except Exception:
+        except Exception as fault:
+            failed = [(version, "process_chunk", None, None, None, f"{type(fault).__name__}: {fault}", True)]
+            spark.createDataFrame(failed, LOG_SCHEMA).write.mode("append").parquet(log_path)
             if attempt == retries:
                 raise
     stored = read_store(spark, store, CHUNK_RESULT_SCHEMA).dropDuplicates(["key"])
     results = inputs.join(stored.drop(*L.CHUNK_KEY), "key")
-    log = (inputs.join(fresh.select("key", F.lit(True).alias("_new")), "key", "left")
-           .select(F.lit(version).alias("version"), F.lit("process_chunk").alias("step"), "key",
-                   F.to_json(F.struct(*L.CHUNK_KEY)).alias("input"),
-                   F.lit(None).cast("string").alias("output"), F.lit(None).cast("string").alias("error"),
-                   F.coalesce("_new", F.lit(False)).alias("computed")))
-    log.join(results.select("key", F.to_json(F.struct("lines", "words")).alias("_out")), "key", "left") \
-        .withColumn("output", F.col("_out")).drop("_out").write.mode("append").parquet(f"{root}/call_log")
-
-    counts = (L.registered_chunks(m).join(results.select(*L.CHUNK_KEY, "lines", "lfs", "words"),
+    counts = (L.registered_chunks(m).join(results.select("key", "computed", *L.CHUNK_KEY, "lines", "lfs", "words"),
                                           L.CHUNK_KEY, "left")
-              .select(*L.CHUNK_KEY, F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+              .select("key", F.coalesce("computed", F.lit(False)).alias("computed"), *L.CHUNK_KEY, F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
                       F.col("words"), F.when(F.col("lines").isNull(), F.lit(C.EMPTY_CHUNK)).alias("error"),
                       F.coalesce("lfs", F.lit(0)).cast("long").alias("lfs")))
+    _log_step(counts, log_path, version, "process_chunk", L.CHUNK_KEY, ["lines", "words"])
     _, rejected = C.split_tally(counts)
     publish(rejected, root, "rejects")
     archive_root = f"{root}/archive-data/{uuid.uuid4().hex}"
@@ -290,17 +299,41 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
         "dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
         A.dataset_path(A.current_archive(spark, archive_root), F.col("dataset_id")).alias("archive"))
     published = publish(rows, root, "rows")
+    done = spark.read.parquet(published)
+    _log_step(done, log_path, version, "summarize", ["dataset_id"], ["chunks", "lines", "words"])
+    _log_step(done, log_path, version, "archive", ["dataset_id"], ["archive"])
     publish(spark.createDataFrame([(archive_root,)], "path string"), root, "archive")
-    return spark.read.parquet(published), archive_root
+    return done, archive_root
+
+
+LOG_SCHEMA = "version string, step string, key string, input string, output string, error string, computed boolean"
+
+
+def _log_step(rows: DataFrame, path: str, version: str, step: str, given: list[str], made: list[str]) -> None:
+    """Log what a step made of each row; ``rows`` may have key, error and computed."""
+    own = lambda name, other: F.col(name) if name in rows.columns else F.lit(other).cast("string" if other is None else "boolean")
+    error = own("error", None)
+    (rows.select(F.lit(version).alias("version"), F.lit(step).alias("step"), own("key", None).alias("key"),
+                 F.to_json(F.struct(*given)).alias("input"), F.when(error.isNull(), F.to_json(F.struct(*made))).alias("output"),
+                 error.alias("error"), own("computed", True).alias("computed")).write.mode("append").parquet(path))
 
 
 def production_text_job(spark: SparkSession, tables: str, version: str = "v1",
                         root: str | None = None) -> DataFrame:
-    """Core text job plus reuse of unchanged chunk results, a call log and an HTML report."""
-    rows, _ = reusing_text_job(spark, tables, version, root or f"{work_root(spark)}/production_text_job")
+    """Core text job plus reuse of unchanged chunk results, a call log and an HTML report.
+
+    The reports are HTML text, in a folder per dataset, which ``root``/report-current names.
+    """
+    root = root or f"{work_root(spark)}/production_text_job"
+    rows, _ = reusing_text_job(spark, tables, version, root)
     note = C.summary_note(F.col("chunks"), F.col("lines"), F.col("words"))
-    return rows.select("dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
-                       note.alias("note"), C.summary_report(note, F.col("archive")).alias("report"))
+    out = rows.select("dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
+                      note.alias("note"), C.summary_report(note, F.col("archive")).alias("report"))
+    target = f"{root}/report-data/{uuid.uuid4().hex}"
+    out.select("dataset_id", "report").write.partitionBy("dataset_id").text(target)
+    set_pointer(spark, f"{root}/report-current", target)
+    _log_step(out, f"{root}/call_log", version, "report", ["dataset_id"], ["report"])
+    return out
 
 
 def resume_text_job(spark: SparkSession, tables: str, version: str = "v1",
@@ -315,15 +348,16 @@ def incremental_map(spark: SparkSession, tables: str, version: str = "words-v1",
     """Word counts of current lines, computing only lines missing from the result store."""
     cur = L.current_lines(_lines(spark, tables)).select(*L.LINE_KEY, "line")
     keyed = cur.withColumn("key", identity_key(version, F.col("dataset_id"), F.col("chunk_id"),
-                                               F.col("line_no"), F.col("line"))).cache()
+                                               F.col("line_no"), F.col("line")))
     path = store or f"{work_root(spark)}/incremental_map/store"
     schema = "key string, words long"
-    hits, missing = lookup(keyed, read_store(spark, path, schema))
-    fresh = missing.select("key", word_count("line").alias("words")).cache()
-    append_new(fresh.filter(F.col("words").isNotNull()), path)
-    computed = missing.join(fresh, "key").select(*L.LINE_KEY, "words", F.lit(True).alias("computed"))
-    reused = hits.select(*L.LINE_KEY, "words", F.lit(False).alias("computed"))
-    return reused.unionByName(computed)
+    stored = read_store(spark, path, schema).dropDuplicates(["key"])
+    # which results are new must not change once they are stored
+    results = keyed.join(stored, "key", "left").select(
+        "key", *L.LINE_KEY, F.coalesce("words", word_count("line")).alias("words"),
+        F.col("words").isNull().alias("computed")).checkpoint()
+    append_new(results.filter("computed").select("key", "words"), path)
+    return results.drop("key")
 
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:

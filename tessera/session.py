@@ -47,6 +47,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         root = _LOCAL_ROOT.get("root")
         if root is None:
             root = tempfile.mkdtemp(prefix="tessera-")

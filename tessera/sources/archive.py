@@ -51,19 +51,22 @@ def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame
     The archive set is written to a fresh folder under ``root`` and then made
     current by a small pointer table, so a rewrite replaces every archive whole
     and a stopped write is never visible. ``datasets`` lists every dataset
-    that gets an archive (those without lines get an empty one: no rows).
+    that gets an archive. One without lines has a folder with a single row that has
+    no position, which readers leave out.
     Returns ``(dataset_id, archived_lines, path)`` computed from what was written.
     """
     spark = lines.sparkSession
     target = f"{root.rstrip('/')}/archive-data/{uuid.uuid4().hex}"
-    rows = archive_rows(lines)
-    # rows come range-partitioned by (dataset, position), so each task writes
-    # contiguous runs of one or a few datasets
+    names = datasets.select("dataset_id").distinct()
+    empty = names.join(lines.select("dataset_id").distinct(), "dataset_id", "left_anti").select(
+        "dataset_id", F.lit(None).cast("long").alias("pos"), F.lit(None).cast("string").alias("line"))
+    # each task writes contiguous runs of one or a few datasets
+    rows = archive_rows(lines).unionByName(empty)
     rows.sortWithinPartitions("dataset_id", "pos").write.partitionBy("dataset_id").parquet(target)
     set_pointer(spark, f"{root.rstrip('/')}/archive-current", target)
     written = read_archive(spark, root).groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("archived_lines"))
-    return (datasets.select("dataset_id").distinct().join(written, "dataset_id", "left")
+    return (names.join(written, "dataset_id", "left")
             .select("dataset_id",
                     F.coalesce(F.col("archived_lines"), F.lit(0)).cast("long").alias("archived_lines"),
                     dataset_path(target, F.col("dataset_id")).alias("path")))
@@ -77,4 +80,4 @@ def current_archive(spark: SparkSession, root: str) -> str:
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """All lines of the current archive set under ``root`` as ``(dataset_id, pos, line)``."""
     return (spark.read.schema(ARCHIVE_SCHEMA).parquet(current_archive(spark, root))
-            .select("dataset_id", "pos", "line"))
+            .filter(F.col("pos").isNotNull()).select("dataset_id", "pos", "line"))

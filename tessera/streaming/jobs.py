@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.text import word_count
+from tessera.functions.times import utc_hour
 from tessera.operators import search as S
 from tessera.operators.reuse import publish, published_path
 from tessera.operators.runs import normalized_status
@@ -48,7 +49,9 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 def _read_partials(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -74,7 +77,7 @@ def stream_chunk_line_counts(spark: SparkSession, source: str, root: str,
                                                            F.sum("words").alias("words"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("dataset_id", F.date_trunc("hour", "loaded_at").alias("window_start")).agg(
+        part = batch.groupBy("dataset_id", utc_hour("loaded_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum(word_count("line")), F.lit(0)).alias("words"))
         _write_partial(part, root, batch_id)
@@ -97,7 +100,7 @@ def stream_chat_turn_counts(spark: SparkSession, source: str, root: str,
                                              F.count_distinct("conv_id").cast("long").alias("conversations"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.date_trunc("hour", "sent_at").alias("window_start"), "conv_id").agg(
+        part = batch.groupBy(utc_hour("sent_at").alias("window_start"), "conv_id").agg(
             F.count(F.lit(1)).alias("turns"))
         _write_partial(part, root, batch_id)
         publish(totals(), root, "output")
