@@ -33,6 +33,14 @@ LAST = 256
 CHUNK = 128
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _WHITE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+#: First and last of the letters and numbers that came with Unicode 16, which Python's tables may lack.
+_NEW_LETTERS = ((0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65),
+                (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+                (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF),
+                (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0))
+_NEW_NUMBERS = ((0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA))
+#: Lower case that differs from Python's: no final sigma, and two capitals of Unicode 16.
+_LOWER = {"\u03a3": "\u03c3", "\ua7cb": "\u0264", "\ua7dc": "\u019b"}
 
 
 @lru_cache(maxsize=1)
@@ -40,6 +48,9 @@ def character_classes() -> np.ndarray:
     """White space, letter, number or other, for every code point."""
     kinds = {"L": _LETTER, "N": _NUMBER}
     table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    for kind, ranges in ((_LETTER, _NEW_LETTERS), (_NUMBER, _NEW_NUMBERS)):
+        for first, last in ranges:
+            table[first : last + 1] = kind
     table[list(_WHITE)] = _SPACE
     return table
 
@@ -238,8 +249,10 @@ def count_tokens(texts: pa.Array, machine: Transducer, special: tuple[str, ...])
             if s in text:
                 extra[k] += text.count(s)
                 text = text.replace(s, " ")
-        # lower-cased letter by letter: no final sigma
-        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        text = unicodedata.normalize("NFC", text)
+        for upper, lower in _LOWER.items():
+            text = text.replace(upper, lower)
+        text = text.lower()
         joined += text, "\n"
         at += len(text) + 1
         ends.append(at)

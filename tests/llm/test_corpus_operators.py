@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -100,6 +101,15 @@ def test_token_counts_equal_the_library(docs):
     assert counted == {k: len(library.encode(t or "", add_special_tokens=False).ids) for k, t in texts().items()}
 
 
+def test_every_kind_of_character_counts_as_in_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        machine = tokencount.compiled(file.read())
+    made = [f"1{chr(c)}'s" for c in [*range(1, 0xD800, 7), *range(0xA7C0, 0xA7DD), *range(0x10000, 0x20000, 11)]]
+    library = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(made, add_special_tokens=False)]
+    assert tokencount.count_tokens(pa.array(made), machine, ()).tolist() == library
+
+
 def test_mix_comes_near_its_targets(docs):
     sizes = mixing.word_counts(docs)
     rows = mixing.balanced_copies(sizes).collect()
