@@ -29,6 +29,7 @@ from tessera.sources.tables import BLOCK
 MESSAGE = T.StructType([T.StructField("role", T.StringType()),
                         T.StructField("blocks", T.ArrayType(BLOCK))])
 MAX_STEPS_REACHED = "max steps reached"
+MISSING_REPLY = "missing reply at step "
 
 
 def steps(raw: DataFrame) -> DataFrame:
@@ -150,6 +151,24 @@ def transcript_checks(raw: DataFrame) -> DataFrame:
                     "last_stop"))
 
 
+def grade_answers(runs: DataFrame, questions: DataFrame) -> DataFrame:
+    """Whether the last number of each answer (conv_id, answer) is the result of the question (conv_id, question).
+
+    Questions read 'What is (A + B) * K?' or 'Multiply A by K, then add B.'; others aren't graded.
+    """
+    number = "(-?[0-9]{1,6})"
+    asked = strip_whitespace("question")
+    part = lambda pattern, k: F.regexp_extract(asked, pattern, k).cast("double")
+    bracketed = rf"^What is \({number} \+ {number}\) \* {number}\?$"
+    spoken = rf"^Multiply {number} by {number}, then add {number}\.$"
+    expected = (F.when(asked.rlike(bracketed), (part(bracketed, 1) + part(bracketed, 2)) * part(bracketed, 3))
+                .when(asked.rlike(spoken), part(spoken, 1) * part(spoken, 2) + part(spoken, 3)))
+    stated = F.try_element_at(F.regexp_extract_all("answer", F.lit(r"(-?[0-9]+(?:\.[0-9]+)?)"), 1), F.lit(-1)).cast("double")
+    graded = runs.join(questions, "conv_id").select("conv_id", expected.alias("expected"), stated.alias("stated"))
+    return graded.withColumn("correct", F.when(F.col("expected").isNotNull(),
+                                               F.coalesce(F.col("stated") == F.col("expected"), F.lit(False))))
+
+
 # --------------------------------------------------------------- chat memory
 
 def chat_memory(turns: DataFrame) -> DataFrame:
@@ -225,7 +244,7 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
             "conv_id",
             F.when(found, text_of(F.col("blocks"))).alias("answer"),
             F.lit(step).cast("long").alias("steps"), "tool_calls",
-            F.when(~found, F.lit(f"missing reply at step {step}"))
+            F.when(~found, F.lit(f"{MISSING_REPLY}{step}"))
             .otherwise(F.col("reply_error")).alias("error"))
         done_now.write.mode("append").parquet(finished_path)
 

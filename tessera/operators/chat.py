@@ -9,7 +9,7 @@ JSON list of its hits (doc_id, title, body) in rank order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,32 +19,46 @@ from tessera.operators.agents import MESSAGE
 
 SEARCH_TOOL = "search_docs"
 MAX_TURNS = 8
+BAD_ARGUMENTS = "invalid arguments: expected a string query and, optionally, a max_results of 0 or more"
+
+
+def search_arguments(input_json: Column) -> Column:
+    """struct<query, max_results> of a search call's input; NULL if it isn't valid.
+
+    Valid is a JSON object with a string ``query`` and, if given, an integer ``max_results``
+    of 0 or more, and nothing else.
+    """
+    given = F.try_parse_json(input_json)
+    fields = F.map_keys(given.try_cast("map<string,variant>"))
+    query, limit = (F.try_variant_get(given, f"$.{name}", "variant") for name in ("query", "max_results"))
+    # whole numbers beyond 64 bits are decimals without a scale
+    whole = F.schema_of_variant(limit).rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$") & (limit.try_cast("decimal(38,0)") >= 0)
+    valid = (F.array_contains(fields, "query") & (F.size(F.array_except(fields, F.array(F.lit("query"), F.lit("max_results")))) == 0)
+             & (F.schema_of_variant(query) == "STRING") & (~F.array_contains(fields, "max_results") | whole))
+    asked = F.coalesce(limit.try_cast("bigint"), F.when(F.array_contains(fields, "max_results"), F.lit(2**63 - 1)))
+    return F.when(valid, F.struct(query.cast("string").alias("query"), asked.alias("max_results")))
+
+
+def run_searches(calls: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Answer ``calls`` (name, input_json, more) by one batch search.
+
+    Adds found (documents in order; NULL for an invalid call) and error.
+    """
+    args = F.when(F.col("name") == SEARCH_TOOL, search_arguments(F.col("input_json")))
+    reqs = S.requests(calls.withColumn("_a", args).withColumn("_query", F.col("_a.query")).withColumn("_max", F.col("_a.max_results")),
+                      "_query", "_max")
+    found = reqs.join(S.found_documents(reqs, corpus), ["lq", "limit"], "left")
+    error = (F.when(~F.col("name").eqNullSafe(SEARCH_TOOL), F.concat(F.lit("unknown tool: "), F.coalesce("name", F.lit("null"))))
+             .when(F.col("_a").isNull(), F.lit(BAD_ARGUMENTS)))
+    none = F.array().cast(found.schema["found"].dataType)
+    return found.select(*calls.columns, F.when(error.isNull(), F.coalesce("found", none)).alias("found"), error.alias("error"))
 
 
 def search_executor(corpus: DataFrame) -> A.ToolExecutor:
     """Execute ``search_docs`` tool calls of a round as one batch search."""
     def execute(calls: DataFrame, key: list[str]) -> DataFrame:
-        args = F.from_json("input_json", "struct<query:string,max_results:int>")
-        c = calls.withColumn("_a", args).withColumn(
-            "_rid", F.concat_ws(":", *[F.col(k).cast("string") for k in key], F.col("pos").cast("string")))
-        known = F.col("name") == SEARCH_TOOL
-        reqs = S.requests(c.filter(known & F.col("_a").isNotNull())
-                          .select("_rid", F.col("_a.query").alias("query"),
-                                  F.col("_a.max_results").alias("max_results")),
-                          "query", "max_results")
-        hits = S.batch_search(reqs, corpus, "_rid").join(corpus.select("doc_id", "title", "body"), "doc_id")
-        per = hits.groupBy("_rid").agg(
-            F.to_json(F.transform(F.sort_array(F.collect_list(F.struct("rank", "doc_id", "title", "body"))),
-                                  lambda h: F.struct(*(h[c].alias(c) for c in ("doc_id", "title", "body")))))
-            .alias("_hits"))
-        rejected = reqs.filter(F.col("reason").isNotNull()).select("_rid", F.col("reason").alias("_reason"))
-        out = c.join(per, "_rid", "left").join(rejected, "_rid", "left")
-        error = (F.when(~known | F.col("name").isNull(), F.concat(F.lit("unknown tool: "), F.coalesce("name", F.lit("null"))))
-                 .when(F.col("_a").isNull(), F.lit("invalid arguments: invalid JSON"))
-                 .when(F.col("_reason").isNotNull(), F.concat(F.lit("invalid arguments: "), F.col("_reason"))))
-        return out.select(*calls.columns, F.lit(None).cast("double").alias("value"),
-                          F.when(error.isNull(), F.coalesce("_hits", F.lit("[]"))).alias("result"),
-                          error.alias("error"))
+        return run_searches(calls, corpus).select(*calls.columns, F.lit(None).cast("double").alias("value"),
+                                                  F.to_json("found").alias("result"), "error")
     return execute
 
 

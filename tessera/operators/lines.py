@@ -31,6 +31,19 @@ def current_lines(lines: DataFrame) -> DataFrame:
                           [F.col("loaded_at").desc(), F.col("line").desc()])
 
 
+def line_history(lines: DataFrame) -> DataFrame:
+    """Every text each line has had, with the time from which and until which it was current.
+
+    Deliveries count by ``loaded_at``, of equal ones the greatest line; a delivery that
+    repeats the text before it starts nothing new.
+    """
+    w = Window.partitionBy(*LINE_KEY).orderBy("loaded_at")
+    told = lines.filter(F.col("line").isNotNull()).groupBy(*LINE_KEY, "loaded_at").agg(F.max("line").alias("line"))
+    changed = told.withColumn("_before", F.lag("line").over(w)).filter(~F.col("_before").eqNullSafe(F.col("line")))
+    return changed.select(*LINE_KEY, F.row_number().over(w).cast("long").alias("version"), "line",
+                          F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"))
+
+
 def registered_chunks(manifest: DataFrame) -> DataFrame:
     """Distinct (dataset_id, chunk_id) pairs that were registered at least once."""
     return manifest.select(*CHUNK_KEY).distinct()

@@ -7,13 +7,15 @@ aggregate) removes copies before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_whitespace
-from tessera.functions.times import utc_day
+from tessera.functions.times import DAY, HOUR, utc_day
 
 ITEM = ["run_id", "item_key"]
+# Attempts that are equal in these do the same work.
+WORK = ["task", "code_version", "input_hash"]
 DONE = ["CACHED", "SUCCEEDED", "FAILED", "TIMED_OUT"]
 
 
@@ -93,6 +95,53 @@ def task_duration_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("_q")[2].cast("double").alias("p99_ms")))
 
 
+def cache_audit(raw: DataFrame) -> DataFrame:
+    """Per task and code version: executions the cache should have saved, and hits without a source.
+
+    The source of an attempt is another execution of the same work that had ended when
+    it started. The two that ended first tell whether there is one, so no group of equal
+    work is ever gathered.
+    """
+    att = attempts(raw)
+    ran = (F.col("status") == "SUCCEEDED") & F.col("ended_at").isNotNull()
+    hit = F.col("status") == "CACHED"
+    place = F.row_number().over(Window.partitionBy(*WORK).orderBy("ended_at", "attempt_id"))
+    first = (att.filter(ran).withColumn("_place", place).filter("_place <= 2")
+             .groupBy(*WORK).agg(F.collect_list(F.struct("attempt_id", "ended_at")).alias("_first")))
+    sourced = F.coalesce(F.exists("_first", lambda e: (e["attempt_id"] != F.col("attempt_id"))
+                                  & (e["ended_at"] <= F.col("started_at"))), F.lit(False))
+    marked = att.filter(ran | hit).join(first, WORK, "left").withColumn("_sourced", sourced)
+    return marked.groupBy("task", "code_version").agg(
+        F.count_if(ran).alias("executions"),
+        F.count_if(ran & F.col("_sourced")).alias("avoidable"),
+        F.coalesce(F.sum(F.when(ran & F.col("_sourced"), millis_between("started_at", "ended_at"))), F.lit(0)).alias("wasted_ms"),
+        F.count_if(hit).alias("hits"),
+        F.count_if(hit & ~F.col("_sourced")).alias("unexplained"))
+
+
+def worker_pool_sizing(raw: DataFrame, calls_per_worker: int = 10) -> DataFrame:
+    """Per task and UTC day: the most attempts running at one moment, and the workers they need.
+
+    Attempts are cut at full hours. Each hour of a task can then be swept on its own, with
+    those still running from before starting on the hour.
+    """
+    begin, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    hours = F.sequence(F.floor(begin / HOUR), F.floor((end - 1) / HOUR))
+    cut = (attempts(raw).filter((F.col("ended_at") > F.col("started_at")) & (F.col("status") != "CACHED"))
+           .select("task", begin.alias("begin"), end.alias("end"), F.explode(hours).alias("hour")))
+    changes = F.array(F.struct(F.greatest("begin", F.col("hour") * HOUR).alias("at"), F.lit(1).alias("change")),
+                      F.struct(F.least("end", (F.col("hour") + 1) * HOUR).alias("at"), F.lit(-1).alias("change")))
+    moments = (cut.select("task", "hour", F.inline(changes)).groupBy("task", "hour", "at")
+               .agg(F.sum("change").alias("change")))
+    running = F.sum("change").over(Window.partitionBy("task", "hour").orderBy("at"))
+    peaks = (moments.withColumn("running", running)
+             .groupBy("task", F.date_from_unix_date(F.floor(F.col("hour") * HOUR / DAY).cast("int")).alias("day"))
+             .agg(F.max(F.struct("running", (-F.col("at")).alias("before"))).alias("p")))
+    return peaks.select("task", "day", F.col("p.running").alias("peak"),
+                        F.timestamp_micros(-F.col("p.before")).alias("peak_at"),
+                        F.ceil(F.col("p.running") / calls_per_worker).cast("long").alias("workers"))
+
+
 # ------------------------------------------------------------------ call logs
 
 def calls(raw: DataFrame) -> DataFrame:

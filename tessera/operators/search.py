@@ -127,3 +127,15 @@ def hit_counts(reqs: DataFrame, corpus: DataFrame, key: str) -> DataFrame:
                     F.when(~rejected, h).alias("hits"),
                     F.when(~rejected, F.least(h, F.col("limit"))).cast("long").alias("returned"),
                     rejected.alias("rejected")))
+
+
+def found_documents(reqs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(lq, limit, found): the documents that answer each different request, in doc_id order.
+
+    Requests for the same text and number of documents are answered once.
+    """
+    asked = reqs.filter(F.col("reason").isNull()).select("lq", "limit").distinct()
+    ranked = ranked_matches(asked.groupBy("lq").agg(F.max("limit").alias("most")), corpus)
+    hits = (asked.join(ranked, "lq").filter(F.col("rank") <= F.col("limit"))
+            .join(corpus.select("doc_id", "title", "body"), "doc_id"))
+    return hits.groupBy("lq", "limit").agg(F.sort_array(F.collect_list(F.struct("doc_id", "title", "body"))).alias("found"))

@@ -53,6 +53,17 @@ def calculator_agent_job(spark: SparkSession, tables: str, max_steps: int = 5,
     return A.run_agent(_questions(raw, user_only=False), A.recorded_replies(raw), max_steps, root)
 
 
+def missing_calculator_replies(spark: SparkSession, tables: str) -> DataFrame:
+    """The replayed calculator conversations that lack a recorded reply, and at which step."""
+    runs = calculator_agent_job(spark, tables)
+    return runs.filter(F.startswith("error", F.lit(A.MISSING_REPLY))).select("conv_id", "steps", "tool_calls")
+
+
+def grade_calculator_answers(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each calculator conversation ends on the right result."""
+    return A.grade_answers(calculator_agent_job(spark, tables), _questions(_steps(spark, tables), user_only=False))
+
+
 def answer_or_error(spark: SparkSession, tables: str) -> DataFrame:
     runs = calculator_agent_job(spark, tables)
     a = F.col("answer")
@@ -77,6 +88,16 @@ def conversation_memory_shared(spark: SparkSession, tables: str) -> DataFrame:
     return A.conversation_memory(read_table(spark, tables, "conversations"))
 
 
+def chat_search_results(spark: SparkSession, tables: str) -> DataFrame:
+    """The titles and bodies that each logged search of the chat agent gives its model to read."""
+    key = ["conv_id", "turn", "step", "attempt"]
+    replies = read_table(spark, tables, "chat_calls").dropDuplicates(key).filter(F.col("stop_reason") == "tool_use")
+    corpus = S.prepare_corpus(read_table(spark, tables, "help_docs").select("doc_id", "title", "body"))
+    found = C.run_searches(A.explode_tool_calls(replies, key), corpus)
+    results = F.transform("found", lambda d: F.struct(d["title"].alias("title"), d["body"].alias("body")))
+    return found.select(*key, "pos", "call_id", results.alias("results"), "error")
+
+
 def chat_responses(spark: SparkSession, tables: str, model: Callable[[list[dict]], dict],
                    max_turns: int = 8, out: str | None = None) -> DataFrame:
     """Answer every conversation from its history with a model that may search the help docs."""

@@ -28,6 +28,16 @@ def task_duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return R.task_duration_quantiles(read_table(spark, tables, "task_attempts"))
 
 
+def cache_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Did the cache do its work: what ran again needlessly, and which hits have no source."""
+    return R.cache_audit(read_table(spark, tables, "task_attempts"))
+
+
+def worker_pool_sizing(spark: SparkSession, tables: str, calls_per_worker: int = 10) -> DataFrame:
+    """How many warm workers each task needed at the peak of each day."""
+    return R.worker_pool_sizing(read_table(spark, tables, "task_attempts"), calls_per_worker)
+
+
 def llm_token_usage(spark: SparkSession, tables: str) -> DataFrame:
     return R.llm_token_usage(read_table(spark, tables, "llm_calls"))
 

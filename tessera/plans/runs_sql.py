@@ -124,3 +124,33 @@ SELECT task, time_bucket(INTERVAL 10 MINUTE, ended_at::TIMESTAMP) AS window_star
        count(*) FILTER (WHERE s = 'TIMED_OUT')::BIGINT AS timed_out
 FROM a WHERE s IN ('FAILED', 'TIMED_OUT') GROUP BY ALL
 """
+
+CACHE_AUDIT_SQL = f"""
+WITH {ATTEMPTS_CTE},
+ran AS (SELECT * FROM att WHERE status = 'SUCCEEDED' AND ended_at IS NOT NULL),
+used AS (SELECT a.*, EXISTS (SELECT 1 FROM ran r WHERE r.task = a.task AND r.code_version = a.code_version
+                             AND r.input_hash = a.input_hash AND r.attempt_id <> a.attempt_id
+                             AND r.ended_at <= a.started_at) AS sourced
+         FROM att a WHERE status = 'CACHED' OR status = 'SUCCEEDED' AND ended_at IS NOT NULL)
+SELECT task, code_version, count(*) FILTER (status <> 'CACHED')::BIGINT AS executions,
+       count(*) FILTER (status <> 'CACHED' AND sourced)::BIGINT AS avoidable,
+       coalesce(sum(floor((epoch_us(ended_at) - epoch_us(started_at)) / 1000)) FILTER (status <> 'CACHED' AND sourced), 0)::BIGINT AS wasted_ms,
+       count(*) FILTER (status = 'CACHED')::BIGINT AS hits,
+       count(*) FILTER (status = 'CACHED' AND NOT sourced)::BIGINT AS unexplained
+FROM used GROUP BY task, code_version
+"""
+
+# At the peak's first moment an attempt starts, or the day does.
+WORKER_POOL_SIZING_SQL = f"""
+WITH {ATTEMPTS_CTE},
+a AS (SELECT task, epoch_us(started_at) AS b, epoch_us(ended_at) AS e FROM att
+      WHERE ended_at > started_at AND status <> 'CACHED'),
+days AS (SELECT DISTINCT task, unnest(range(b // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM a),
+moments AS (SELECT task, d, d * 86400000000 AS moment FROM days UNION SELECT task, b // 86400000000, b FROM a),
+counted AS (SELECT m.task, m.d, m.moment, count(*) AS n FROM moments m
+            JOIN a ON a.task = m.task AND a.b <= m.moment AND a.e > m.moment GROUP BY ALL),
+best AS (SELECT task, d, max(n) AS peak, arg_max(moment, (n, -moment)) AS moment FROM counted GROUP BY task, d)
+SELECT task, DATE '1970-01-01' + d::INTEGER AS day, peak::BIGINT AS peak, make_timestamp(moment) AS peak_at,
+       ceil(peak / 10)::BIGINT AS workers
+FROM best
+"""

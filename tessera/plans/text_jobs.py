@@ -38,6 +38,11 @@ def dedupe_chunk_lines(spark: SparkSession, tables: str) -> DataFrame:
     return L.dedupe_chunk_lines(_lines(spark, tables))
 
 
+def chunk_line_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each text that each chunk line has had, and when it was current."""
+    return L.line_history(_lines(spark, tables))
+
+
 def current_manifest(spark: SparkSession, tables: str, table_path: str | None = None) -> DataFrame:
     """Current registration per chunk, upserted into a current-manifest table.
 

@@ -235,3 +235,13 @@ SELECT source, regexp_extract({_upper('arg_min(text, doc_id) FILTER (WHERE text
                               '{FIRST_LINE_RE}', 0) AS line
 FROM documents GROUP BY source
 """
+
+CHUNK_LINE_HISTORY_SQL = """
+WITH told AS (SELECT dataset_id, chunk_id, line_no, loaded_at, max(line) AS line FROM chunk_lines
+              WHERE line IS NOT NULL GROUP BY ALL),
+changed AS (SELECT * FROM told WINDOW w AS (PARTITION BY dataset_id, chunk_id, line_no ORDER BY loaded_at)
+            QUALIFY lag(line) OVER w IS DISTINCT FROM line)
+SELECT dataset_id, chunk_id, line_no, row_number() OVER w AS version, line, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY dataset_id, chunk_id, line_no ORDER BY loaded_at)
+"""

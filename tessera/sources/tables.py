@@ -42,6 +42,8 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("output_tokens", _L), ("started_at", _TS), ("finished_at", _TS)),
     "chat_turns": _schema(("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S),
                           ("sent_at", _TS), ("received_at", _TS)),
+    "chat_calls": _schema(("conv_id", _L), ("turn", _L), ("step", _L), ("attempt", _I), ("stop_reason", _S),
+                          ("blocks", T.ArrayType(BLOCK)), ("error", _S), ("created_at", _TS)),
     "agent_steps": _schema(("conv_id", _L), ("step", _L), ("role", _S), ("stop_reason", _S),
                            ("blocks", T.ArrayType(BLOCK)), ("created_at", _TS)),
     "task_attempts": _schema(("attempt_id", _L), ("run_id", _S), ("task", _S), ("item_key", _S),

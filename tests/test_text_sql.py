@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (J.count_words, Q.COUNT_WORDS_SQL),
     (J.uppercase_lines, Q.UPPERCASE_LINES_SQL),
+    (J.chunk_line_history, Q.CHUNK_LINE_HISTORY_SQL),
     (J.dedupe_chunk_lines, Q.DEDUPE_CHUNK_LINES_SQL),
     (J.current_manifest, Q.CURRENT_MANIFEST_SQL),
     (J.chunk_word_counts, Q.CHUNK_WORD_COUNTS_SQL),
