@@ -12,6 +12,7 @@ visible whole or not at all, and a stopped run leaves nothing half-visible.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,18 +79,48 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     return follow_pointer(spark, f"{root}/{name}-current")
 
 
+def first_per_key(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def _layers(spark: SparkSession, root: str, name: str) -> list[dict]:
+    return json.loads(follow_pointer(spark, f"{root}/{name}-layers") or "[]")
+
+
+def upserted(spark: SparkSession, root: str, name: str, key: list[str], order: list[Column]) -> DataFrame:
+    """The table that ``upsert`` has built under ``root``."""
+    layers = _layers(spark, root, name)
+    rows = spark.read.parquet(*(layer["path"] for layer in layers))
+    return rows if len(layers) == 1 else first_per_key(rows, key, order)
+
+
 def upsert(batch: DataFrame, root: str, name: str, key: list[str], order: list[Column]) -> DataFrame:
-    """Merge ``batch`` into the published table ``name`` under ``root`` and republish.
+    """Merge ``batch`` into the table ``name`` under ``root`` and return the table.
 
     Per ``key`` the first row under ``order`` wins. When ``order`` is a total
     order on rows, the merge is associative and commutative: any split into
     batches, in any order, applied any number of times, gives the same table.
+
+    A batch is stored as a layer of its own, and merged only with those layers before it
+    that aren't much larger. So a small batch never rewrites a large table, a row is
+    rewritten a few times at most as the table grows, and readers merge few layers.
     """
     spark = batch.sparkSession
-    current = published_path(spark, root, name)
-    merged = batch
-    if current:
-        merged = spark.read.schema(batch.schema).parquet(current).unionByName(batch)
-    w = Window.partitionBy(*key).orderBy(*order)
-    winners = merged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    return spark.read.parquet(publish(winners, root, name))
+    layers = _layers(spark, root, name)
+
+    def store(rows: DataFrame) -> dict:
+        path = f"{root}/{name}-data/{uuid.uuid4().hex}"
+        first_per_key(rows, key, order).write.parquet(path)
+        return {"path": path, "rows": spark.read.parquet(path).count()}
+
+    new = store(batch)
+    if new["rows"] or not layers:
+        near, size = [new], new["rows"]
+        while layers and layers[-1]["rows"] <= 2 * size:
+            near.append(layers.pop())
+            size += near[-1]["rows"]
+        if len(near) > 1:
+            new = store(spark.read.schema(batch.schema).parquet(*(layer["path"] for layer in near)))
+        set_pointer(spark, f"{root}/{name}-layers", json.dumps([*layers, new]))
+    return upserted(spark, root, name, key, order)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import lines as L
 from tessera.operators import runs as R
-from tessera.operators.reuse import upsert
+from tessera.operators.reuse import upsert, upserted
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
@@ -48,9 +48,27 @@ def call_retry_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 # -------------------------------------------------------------- curated loads
 
+# Name of each stored table, its key, and which row of a key it keeps.
+
+def _calls() -> tuple:
+    return "calls", ["call_id"], [F.col("call_id")]
+
+
+def _curated() -> tuple:
+    return "curated", L.LINE_KEY, [F.col("loaded_at").desc(), F.col("line").desc()]
+
+
 def merge_calls(batch: DataFrame, root: str) -> DataFrame:
     """Upsert call-log rows into the call table under ``root`` (one row per call_id)."""
-    return upsert(R.call_table(batch), root, "calls", ["call_id"], [F.col("call_id")])
+    return upsert(R.call_table(batch), root, *_calls())
+
+
+def stored_calls(spark: SparkSession, root: str) -> DataFrame:
+    return upserted(spark, root, *_calls())
+
+
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    return upserted(spark, root, *_curated())
 
 
 def load_call_log(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -75,8 +93,7 @@ def merge_lines(batch: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     # the quarantine is a set of rows: re-applying a batch adds nothing
     upsert(bad, root, "quarantine", bad.columns, [F.col("reason")])
     good = checked.filter(F.col("reason").isNull()).select(*L.LINE_KEY, "line", "loaded_at")
-    out = upsert(good, root, "curated", L.LINE_KEY,
-                 [F.col("loaded_at").desc(), F.col("line").desc()])
+    out = upsert(good, root, *_curated())
     checked.unpersist()
     return out
 

@@ -29,9 +29,9 @@ from pyspark.sql.utils import AnalysisException
 from tessera.functions.text import word_count
 from tessera.functions.times import utc_hour
 from tessera.operators import search as S
-from tessera.operators.reuse import publish, published_path
+from tessera.operators.reuse import publish
 from tessera.operators.runs import normalized_status
-from tessera.plans.runs_jobs import merge_calls, merge_lines
+from tessera.plans.runs_jobs import merge_calls, merge_lines, stored_calls, stored_lines
 from tessera.session import job_dir
 from tessera.sources.tables import read_table, stream_table, table_path
 
@@ -143,7 +143,7 @@ def stream_call_log_ingest(spark: SparkSession, source: str, root: str,
         merge_calls(batch, f"{root}/table")
 
     run_available(stream, handle, f"{root}/checkpoint")
-    return spark.read.parquet(published_path(spark, f"{root}/table", "calls"))
+    return stored_calls(spark, f"{root}/table")
 
 
 def stream_current_lines(spark: SparkSession, source: str, manifest_tables: str, root: str,
@@ -156,7 +156,7 @@ def stream_current_lines(spark: SparkSession, source: str, manifest_tables: str,
         merge_lines(batch, manifest, f"{root}/table")
 
     run_available(stream, handle, f"{root}/checkpoint")
-    return spark.read.parquet(published_path(spark, f"{root}/table", "curated"))
+    return stored_lines(spark, f"{root}/table")
 
 
 def stream_search_docs(spark: SparkSession, source: str, docs_tables: str, root: str,

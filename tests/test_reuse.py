@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,22 @@ def test_a_failed_pointer_write_keeps_the_stored_rows(spark, scratch, monkeypatc
     assert sorted(r["id"] for r in reuse.upsert(batch(4), scratch, "t", ["id"], [F.col("v")]).collect()) == [1, 2, 4]
 
 
+def test_a_small_batch_leaves_a_large_table_in_place(spark, scratch):
+    def merge(first, last, v):
+        rows = spark.range(first, last).selectExpr("id", f"{v} AS v")
+        return {r["id"]: r["v"] for r in reuse.upsert(rows, scratch, "t", ["id"], [F.col("v").desc()]).collect()}
+
+    layers = lambda: json.loads(reuse.follow_pointer(spark, f"{scratch}/t-layers"))
+    assert merge(0, 100, 1) == dict.fromkeys(range(100), 1)
+    base = layers()[0]
+    assert merge(5, 8, 2) == dict.fromkeys(range(100), 1) | {5: 2, 6: 2, 7: 2}
+    assert merge(7, 10, 0)[7] == 2
+    assert layers()[0] == base and [x["rows"] for x in layers()] == [100, 5]
+    assert merge(0, 0, 9)[5] == 2 and len(layers()) == 2
+    assert merge(50, 120, 3) == {k: 2 if k in (5, 6, 7) else 3 if k >= 50 else 1 for k in range(120)}
+    assert [x["rows"] for x in layers()] == [120]
+
+
 @pytest.mark.parametrize(("reply", "topics", "reason"), [
     ('Sure: ["a", "b", "c"].', ["a", "b"], None),
     ('{"topics": ["a", "b"], "notes": ["c"]}', None, "invalid_json"),
