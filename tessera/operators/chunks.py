@@ -228,9 +228,11 @@ def document_text_summary(documents: DataFrame) -> DataFrame:
         F.coalesce(F.sum(word_count(text)), F.lit(0)).cast("long").alias("words"))
 
 
-def document_first_lines(documents: DataFrame) -> DataFrame:
-    """First line of each source's uppercased text, documents in doc_id order."""
-    # min_by ignores rows whose ordering is NULL, so NULL texts never win
-    order = F.when(F.col("text").isNotNull(), F.col("doc_id"))
-    return documents.groupBy("source").agg(
-        cut_at_line_break(upper_full(F.min_by("text", order))).alias("line"))
+def document_first_lines(docs: DataFrame) -> DataFrame:
+    """The uppercased first line of each source's first document that has a text.
+
+    Ids are compared first, and only the texts of the winners are moved.
+    """
+    first = docs.groupBy("source").agg(F.min(F.when(F.col("text").isNotNull(), F.col("doc_id"))).alias("doc_id"))
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", cut_at_line_break("text").alias("line"))
+    return first.join(texts, "doc_id", "left").groupBy("source").agg(upper_full(F.min("line")).alias("line"))
\ No newline at end of file

@@ -1,11 +1,7 @@
-"""Frequency and cardinality estimates that stay bounded in memory at any scale.
+"""Frequent values and distinct counts of columns with very many values.
 
-Heavy hitters: any value that makes up at least a fraction ``s`` of all rows
-makes up at least ``s`` of the rows of some partition (otherwise the partition
-counts would add up to less). So each partition proposes the values that
-reach ``s`` locally (at most ``1/s`` per partition), and one exact counting
-pass over the bounded candidate set gives exact counts for them. Two scans, no
-shuffle of the full key space, and the counts are exact.
+Frequent values are counted exactly: partial counts are summed map-side, so a value
+that makes up a third of all rows is one row per task in the shuffle.
 
 Distinct counts use the DataSketches HLL aggregate built into Spark, which
 merges partial sketches across tasks and is exact while a sketch is still in
@@ -14,12 +10,8 @@ its small list mode.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # log2 of the HLL register count: relative standard error 1.04 / 2**(16/2) = 0.4%
 HLL_LG_K = 16
@@ -32,24 +24,10 @@ def heavy_hitters(values: DataFrame, col: str, share: float) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    schema = T.StructType([T.StructField(col, values.schema[col].dataType)])
-
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            for k, c in pdf[col].value_counts(dropna=True).items():
-                counts[k] = counts.get(k, 0) + int(c)
-        yield pd.DataFrame({col: [k for k, c in counts.items() if c >= share * n]})
-
-    candidates = values.select(col).mapInPandas(propose, schema).distinct()
     total = values.count()
-    # the candidate set holds at most (1 / share) values per input partition
-    counted = (values.join(F.broadcast(candidates), col)
-               .groupBy(col).agg(F.count(F.lit(1)).alias("count")))
-    return (counted.withColumn("total", F.lit(total).cast("long"))
-            .filter(F.col("count") >= F.lit(share * total)))
+    counted = values.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    return (counted.filter(F.col("count") >= F.lit(share * total))
+            .withColumn("total", F.lit(total).cast("long")))
 
 
 def distinct_estimate(col: Column | str) -> Column:
