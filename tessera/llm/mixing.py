@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +84,17 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     return chance
 
 
-def mover(seed: int, level: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def mover(seed: int, level: int, last: bool) -> Callable[[tuple, pa.Table], pa.Table]:
     """What one round does to the rows of one group; the last round leaves no fraction."""
 
-    def move(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "size"], ignore_index=True)
-        chance, size = rows["chance"].to_numpy(), rows["size"].to_numpy()
+    def move(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("size", "ascending")])
+        chance, size = rows.column("chance").to_numpy(), rows.column("size").to_numpy()
         kept = np.flatnonzero((chance > 0) & (chance < 1))[-LANDED:] if last else []
-        flown = np.delete(np.arange(len(rows)), kept)
+        flown = np.delete(np.arange(len(chance)), kept)
         chance = chance.copy()
-        chance[flown] = fly(chance[flown], size[flown], np.random.default_rng([seed, level, int(key[-1]), len(rows)]))
-        return rows.assign(chance=land(chance, size) if last else chance)
+        chance[flown] = fly(chance[flown], size[flown], np.random.default_rng([seed, level, key[-1].as_py(), len(chance)]))
+        return rows.set_column(rows.schema.get_field_index("chance"), "chance", pa.array(land(chance, size) if last else chance))
 
     return move
 
@@ -124,7 +124,7 @@ def balanced_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
         last = groups <= 1
 
         group = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.greatest(F.lit(1), F.col("groups")))
-        moved = rated.withColumn("group", group).groupBy("source", "group").applyInPandas(mover(seed, level, last), rated.withColumn("group", group).schema).select(columns)
+        moved = rated.withColumn("group", group).groupBy("source", "group").applyInArrow(mover(seed, level, last), rated.withColumn("group", group).schema).select(columns)
         if last:
             settled = moved if settled is None else settled.unionByName(moved)
             return settled.withColumn("copies", (F.col("whole") + F.col("chance")).cast("int")).drop("whole", "chance", "groups")

@@ -182,3 +182,16 @@ def test_empty_tables_give_empty_results(spark, docs):
     for made in (neardup.near_duplicates(none), substrings.remove_repeats(none), decontamination.contaminated_documents(none, items), mixing.balanced_copies(mixing.word_counts(none)),
                  sharding.contiguous_shards(none, 4), divergence.judge(none), licences.scan_licences(none), pseudolikelihood.score(none, pseudolikelihood.train(pseudolikelihood.count_windows(none), steps=1))):
         assert made.count() == 0
+
+
+def test_rows_without_an_id_and_repeated_rows_each_get_a_result(spark):
+    base, large = prose(5, 90), 2**60 + 1
+    rows = [(None, base), (None, None), (large, base), (large, base), (large + 1, ""), (3, None), (4, prose(6, 70))]
+    odd = spark.createDataFrame([(k, t, None, None, "x", 1, 0.5) for k, t in rows], DOCS).coalesce(1)
+    items = spark.createDataFrame([(None, base), (7, " ".join(base.split()[:12]))], "item_id bigint, text string")
+    model = pseudolikelihood.train(pseudolikelihood.count_windows(odd), steps=1)
+    for made in (neardup.near_duplicates(odd), substrings.remove_repeats(odd), decontamination.contaminated_documents(odd, items), mixing.balanced_copies(mixing.word_counts(odd)),
+                 sharding.contiguous_shards(odd, 4), divergence.judge(odd), licences.scan_licences(odd), pseudolikelihood.score(odd, model)):
+        assert Counter(r["doc_id"] for r in made.select("doc_id").collect()) == Counter(k for k, _ in rows), made.columns
+    mixed = mixing.mixed_documents(odd)
+    assert mixed.columns == odd.columns and {r["doc_id"] for r in mixed.collect()} <= {k for k, _ in rows}
