@@ -1,165 +1,305 @@
-"""Score documents by how well each character is predicted from both of its sides.
-
-Characters are folded to 32 symbols. A small network sees the two symbols before and
-the two after a place and gives the chances of the one in it; the sum of their logarithms
-over a text is its masked pseudo-likelihood. All that training can learn from a corpus is
-how often each five-symbol window occurs, so every document is counted once, and each
-training step is a pass over those counts. The windows' number is bounded by their
-alphabet, not by the corpus.
+"""Score documents by how well each token is predicted from both of its sides.
+
+Tokens are words, cut to pieces where they are long; a character of a script with
+three or more bytes a character is a token of its own, and so is every run of digits
+or other signs. The vocabulary is every token of every document, with its count.
+
+A small network sees the two tokens before and the two after a place and gives the
+chances of the one in it; the sum of their logarithms over a text is its masked
+pseudo-likelihood. The commonest tokens are symbols of the network's own. Rarer ones
+share a symbol with those that end alike, and the vocabulary's counts tell how likely
+each of them is among these. Hardly any window of five tokens occurs twice, so texts
+are kept as rows of symbols, and the network is trained on all their windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bytewords import pieces, utf8
+from tessera.llm.bytewords import LOWER, mix, pieces, prefix_hashes, utf8
 from tessera.llm.storage import written
 from tessera.sources.tables import read_table
 
-SYMBOLS, SIDE = 32, 2
+#: Characters of a word that make one token at most.
+LETTERS = 6
+#: Tokens on each side, symbols in all, and those of them that rarer tokens share by their endings.
+SIDE, SYMBOLS, ENDINGS = 2, 1024, 256
+#: The network first tells which group of symbols comes, then which symbol of the group.
+GROUP = 32
 HIDDEN = 24
-_SHAPES = ((2 * SIDE * SYMBOLS, HIDDEN), (1, HIDDEN), (HIDDEN, SYMBOLS), (1, SYMBOLS))
-#: Gradients are summed in so many tasks at most.
+_SHAPES = ((2 * SIDE * SYMBOLS, HIDDEN), (1, HIDDEN), (HIDDEN, SYMBOLS // GROUP), (1, SYMBOLS // GROUP), (SYMBOLS // GROUP, HIDDEN, GROUP), (SYMBOLS // GROUP, GROUP))
+#: A round of training runs in so many tasks at most.
 TASKS = 16
+#: Most windows between two changes of the weights (fewer in small texts), and the fewest tokens that a round of training reads.
+BATCH, ROUND_TOKENS = 8192, 1 << 21
 
+_SPACE, _LETTER, _DIGIT, _SIGN, _WIDE = range(5)
 
-def _symbol_table() -> np.ndarray:
-    """0 lies outside a text; 1 to 26 are letters; then space, digits, stops, other signs, and bytes beyond ASCII."""
-    table = np.full(256, 30, np.uint8)
-    for c in range(26):
-        table[[65 + c, 97 + c]] = c + 1
-    table[[0x20, *range(0x09, 0x0E)]] = 27
-    table[48:58] = 28
-    table[[ord(c) for c in ".,;:?'-"]] = 29
-    table[128:] = 31
+
+def _kinds() -> np.ndarray:
+    """The kind of the character that a byte begins."""
+    table = np.full(256, _SIGN, np.uint8)
+    table[[0x20, *range(0x09, 0x0E)]] = _SPACE
+    table[[*range(65, 91), *range(97, 123), *range(0x80, 0xE0)]] = _LETTER
+    table[48:58] = _DIGIT
+    table[0xE0:] = _WIDE
     return table
 
 
-_TABLE = _symbol_table()
+_KIND = _kinds()
 
 
-def text_windows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(windows, where each text's begin): the five symbols around every byte, five bits each, the middle one lowest."""
-    data, at = utf8(rows.column("text"))
-    place = np.arange(len(data)) + SIDE * (1 + np.repeat(np.arange(rows.num_rows), np.diff(at)))
-    padded = np.zeros(len(data) + SIDE * (rows.num_rows + 1), np.uint32)
-    padded[place] = _TABLE[data]
-    joined = padded[place]
-    for k, shift in enumerate((-2, -1, 1, 2), 1):
-        joined |= padded[place + shift] << np.uint32(5 * k)
-    return joined, at
+class Vocabulary(NamedTuple):
+    """Every token by its hash, in order; its symbol, and its log-chance among the tokens of that symbol.
 
+    ``new`` is the log-chance, by symbol, of a token that isn't listed.
+    """
 
-def count_windows(docs: DataFrame) -> DataFrame:
-    """(window, n) over every whole text."""
+    token: np.ndarray
+    symbol: np.ndarray
+    chance: np.ndarray
+    new: np.ndarray
+    total: int
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, times = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for rows in pieces(batches):
-            new, counts = np.unique(text_windows(rows)[0], return_counts=True)
-            seen, where = np.unique(np.concatenate([seen, new]), return_inverse=True)
-            times = np.bincount(where, np.concatenate([times, counts]), len(seen)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"window": seen.astype(np.int32), "n": times})
-
-    return docs.select("text").mapInArrow(count, "window int, n bigint").groupBy("window").agg(F.sum("n").alias("n"))
 
+class Model(NamedTuple):
+    vocabulary: Vocabulary
+    weights: np.ndarray
 
-def _unpacked(model: np.ndarray) -> list[np.ndarray]:
-    sizes = np.cumsum([a * b for a, b in _SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(model, sizes[:-1]), _SHAPES)]
 
+def tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, bytes, where each text's begin) of all tokens. A hash's lowest byte depends on the token's ending alone."""
+    data, at = utf8(rows.column("text"))
+    data = LOWER[data]
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    kind = _KIND[data[first]]
+    begins = np.ones(len(first), bool)
+    begins[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == _WIDE)
+    begins[np.searchsorted(first, at[:-1][at[:-1] < len(data)])] = True
+    place = np.arange(len(first))
+    within = place - np.maximum.accumulate(np.where(begins, place, 0))
+    cut = np.flatnonzero(begins | (within % LETTERS == 0))
+    start, end = first[cut], np.append(first[cut[1:]], len(data))
+    real = kind[cut] != _SPACE
+    start, end, later = start[real], end[real], within[cut[real]] > 0
+    p, down = prefix_hashes(data)
+    whole = mix((p[end] - p[start]) * down[start] + (end - start).astype(np.uint64) * np.uint64(2) + later)
+    tail = np.maximum(start, end - 2)
+    ending = mix((p[end] - p[tail]) * down[tail])
+    return whole & ~np.uint64(255) | ending & np.uint64(255), end - start, np.searchsorted(start, at)
+
+
+def count_tokens(docs: DataFrame) -> DataFrame:
+    """(token, n) over every whole text."""
 
-def _rows_of(context: np.ndarray) -> np.ndarray:
-    """The rows of the first layer that each context (20 bits) switches on."""
-    return np.stack([(context >> 5 * k & 31) + SYMBOLS * k for k in range(2 * SIDE)])
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, times, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            every, where = np.unique(np.concatenate([seen, *(t for t, _ in waiting)]), return_inverse=True)
+            return every, np.bincount(where, np.concatenate([times, *(n for _, n in waiting)]), len(every)).astype(np.int64)
 
-def predict(model: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hidden layer, log-chances of each symbol) for some contexts."""
-    first, bias, second, base = _unpacked(model)
-    hidden = np.tanh(sum(first[r] for r in _rows_of(context)) + bias)
-    out = hidden @ second + base
+        for rows in pieces(batches):
+            waiting.append(np.unique(tokens(rows)[0], return_counts=True))
+            if sum(len(t) for t, _ in waiting) > max(1 << 20, len(seen)):
+                (seen, times), waiting = merged(), []
+        seen, times = merged()
+        for k in range(0, len(seen), 1 << 17):
+            yield pa.RecordBatch.from_pydict({"token": seen[k : k + (1 << 17)].view(np.int64), "n": times[k : k + (1 << 17)]})
+
+    return docs.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """Give the commonest tokens symbols of their own, and the others those of their endings."""
+    listed = counts.toArrow()
+    token, n = listed.column("token").to_numpy().view(np.uint64), listed.column("n").to_numpy()
+    order = np.argsort(token)
+    token, n = token[order], n[order]
+    symbol = (SYMBOLS - ENDINGS + (token & np.uint64(ENDINGS - 1))).astype(np.uint16)
+    # symbol 0 lies outside a text
+    common = np.argsort(-n, kind="stable")[: SYMBOLS - ENDINGS - 1]
+    symbol[common] = np.arange(1, len(common) + 1)
+    rare = symbol >= SYMBOLS - ENDINGS
+    # as many new tokens are expected as there have been different ones
+    kinds = np.maximum(1, np.bincount(symbol[rare], minlength=SYMBOLS))
+    whole = np.bincount(symbol[rare], n[rare], SYMBOLS) + kinds
+    return Vocabulary(token, symbol, np.where(rare, np.log(n / whole[symbol]), 0).astype(np.float32), np.log(kinds / whole), int(n.sum()))
+
+
+def encode(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """doc_id, symbols (two bytes each), and the summed log-chances of the tokens among those of their symbols."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(known))
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Vocabulary(*shared.value)
+        for rows in pieces(batches):
+            token, size, at = tokens(rows)
+            each, back = np.unique(token, return_inverse=True)
+            where = np.minimum(np.searchsorted(own.token, each), max(0, len(own.token) - 1))
+            found = own.token[where] == each if len(own.token) else np.zeros(len(each), bool)
+            symbol = (SYMBOLS - ENDINGS + (each & np.uint64(ENDINGS - 1))).astype(np.uint16)
+            chance = own.new[symbol]
+            symbol[found], chance[found] = own.symbol[where[found]], own.chance[where[found]]
+            # a new token is spelled out, each byte as likely as any other
+            chance = chance[back] - np.where(found[back], 0, size * np.log(256))
+            total = np.concatenate([[0], np.cumsum(chance)])[at]
+            symbols = pa.Array.from_buffers(pa.large_binary(), rows.num_rows, [None, pa.py_buffer((2 * at).astype(np.int64)), pa.py_buffer(symbol[back])])
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "symbols": symbols.cast(pa.binary()), "among": np.diff(total)})
+
+    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, symbols binary, among double")
+
+
+def windows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(symbols around each place, the symbol in it, where each text's begin)."""
+    texts = rows.column("symbols").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    at = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8) // 2
+    own = np.frombuffer(data, np.uint16)[at[0] : at[-1]] if data is not None and data.size else np.zeros(0, np.uint16)
+    at = at - at[0]
+    place = np.arange(len(own)) + SIDE * (1 + np.repeat(np.arange(len(texts)), np.diff(at)))
+    padded = np.zeros(len(own) + SIDE * (len(texts) + 1), np.uint16)
+    padded[place] = own
+    return np.stack([padded[place + k] for k in range(-SIDE, SIDE + 1) if k]), own, at
+
+
+def _unpacked(weights: np.ndarray) -> list[np.ndarray]:
+    sizes = np.cumsum([np.prod(s) for s in _SHAPES])
+    return [part.reshape(shape) for part, shape in zip(np.split(weights, sizes[:-1]), _SHAPES)]
+
+
+def _settle(out: np.ndarray, each: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """The log-chance of each row's member; ``out`` is turned in place from scores to the gradient of the log-loss."""
     out -= out.max(1, keepdims=True)
-    return hidden, out - np.log(np.exp(out).sum(1, keepdims=True))
-
-
-def gradient(model: np.ndarray, window: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Gradient of the summed log-loss, followed by that loss and the number of places."""
-    first, bias, second, base = (np.zeros(s) for s in _SHAPES)
-    weights, loss = _unpacked(model)[2], 0.0
-    for k in range(0, len(window), 1 << 16):
-        own, times = window[k : k + (1 << 16)], n[k : k + (1 << 16)].astype(np.float32)
-        hidden, out = predict(model, own >> 5)
-        each = np.arange(len(own))
-        loss -= float((out[each, own & 31] * times).sum())
-        off = np.exp(out)
-        off[each, own & 31] -= 1
-        off *= times[:, None]
-        second += hidden.T @ off
-        base += off.sum(0)
-        back = off @ weights.T * (1 - hidden**2)
-        bias += back.sum(0)
-        for r in _rows_of(own >> 5):
-            on = np.zeros((SYMBOLS, len(own)), np.float32)
-            on[r % SYMBOLS, each] = 1
-            first[r[0] // SYMBOLS * SYMBOLS :][:SYMBOLS] += on @ back
-    return np.concatenate([first.ravel(), bias.ravel(), second.ravel(), base.ravel(), [loss, n.sum()]])
-
-
-def train(counts: DataFrame, steps: int = 40, rate: float = 0.05, seed: int = 0) -> np.ndarray:
-    """Fit the network to all counted windows by Adam; every step sums gradients where the counts are."""
-    rng = np.random.default_rng(seed)
-    model = np.concatenate([rng.normal(0, 0.1, a * b) if a > 1 else np.zeros(b) for a, b in _SHAPES]).astype(np.float32)
-    mean, square = np.zeros(len(model)), np.zeros(len(model))
-    for step in range(1, steps + 1):
+    found = out[each, member]
+    np.exp(out, out=out)
+    total = out @ np.ones((out.shape[1], 1), out.dtype)
+    out /= total
+    out[each, member] -= 1
+    return found - np.log(total[:, 0])
 
-        def summed(batches: Iterable[pa.RecordBatch], model: np.ndarray = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(model) + 2)
-            for rows in batches:
-                total += gradient(model, rows.column("window").to_numpy(), rows.column("n").to_numpy())
-            yield pa.RecordBatch.from_pydict({"slope": [total.tobytes()]})
 
-        total = sum(np.frombuffer(r["slope"], np.float64) for r in counts.mapInArrow(summed, "slope binary").collect()) + np.zeros(len(model) + 2)
-        slope = total[:-2] / max(total[-1], 1)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        model = (model - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return model
+def predict(weights: np.ndarray, around: np.ndarray, own: np.ndarray, slope: np.ndarray | None = None) -> np.ndarray:
+    """The log-chance of each place's symbol. Places come in the order of their symbols.
 
+    The gradient of the mean log-loss is written to ``slope``, if given.
+    """
+    first, bias, groups, group_base, inner, inner_base = _unpacked(weights)
+    hidden = np.repeat(bias, len(own), 0)
+    for k, symbols in enumerate(around):
+        hidden += first[k * SYMBOLS : (k + 1) * SYMBOLS].take(symbols, 0)
+    np.tanh(hidden, out=hidden)
+    each, group, member = np.arange(len(own)), own // GROUP, own % GROUP
+    off = hidden @ groups
+    off += group_base
+    found = _settle(off, each, group)
+    if slope is not None:
+        d_first, d_bias, d_groups, d_group_base, d_inner, d_inner_base = _unpacked(slope)
+        slope[:] = 0
+        d_groups += hidden.T @ off
+        d_group_base += off.sum(0)
+        back = off @ groups.T
+    ends = np.searchsorted(group, np.arange(SYMBOLS // GROUP + 1))
+    for g in np.flatnonzero(np.diff(ends)):
+        part = slice(ends[g], ends[g + 1])
+        off = hidden[part] @ inner[g]
+        off += inner_base[g]
+        found[part] += _settle(off, each[: len(off)], member[part])
+        if slope is not None:
+            d_inner[g] = hidden[part].T @ off
+            d_inner_base[g] = off.sum(0)
+            back[part] += off @ inner[g].T
+    if slope is not None:
+        back *= 1 - hidden**2
+        d_bias += back.sum(0)
+        for k, symbols in enumerate(around):
+            order = np.argsort(symbols, kind="stable")
+            ranked = symbols[order]
+            starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+            d_first[k * SYMBOLS + ranked[starts].astype(np.int64)] = np.add.reduceat(back[order], starts)
+        slope /= len(own)
+    return found
+
+
+def fit(weights: np.ndarray, batches: Iterable[pa.RecordBatch], rate: float) -> tuple[np.ndarray, int]:
+    """(weights, places read) after Adam's steps over all windows of some texts, mixed within each piece."""
+    weights, slope, rng = weights.copy(), np.zeros_like(weights), np.random.default_rng(0)
+    mean, square, step, read = np.zeros_like(weights), np.zeros_like(weights), 0, 0
+    for rows in pieces(batches, "symbols"):
+        around, own, _ = windows(rows)
+        mixed, size = rng.permutation(len(own)), min(BATCH, max(256, len(own) // 32))
+        for k in range(0, len(own), size):
+            chosen = mixed[k : k + size]
+            chosen = chosen[np.argsort(own[chosen], kind="stable")]
+            predict(weights, around[:, chosen], own[chosen], slope)
+            step += 1
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            weights -= np.float32(rate / (1 - 0.9**step) * np.sqrt(1 - 0.99**step)) * mean / (np.sqrt(square) + np.float32(1e-8))
+        read += len(own)
+    return weights, read
+
+
+def fit_network(texts: DataFrame, total: int, steps: int = 8, rate: float = 0.01, seed: int = 0) -> np.ndarray:
+    """The network's weights after training on all windows of encoded texts, which hold ``total`` tokens.
+
+    In each of ``steps`` rounds, tasks fit copies of the network to their own texts, and
+    the mean of the copies goes on. A large corpus is dealt out over the rounds, so each
+    text is read once; a small one is read again in every round.
+    """
+    rng = np.random.default_rng(seed)
+    weights = np.concatenate([rng.normal(0, 0.1, np.prod(s)) if k % 2 == 0 else np.zeros(np.prod(s)) for k, s in enumerate(_SHAPES)]).astype(np.float32)
+    shares = max(1, min(steps, total // ROUND_TOKENS))
+    for step in range(steps):
 
-@lru_cache(maxsize=1)
-def _all_chances(model: bytes) -> np.ndarray:
-    """The log-chance of every window, looked up by its number."""
-    out = np.empty((SYMBOLS ** (2 * SIDE), SYMBOLS), np.float16)
-    for k in range(0, len(out), 1 << 16):
-        out[k : k + (1 << 16)] = predict(np.frombuffer(model, np.float32), np.arange(k, k + (1 << 16)))[1]
-    return out.ravel()
+        def fitted(batches: Iterable[pa.RecordBatch], weights: np.ndarray = weights, rate: float = rate * (1 - step / steps)) -> Iterator[pa.RecordBatch]:
+            own, read = fit(weights, batches, rate)
+            yield pa.RecordBatch.from_pydict({"weights": [own.tobytes()], "read": [read]})
 
+        share = texts.filter(F.pmod(F.xxhash64("symbols"), F.lit(shares)) == step % shares).select("symbols")
+        found = [r for r in share.coalesce(TASKS).mapInArrow(fitted, "weights binary, read bigint").collect() if r["read"]]
+        if found:
+            weights = np.average([np.frombuffer(r["weights"], np.float32) for r in found], 0, [r["read"] for r in found]).astype(np.float32)
+    return weights
 
-def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """doc_id, n_tokens (bytes), log_likelihood and its mean of each whole text.
 
-    A null or empty text has no tokens, a log-likelihood of 0 and a null mean.
-    """
-    packed = model.tobytes()
+def train(docs: DataFrame, steps: int = 8) -> tuple[Model, DataFrame]:
+    """(model, encoded texts) after counting all tokens of ``docs`` and fitting the network to all their windows."""
+    known = vocabulary(count_tokens(docs))
+    texts = written(encode(docs, known), "encoded-texts")
+    return Model(known, fit_network(texts, known.total, steps)), texts
 
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
-            windows, at = text_windows(rows)
-            total = np.concatenate([[0], np.cumsum(_all_chances(packed)[windows], dtype=np.float64)])[at]
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_tokens": np.diff(at), "log_likelihood": np.diff(total)})
 
-    found = docs.select("doc_id", "text").mapInArrow(scored, "doc_id bigint, n_tokens bigint, log_likelihood double")
+def score_encoded(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``score`` for texts that are encoded already."""
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches, "symbols", 1 << 18):
+            around, own, at = windows(rows)
+            found, order = np.zeros(len(own) + 1), np.argsort(own, kind="stable")
+            found[1 + order] = predict(weights, around[:, order], own[order])
+            total = np.diff(np.cumsum(found)[at]) + rows.column("among").to_numpy()
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_tokens": np.diff(at), "log_likelihood": total})
+
+    found = texts.mapInArrow(scored, "doc_id bigint, n_tokens bigint, log_likelihood double")
     return found.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
 
 
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """doc_id, n_tokens, log_likelihood and its mean of each whole text.
+
+    A null or empty text has no tokens, a log-likelihood of 0 and a null mean.
+    """
+    return score_encoded(encode(docs, model.vocabulary), model.weights)
+
+
 def pseudo_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Train on all documents, and score each of them."""
-    docs = read_table(spark, tables, "documents")
-    counts = written(count_windows(docs).coalesce(TASKS), "window-counts")
-    return score(docs, train(counts))
+    model, texts = train(read_table(spark, tables, "documents"))
+    return score_encoded(texts, model.weights)

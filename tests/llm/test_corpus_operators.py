@@ -170,17 +170,30 @@ def test_prose_is_likelier_than_the_same_letters_shuffled(spark, docs):
     letters = np.array(list(prose(99, 200)))
     np.random.default_rng(0).shuffle(letters)
     held_out = spark.createDataFrame([(1, prose(99, 200)), (2, "".join(letters)), (3, None)], "doc_id bigint, text string")
-    model = pseudolikelihood.train(pseudolikelihood.count_windows(docs), steps=15)
+    model, _ = pseudolikelihood.train(docs, steps=15)
     found = by_id(pseudolikelihood.score(held_out, model))
     assert found[1]["mean_log_likelihood"] > found[2]["mean_log_likelihood"] + 0.3
     assert (found[3]["n_tokens"], found[3]["log_likelihood"], found[3]["mean_log_likelihood"]) == (0, 0, None)
 
 
+def test_order_of_words_and_letters_beyond_ascii_count(spark):
+    """Made-up sentences: their words in any other order, or other Cyrillic words of the same length, are less likely."""
+    parts = [("the old fox", "старая лиса"), ("sees a small bird", "видит малую птицу"), ("near the grey bridge", "возле серого моста"), ("and runs home", "и бежит домой")]
+    rng = np.random.default_rng(0)
+    told = lambda k, n=30: " ".join(parts[j][k] for j in rng.integers(0, len(parts), n))
+    corpus = spark.createDataFrame([(i, told(i % 2)) for i in range(300)], "doc_id bigint, text string")
+    model, _ = pseudolikelihood.train(corpus)
+    english, russian = told(0), told(1)
+    held_out = [(1, english), (2, " ".join(rng.permutation(english.split()))), (3, russian), (4, russian.translate({ord(a): b for a, b in zip("аеиость", "ёюэыъфщ")}))]
+    found = {k: r["mean_log_likelihood"] for k, r in by_id(pseudolikelihood.score(spark.createDataFrame(held_out, "doc_id bigint, text string"), model)).items()}
+    assert found[1] > found[2] + 1 and found[3] > found[4] + 1, found
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
     for made in (neardup.near_duplicates(none), substrings.remove_repeats(none), decontamination.contaminated_documents(none, items), mixing.balanced_copies(mixing.word_counts(none)),
-                 sharding.contiguous_shards(none, 4), divergence.judge(none), licences.scan_licences(none), pseudolikelihood.score(none, pseudolikelihood.train(pseudolikelihood.count_windows(none), steps=1))):
+                 sharding.contiguous_shards(none, 4), divergence.judge(none), licences.scan_licences(none), pseudolikelihood.score(none, pseudolikelihood.train(none, steps=1)[0])):
         assert made.count() == 0
 
 
@@ -189,7 +202,7 @@ def test_rows_without_an_id_and_repeated_rows_each_get_a_result(spark):
     rows = [(None, base), (None, None), (large, base), (large, base), (large + 1, ""), (3, None), (4, prose(6, 70))]
     odd = spark.createDataFrame([(k, t, None, None, "x", 1, 0.5) for k, t in rows], DOCS).coalesce(1)
     items = spark.createDataFrame([(None, base), (7, " ".join(base.split()[:12]))], "item_id bigint, text string")
-    model = pseudolikelihood.train(pseudolikelihood.count_windows(odd), steps=1)
+    model, _ = pseudolikelihood.train(odd, steps=1)
     for made in (neardup.near_duplicates(odd), substrings.remove_repeats(odd), decontamination.contaminated_documents(odd, items), mixing.balanced_copies(mixing.word_counts(odd)),
                  sharding.contiguous_shards(odd, 4), divergence.judge(odd), licences.scan_licences(odd), pseudolikelihood.score(odd, model)):
         assert Counter(r["doc_id"] for r in made.select("doc_id").collect()) == Counter(k for k, _ in rows), made.columns
