@@ -1,10 +1,12 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-Each line is a paragraph. Its words and word pairs that occur in any known notice are
+Each line is a paragraph, and so are two or three lines in a row, as notices are often
+wrapped. Its words and word pairs that occur in any known notice are
 the features of a softmax regression over licence families and an unknown class; the
 rest of its words count against it, by their number. A predicted family holds only if
 the paragraph also has most of one of that family's notices. Scoring is done in
 SQL functions; training, on the few notices below, takes a moment on the driver.
+SPDX tags name their licences formally and are read as such.
 """
 
 from __future__ import annotations
@@ -35,6 +37,13 @@ NOTICES = {
 OTHERS = ("", "The driver lost his license under the new version of the law", "This work is distributed to the public in general", "Released under pressure, all the files are free",
           "The terms of the source are subject to change", "All the rights of the people were reserved for the few", "a copy of the form of the version is this",
           "He was granted permission to use any part of this", "to the and of in is it by for with under this all", "be may not use code is a free person")
+#: Words of notices that any text has. No notice is made of them to a half, so a paragraph without other words of notices isn't one.
+FUNCTION_WORDS = frozenset("a all and any are be by can for forms from in is it may no not of or person the this to under with you".split())
+#: Families by the first word of an SPDX licence identifier.
+SPDX = {"apache": "Apache", "bsd": "BSD", "0bsd": "BSD", "cc": "CC", "gpl": "GPL", "lgpl": "GPL", "agpl": "GPL", "mit": "MIT", "mpl": "MPL",
+        "cc0": "public domain", "unlicense": "public domain"}
+#: Lines that a wrapped notice is looked for in at once.
+WRAPPED = 3
 _BREAK = "[^a-z0-9]+"
 
 
@@ -95,10 +104,29 @@ def notices(text: Column, min_chance: float, min_cover: float) -> Column:
             (F.array_max(odds) / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("chance"),
             F.coalesce(F.array_max(F.transform(F.element_at(templates, best), lambda t: F.size(F.array_intersect(known, t)) / F.size(t))), F.lit(0.0)).alias("cover"))))
 
-    # a paragraph with fewer than three words of notices can't have most of one
-    split = F.transform(F.split(F.lower(text), "\n"), lambda line: F.filter(F.split(line, _BREAK), lambda w: w != ""))
-    likely = F.filter(split, lambda words: F.size(F.filter(words, lambda w: w.isin(*single))) >= 3)
-    return F.filter(F.transform(likely, judged), lambda n: (n["family"] != UNKNOWN) & (n["chance"] >= min_chance) & (n["cover"] >= min_cover))
+    def tagged(words: Column) -> Column:
+        names = F.array_distinct(F.filter(F.transform(words, lambda w: F.element_at(F.create_map(*(F.lit(x) for pair in SPDX.items() for x in pair)), F.substring_index(w, "-", 1))), lambda f: f.isNotNull()))
+        return F.transform(names, lambda f: F.struct(f.alias("family"), F.lit(1.0).alias("chance"), F.lit(1.0).alias("cover")))
+
+    def paragraphs(lines: Column) -> Column:
+        """(first line, last line, words) of one to three lines in a row that may be a notice."""
+        telling = F.transform(lines, lambda words: F.exists(words, lambda w: w.isin(*(single - FUNCTION_WORDS))))
+        near = let(telling, lambda t: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda k: F.exists(F.slice(t, k + 1, WRAPPED), lambda x: x)))
+        joined = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(WRAPPED - 1)), lambda more: F.transform(near, lambda k: F.struct(
+            k.alias("first"), (k + more).alias("last"), F.flatten(F.slice(lines, k + 1, more + 1)).alias("words")))))
+        # with fewer than three words of notices it can't have most of one
+        return F.filter(joined, lambda p: (F.size(F.get(lines, p["first"])) > 0) & (F.size(F.get(lines, p["last"])) > 0)
+                        & (F.size(F.filter(p["words"], lambda w: w.isin(*single))) >= 3))
+
+    lowered = F.lower(text)
+    split = F.transform(F.split(lowered, "\n"), lambda line: F.filter(F.split(line, _BREAK), lambda w: w != ""))
+    judgements = F.transform(let(split, paragraphs), lambda p: F.struct(p["first"].alias("first"), p["last"].alias("last"), judged(p["words"]).alias("notice")))
+    holding = F.filter(judgements, lambda p: (p["notice"]["family"] != UNKNOWN) & (p["notice"]["chance"] >= min_chance) & (p["notice"]["cover"] >= min_cover))
+    # the shortest come first, and a line belongs to one notice
+    apart = F.aggregate(holding, F.filter(holding, lambda p: F.lit(False)), lambda taken, p: F.when(
+        F.exists(taken, lambda t: (t["first"] <= p["last"]) & (p["first"] <= t["last"])), taken).otherwise(F.concat(taken, F.array(p))))
+    tags = F.flatten(F.transform(F.regexp_extract_all(lowered, F.lit(r"spdx-license-identifier:([^\n]*)"), 1), lambda t: tagged(F.split(t, "[^a-z0-9.+-]+"))))
+    return F.concat(F.transform(apart, lambda p: p["notice"]), tags)
 
 
 def scan_licences(docs: DataFrame, min_chance: float = 0.5, min_cover: float = 0.6) -> DataFrame:

@@ -166,6 +166,20 @@ def test_licences_are_named_and_prose_is_not(spark):
     assert {k: r["licence"] for k, r in found.items()} == {1: "MIT", 2: "unknown", 3: "unknown", 4: "reserved", 5: "unknown"}
 
 
+def test_wrapped_notices_and_tags_are_licences(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    bsd = " * Redistribution and use in source and\n * binary forms, with or without\n * modification, are permitted provided that"
+    made = [(1, gpl), (2, bsd), (3, "// SPDX-License-Identifier: MIT"), (4, "x = 1\n# SPDX-License-Identifier: GPL-3.0-only\n"), (5, "SPDX-License-Identifier: LicenseRef-MIT-like"),
+            (6, "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"), (7, "The general terms of the work were\npublic, and all of it was free\nto use for any person")]
+    found = by_id(licences.scan_licences(spark.createDataFrame(made, "doc_id bigint, text string")))
+    assert {k: r["families"] for k, r in found.items()} == {1: ["GPL"], 2: ["BSD"], 3: ["MIT"], 4: ["GPL"], 5: [], 6: ["Apache", "MIT"], 7: []}
+    assert found[1]["n_notices"] == 1
+    for notice in (n for texts in licences.NOTICES.values() for n in texts):
+        own = set(licences.terms(notice))
+        assert sum(set(t.split()) <= licences.FUNCTION_WORDS for t in own) < 0.5 * len(own), notice
+
+
 def test_prose_is_likelier_than_the_same_letters_shuffled(spark, docs):
     letters = np.array(list(prose(99, 200)))
     np.random.default_rng(0).shuffle(letters)
