@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.jsonlist import whole_json
 from tessera.operators import agents as A
 from tessera.operators import search as S
 from tessera.operators.agents import MESSAGE
@@ -28,7 +29,7 @@ def search_arguments(input_json: Column) -> Column:
     Valid is a JSON object with a string ``query`` and, if given, an integer ``max_results``
     of 0 or more, and nothing else.
     """
-    given = F.try_parse_json(input_json)
+    given = whole_json(input_json)
     fields = F.map_keys(given.try_cast("map<string,variant>"))
     query, limit = (F.try_variant_get(given, f"$.{name}", "variant") for name in ("query", "max_results"))
     # whole numbers beyond 64 bits are decimals without a scale

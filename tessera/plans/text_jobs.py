@@ -297,12 +297,11 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
     _, rejected = C.split_tally(counts)
     publish(rejected, root, "rejects")
     archive_root = f"{root}/archive-data/{uuid.uuid4().hex}"
-    A.write_archive(upper.select(*L.LINE_KEY, "line"), L.registered_chunks(m), archive_root)
+    contents = A.write_archive(upper.select(*L.LINE_KEY, "line"), L.registered_chunks(m), archive_root)
     firsts = (A.read_archive(spark, archive_root).filter(F.col("pos") == 0)
               .select("dataset_id", cut_at_line_break("line").alias("first_line")))
-    rows = C.summarize_counts(counts).join(firsts, "dataset_id", "left").select(
-        "dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
-        A.dataset_path(A.current_archive(spark, archive_root), F.col("dataset_id")).alias("archive"))
+    rows = C.summarize_counts(counts).join(firsts, "dataset_id", "left").join(contents, "dataset_id").select(
+        "dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line", F.col("path").alias("archive"))
     published = publish(rows, root, "rows")
     done = spark.read.parquet(published)
     _log_step(done, log_path, version, "summarize", ["dataset_id"], ["chunks", "lines", "words"])
@@ -327,7 +326,8 @@ def production_text_job(spark: SparkSession, tables: str, version: str = "v1",
                         root: str | None = None) -> DataFrame:
     """Core text job plus reuse of unchanged chunk results, a call log and an HTML report.
 
-    The reports are HTML text, in a folder per dataset, which ``root``/report-current names.
+    The reports are HTML text, in a folder per dataset (see ``folder_name``) under the one that
+    ``root``/report-current names.
     """
     root = root or f"{work_root(spark)}/production_text_job"
     rows, _ = reusing_text_job(spark, tables, version, root)
@@ -335,7 +335,7 @@ def production_text_job(spark: SparkSession, tables: str, version: str = "v1",
     out = rows.select("dataset_id", "chunks", "lines", "words", "tallied_chunks", "first_line",
                       note.alias("note"), C.summary_report(note, F.col("archive")).alias("report"))
     target = f"{root}/report-data/{uuid.uuid4().hex}"
-    out.select("dataset_id", "report").write.partitionBy("dataset_id").text(target)
+    out.select(A.folder_name(F.col("dataset_id")).alias("folder"), "report").write.partitionBy("folder").text(target)
     set_pointer(spark, f"{root}/report-current", target)
     _log_step(out, f"{root}/call_log", version, "report", ["dataset_id"], ["report"])
     return out

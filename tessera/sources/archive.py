@@ -1,18 +1,23 @@
 """Durable, ordered text archives: one per dataset, read back line by line.
 
 An archive stores a dataset's merged text as rows ``(pos, line)`` split at LF,
-in Parquet partitioned by dataset. Spark's text writer would end every line
+in Parquet, in a folder of its own. Spark's text writer would end every line
 and loses order across part files, so the position is stored next to each
 line; reading back never depends on how the files were split. Positions are
 dense per dataset and computed with a distributed prefix sum, so a dataset that
 holds a large share of the lines is still written by many tasks.
+
+Folders are named by a checksum of the dataset's id, as an id may be empty or hold
+characters that a path can't. The id itself is stored with the lines and in a table of
+contents, which tells where each archive lies.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +26,15 @@ from tessera.operators.positions import prefix_offsets
 from tessera.operators.reuse import follow_pointer, set_pointer
 
 ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("pos", T.LongType()), T.StructField("line", T.StringType()),
-    T.StructField("dataset_id", T.StringType()),
+    T.StructField("dataset_id", T.StringType()), T.StructField("pos", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("folder", T.StringType()),
 ])
+CONTENTS_SCHEMA = "dataset_id string, archived_lines bigint, path string"
+
+
+def folder_name(dataset_id: Column) -> Column:
+    """A folder name for any dataset id."""
+    return F.coalesce(F.sha2(dataset_id, 256), F.lit("none"))
 
 
 def archive_rows(lines: DataFrame) -> DataFrame:
@@ -41,10 +52,6 @@ def archive_rows(lines: DataFrame) -> DataFrame:
                                   "line")
 
 
-def dataset_path(root: str, dataset_id) -> F.Column:
-    return F.concat(F.lit(root.rstrip("/") + "/dataset_id="), dataset_id)
-
-
 def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame:
     """Write one archive per dataset under ``root``, replacing any previous archive.
 
@@ -53,7 +60,7 @@ def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame
     and a stopped write is never visible. ``datasets`` lists every dataset
     that gets an archive. One without lines has a folder with a single row that has
     no position, which readers leave out.
-    Returns ``(dataset_id, archived_lines, path)`` computed from what was written.
+    Returns the table of contents, ``(dataset_id, archived_lines, path)``, as stored.
     """
     spark = lines.sparkSession
     target = f"{root.rstrip('/')}/archive-data/{uuid.uuid4().hex}"
@@ -61,23 +68,33 @@ def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame
     empty = names.join(lines.select("dataset_id").distinct(), "dataset_id", "left_anti").select(
         "dataset_id", F.lit(None).cast("long").alias("pos"), F.lit(None).cast("string").alias("line"))
     # each task writes contiguous runs of one or a few datasets
-    rows = archive_rows(lines).unionByName(empty)
-    rows.sortWithinPartitions("dataset_id", "pos").write.partitionBy("dataset_id").parquet(target)
+    rows = archive_rows(lines).unionByName(empty).withColumn("folder", folder_name(F.col("dataset_id")))
+    rows.sortWithinPartitions("folder", "pos").write.partitionBy("folder").parquet(f"{target}/lines")
+    written = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{target}/lines").groupBy("dataset_id").agg(F.count("pos").alias("archived_lines"))
+    path = F.concat(F.lit(f"{target}/lines/folder="), folder_name(F.col("dataset_id")))
+    written.select("dataset_id", "archived_lines", path.alias("path")).write.parquet(f"{target}/contents")
     set_pointer(spark, f"{root.rstrip('/')}/archive-current", target)
-    written = read_archive(spark, root).groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("archived_lines"))
-    return (names.join(written, "dataset_id", "left")
-            .select("dataset_id",
-                    F.coalesce(F.col("archived_lines"), F.lit(0)).cast("long").alias("archived_lines"),
-                    dataset_path(target, F.col("dataset_id")).alias("path")))
+    return archive_contents(spark, root)
 
 
-def current_archive(spark: SparkSession, root: str) -> str:
-    """The folder of the archive set currently published under ``root``."""
-    return follow_pointer(spark, f"{root.rstrip('/')}/archive-current")
+def _current(spark: SparkSession, root: str) -> str:
+    target = follow_pointer(spark, f"{root.rstrip('/')}/archive-current")
+    if target is None:
+        raise ValueError(f"no archive was written under {root}")
+    return target
 
 
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """All lines of the current archive set under ``root`` as ``(dataset_id, pos, line)``."""
-    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(current_archive(spark, root))
-            .filter(F.col("pos").isNotNull()).select("dataset_id", "pos", "line"))
+def archive_contents(spark: SparkSession, root: str) -> DataFrame:
+    """``(dataset_id, archived_lines, path)`` of the current archive set under ``root``."""
+    return spark.read.schema(CONTENTS_SCHEMA).parquet(f"{_current(spark, root)}/contents")
+
+
+def read_archive(spark: SparkSession, root: str, dataset_id: str | None = None) -> DataFrame:
+    """All lines of the current archives under ``root`` as ``(dataset_id, pos, line)``.
+
+    With a ``dataset_id``, only that dataset's folder is read.
+    """
+    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{_current(spark, root)}/lines")
+    if dataset_id is not None:
+        rows = rows.filter(F.col("folder") == hashlib.sha256(dataset_id.encode()).hexdigest())
+    return rows.filter(F.col("pos").isNotNull()).select("dataset_id", "pos", "line")

@@ -13,6 +13,7 @@ from tessera.functions.text import cut_at_line_break, upper_full, word_count
 from tessera.operators import agents as A
 from tessera.operators import chunks as C
 from tessera.operators.calls import call_each
+from tessera.operators.chat import search_arguments
 from tessera.operators.enrich import describe_names, log_score
 from tessera.operators.positions import prefix_offsets
 from tessera.operators.tools import CALCULATOR_TOOLS, run_one
@@ -53,6 +54,8 @@ def test_names(spark):
     ("none", 2, None, "no_array"),
     ("['a']", 2, None, "invalid_json"),
     ('see [1] and ["a"]', 2, None, "invalid_json"),
+    ('["a"]] and ["b"]', 2, None, "invalid_json"),
+    ('["a"],"b"]', 2, None, "invalid_json"),
     ("[]", 2, [], None),
     ('["a", 2]', 1, ["a"], None),
     ('["a", 2]', 2, None, "not_strings"),
@@ -162,6 +165,13 @@ def test_tally_strict_fails_on_empty_chunk_and_counts_add_up(spark, scratch):
     assert (s.chunks, s.lines, s.words) == (3, 2, 2)
 
 
+@pytest.mark.parametrize("text,valid", [('{"query":"a"}', True), (' {"query":"a","max_results":2}\n', True), ('{"query":"a"} xyz', False),
+                                        ('{"query":"a"}}', False), ('{"query":"a"},1', False), ("", False), (None, False)])
+def test_search_input_is_one_json_object(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(search_arguments(F.col("t")).alias("a")).first()
+    assert (row.a is not None) == valid
+
+
 def test_archive_round_trip(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     written = J.archive_text(spark, tables, root=f"{scratch}/arch")

@@ -18,6 +18,7 @@ from tessera.operators.runs import cache_hit_report, llm_token_usage
 from tessera.operators.tools import CALCULATOR_TOOLS, run_one
 from tessera.plans import research_jobs as R
 from tessera.plans import text_jobs as J
+from tessera.sources.archive import folder_name, read_archive
 from tessera.sources.tables import SCHEMAS
 
 AT = dt.datetime(2026, 3, 2)
@@ -58,7 +59,10 @@ def test_production_job_reuses_chunks_and_writes_log_and_reports(spark, scratch)
     assert log == {("process_chunk", True): 5, ("summarize", True): 2, ("archive", True): 2, ("report", True): 2}
     assert run("a")[1][("process_chunk", False)] == 5
     assert ("process_chunk", False) not in run("b")[1]
-    written = {r.dataset_id: r.value for r in spark.read.text(follow_pointer(spark, f"{scratch}/out/report-current")).collect()}
+    reports = spark.read.schema("value string, folder string").text(follow_pointer(spark, f"{scratch}/out/report-current"))
+    names = spark.createDataFrame([("d",), ("none",)], "dataset_id string").withColumn("folder", folder_name(F.col("dataset_id")))
+    assert reports.count() == 2
+    written = {r.dataset_id: r.value for r in reports.join(names, "folder").collect()}
     assert set(written) == {"d", "none"} and written["d"].startswith("<h2>Production Pipeline Report</h2><p>5 chunks")
     failed = spark.read.parquet(f"{scratch}/out/call_log").filter("error is not null").first()
     assert (json.loads(failed.input), failed.error) == ({"dataset_id": "none", "chunk_id": 0}, "empty chunk")
@@ -72,6 +76,16 @@ def test_a_dataset_without_lines_has_an_archive(spark, scratch):
     assert J.read_archive(spark, where, f"{scratch}/out").count() == 2
 
 
+@pytest.mark.parametrize("name", ["", "x/y", "p=q:1%", "..", " ü*?"])
+def test_archives_work_for_every_dataset_name(spark, scratch, name):
+    where = tables(spark, f"{scratch}/in", [(name, 0, 0, "first"), (name, 0, 1, "a\nb"), ("other", 0, 0, "c")])
+    rows = {r.dataset_id: r for r in J.archive_text(spark, where, f"{scratch}/out").collect()}
+    assert {d: r.archived_lines for d, r in rows.items()} == {name: 3, "other": 1}
+    assert sorted(tuple(r) for r in spark.read.parquet(rows[name].path).select("pos", "line").collect()) == [(0, "first"), (1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in read_archive(spark, f"{scratch}/out", name).collect()) == [(name, 0, "first"), (name, 1, "a"), (name, 2, "b")]
+    assert {r.dataset_id: r.first_line for r in J.core_text_job(spark, where, f"{scratch}/job").collect()} == {name: "FIRST", "other": "C"}
+
+
 def test_many_aliases_expand(spark):
     codes = spark.range(12_000).select(F.concat(F.lit(":c"), "id", F.lit(":")).alias("alias"), F.concat(F.lit("<"), "id", F.lit(">")).alias("glyph"))
     lines = spark.createDataFrame([("a :c11999: :c1::c12000:",), ("",), (None,)], "line string")
