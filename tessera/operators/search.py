@@ -4,43 +4,34 @@ A document matches a query when the lower-cased query is a substring of the
 lower-cased title or of the lower-cased body (never across both); results are
 the matching documents with the smallest doc_ids.
 
-Batch search is planned as equi-joins, not as a query x document nested loop:
-
-1. every document is indexed by the distinct substrings of length 1 to 3 of
-   its lower-cased fields (plus the empty gram for documents with any field);
-2. every distinct query text picks one *probe* gram it must contain: the
-   empty gram for the empty query, the text itself when it has at most 3
-   characters, else its rarest 3-gram by document frequency;
-3. the probe joins the index on the gram, and only those candidates are
-   verified with ``contains``.
-
-Any document containing the query contains its probe gram, so the candidate
-set is exact after verification. Requests are deduplicated by query text
-before matching and joined back afterwards, so a query text asked by a third
-of all requests is matched once.
+Batch search reads each document once for many query texts: the texts are put into an
+automaton (Aho-Corasick) that reports all of them in one pass over a document, so neither
+documents nor their substrings are shuffled. An automaton holds a bounded amount of query
+text; more texts are searched in several parts. Requests are deduplicated by query text
+before matching and joined back afterwards, so a query text asked by a third of all
+requests is matched once.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import lower_full
+from tessera.session import saved
 
 DEFAULT_LIMIT = 3
-MAX_GRAM = 3
+#: Characters of query text in one automaton, which takes some 100 bytes for each.
+PART_CHARS = 1_000_000
 # Parts in which the matches of one text are ranked first.
 SALTS = 64
 
 
-def _grams(s: Column, k: int) -> Column:
-    """All substrings of ``k`` characters of ``s`` (empty when shorter; NULL for NULL).
-
-    One regex pass with a capturing look-ahead yields every overlapping gram.
-    """
-    return F.regexp_extract_all(s, F.lit("(?s)(?=(.{%d}))" % k), 1)
-
-
 def prepare_corpus(docs: DataFrame) -> DataFrame:
     """(doc_id, title, body) with the lower-cased fields used for matching."""
     return docs.select("doc_id", "title", "body",
@@ -53,35 +44,45 @@ def contains_text(lq: Column) -> Column:
             | F.coalesce(F.contains(F.col("_lb"), lq), F.lit(False)))
 
 
-def gram_index(corpus: DataFrame) -> DataFrame:
-    """(gram, doc_id): distinct substrings of length <= 3 of each lower-cased field."""
-    parts = [F.coalesce(_grams(F.col(f), k), F.array().cast("array<string>"))
-             for f in ("_lt", "_lb") for k in range(1, MAX_GRAM + 1)]
-    anything = F.when(F.col("_lt").isNotNull() | F.col("_lb").isNotNull(),
-                      F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
-    grams = F.array_distinct(F.concat(anything, *parts))
-    # gram extraction is CPU-bound: spread documents over all shuffle partitions
-    return corpus.repartition("doc_id").select("doc_id", F.explode(grams).alias("gram"))
+def _scan(corpus: DataFrame, texts: list[str]) -> DataFrame:
+    """(lq, doc_id) for the documents that hold one of the non-empty ``texts``."""
+    shared = corpus.sparkSession.sparkContext.broadcast(texts)
 
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = ahocorasick.Automaton()
+        for k, text in enumerate(shared.value):
+            automaton.add_word(text, k)
+        automaton.make_automaton()
+        known = pa.array(shared.value, pa.string())
+        for batch in batches:
+            documents, found = [], []
+            for at, fields in enumerate(zip(*(batch.column(c).to_pylist() for c in ("_lt", "_lb")))):
+                hits = {k for field in fields if field for _, k in automaton.iter(field)}
+                documents += [at] * len(hits)
+                found += hits
+            yield pa.RecordBatch.from_arrays([known.take(pa.array(found, pa.int64())), batch.column("doc_id").take(pa.array(documents, pa.int64()))],
+                                             ["lq", "doc_id"])
 
-def match_texts(texts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """(lq, doc_id) for every distinct lower-cased query text ``lq`` and its matches."""
+    return corpus.select("doc_id", "_lt", "_lb").mapInArrow(find, "lq string, doc_id bigint")
+
+
+def match_texts(texts: DataFrame, corpus: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """(lq, doc_id) for every distinct lower-cased query text ``lq`` and its matches.
+
+    Texts are searched in parts of about ``part_chars`` characters. The empty text is in
+    every document with a title or a body.
+    """
     lq = F.col("lq")
-    short = texts.filter(F.length(lq) <= MAX_GRAM).select("lq", lq.alias("gram"))
-    query_grams = (texts.filter(F.length(lq) > MAX_GRAM)
-                   .select("lq", F.explode(F.array_distinct(_grams(lq, MAX_GRAM))).alias("gram")))
-    # only grams some query can probe with are kept: the index shrinks to what is asked
-    needed = short.select("gram").unionByName(query_grams.select("gram")).distinct()
-    index = gram_index(corpus).join(needed, "gram", "left_semi")
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
-    long_grams = (query_grams.join(freq, "gram", "left")
-                  .withColumn("_df", F.coalesce("_df", F.lit(0))))
-    rarest = (long_grams.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("lq").orderBy("_df", "gram"))).filter("_rn = 1").select("lq", "gram"))
-    probes = short.unionByName(rarest)
-    candidates = probes.join(index, "gram").select("lq", "doc_id")
-    fields = corpus.select("doc_id", "_lt", "_lb")
-    return candidates.join(fields, "doc_id").filter(contains_text(lq)).select("lq", "doc_id")
+    asked = saved(texts.select("lq").distinct())
+    chars = asked.agg(F.sum(F.length(lq))).first()[0] or 0
+    parts = math.ceil(chars / part_chars)
+    anything = corpus.filter(F.col("_lt").isNotNull() | F.col("_lb").isNotNull())
+    found = anything.select(F.lit("").alias("lq"), "doc_id").join(asked.filter(lq == ""), "lq", "left_semi")
+    for part in range(parts):
+        some = asked.filter((lq != "") & (F.pmod(F.xxhash64(lq), F.lit(parts)) == part))
+        held = [r["lq"] for r in some.collect()]
+        found = found.unionByName(_scan(corpus, held)) if held else found
+    return found
 
 
 def ranked_matches(texts: DataFrame, corpus: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -68,5 +68,11 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{work_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, whatever becomes of the executors."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
