@@ -115,6 +115,29 @@ def test_a_log_names_its_run_and_holds_each_attempt_once(spark, scratch):
         assert sorted((r.run_id, r.step, r.attempt) for r in rows) == [(run, "llm", k) for k in (1, 2, 3)]
 
 
+def test_finished_calls_outlive_a_stopped_job(spark, scratch):
+    made = f"{scratch}/made"
+    os.mkdir(made)
+
+    def reply(prompt):
+        name = f"{made}/{prompt}"
+        with open(name, "a") as file:
+            file.write("x")
+        if prompt == "p9" and os.path.getsize(name) == 1:
+            time.sleep(4)
+            os._exit(1)  # the worker dies with its task, which isn't tried again here
+        return prompt.upper()
+
+    prompts = spark.createDataFrame([(f"p{k}",) for k in range(10)], "input string")
+    with pytest.raises(Exception, match="crashed|exited"):
+        logged_calls(prompts, with_attempt(reply), f"{scratch}/log", concurrency=20)
+    done = {r.input for r in spark.read.parquet(f"{scratch}/log").collect()}
+    rows = logged_calls(prompts, with_attempt(reply), f"{scratch}/log", concurrency=20).collect()
+    assert {(r.input, r.output) for r in rows} == {(f"p{k}", f"P{k}") for k in range(10)}
+    assert "p9" not in done and len(done) >= 5
+    assert {p: os.path.getsize(f"{made}/{p}") for p in done} == dict.fromkeys(done, 1)
+
+
 def planner(prompt):
     if prompt.startswith("List exactly"):
         return json.dumps(["same"] * int(prompt.split()[2]))
