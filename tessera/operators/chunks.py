@@ -16,28 +16,39 @@ from tessera.functions.text import (cut_at_line_break, fill_template, upper_full
                                     word_count)
 from tessera.operators.lines import (CHUNK_KEY, LINE_KEY, chunk_line_stats,
                                      current_manifest, registered_chunks, registered_lines)
+from tessera.session import shuffle_partitions
 
 # Line template used when a registration carries none.
 DEFAULT_TEMPLATE = "chunk {chunk}, line {line}: {text} :sparkles:"
 DEFAULT_BODY = "hello from chunk work"
 EMPTY_CHUNK = "empty chunk"
+#: Generated lines that a task makes in one go.
+RANGE_LINES = 10_000
+
+
+def line_numbers(chunks: DataFrame, n: str, range_lines: int = RANGE_LINES) -> DataFrame:
+    """A row with ``line_no`` for each of the ``n`` lines of every chunk, none if it is null or below 1.
+
+    A chunk is cut into ranges of ``range_lines`` lines, and these are dealt to all tasks
+    before they are expanded, so no task makes the lines of one huge chunk alone.
+    """
+    lines = F.col(n)
+    begun = chunks.filter(lines > 0).withColumn("_range", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((lines - 1) / range_lines))))
+    first = F.col("_range") * range_lines
+    # a given number of partitions is kept, however small the ranges are before they grow
+    dealt = begun.repartition(shuffle_partitions(chunks.sparkSession), *CHUNK_KEY, "_range")
+    return dealt.withColumn("line_no", F.explode(F.sequence(first, F.least(first + range_lines, lines) - 1))).drop("_range")
 
 
 def generate_chunks(manifest: DataFrame, body: str = DEFAULT_BODY) -> DataFrame:
     """Lines 0..n_lines-1 of each chunk's current registration, from its template."""
-    reg = current_manifest(manifest)
-    n = F.col("n_lines")
-    # sequence(0, -1) would count down, so chunks declaring no lines get no positions
-    positions = F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(
-        F.array().cast("array<long>"))
-    exploded = reg.select(*CHUNK_KEY, "template", F.explode(positions).alias("line_no"))
     template = F.coalesce(F.col("template"), F.lit(DEFAULT_TEMPLATE))
     line = fill_template(template, {
         "chunk": F.col("chunk_id").cast("string"),
         "line": F.col("line_no").cast("string"),
         "text": F.lit(body),
     })
-    return exploded.select(*LINE_KEY, line.alias("line"))
+    return line_numbers(current_manifest(manifest), "n_lines").select(*LINE_KEY, line.alias("line"))
 
 
 def compiled_shortcodes(shortcodes: DataFrame) -> DataFrame:
@@ -177,9 +188,7 @@ def append_chunks(manifest: DataFrame, current: DataFrame, k: int) -> DataFrame:
     if k < 0:
         raise ValueError("k must be >= 0")
     nxt = manifest.groupBy("dataset_id").agg((F.max("chunk_id") + 1).alias("chunk_id"))
-    extra = nxt.select("dataset_id", "chunk_id",
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long"))
-                                 if k > 0 else F.array().cast("array<long>")).alias("line_no"))
+    extra = line_numbers(nxt.withColumn("_n", F.lit(k).cast("long")), "_n").select(*LINE_KEY)
     extra = extra.withColumn("line", F.format_string("extra line %d", F.col("line_no")))
     kept = current.join(registered_chunks(manifest), CHUNK_KEY, "left_semi")
     return kept.select(*LINE_KEY, "line").unionByName(extra)

@@ -172,6 +172,15 @@ def test_search_input_is_one_json_object(spark, text, valid):
     assert (row.a is not None) == valid
 
 
+def test_a_huge_chunk_is_made_by_many_tasks(spark):
+    chunks = spark.createDataFrame([("d", 0, 25_001), ("d", 1, 10_000), ("d", 2, 1), ("d", 3, 0), ("d", 4, -1), ("d", 5, None)], "dataset_id string, chunk_id long, n long")
+    rows = C.line_numbers(chunks, "n").withColumn("task", F.spark_partition_id())
+    per = {r.chunk_id: r for r in rows.groupBy("chunk_id").agg(F.count("*").alias("n"), F.countDistinct("line_no").alias("different"), F.max("line_no").alias("last")).collect()}
+    assert {c: (r.n, r.different, r.last) for c, r in per.items()} == {0: (25_001, 25_001, 25_000), 1: (10_000, 10_000, 9_999), 2: (1, 1, 0)}
+    big = C.line_numbers(chunks.limit(1), "n", 100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(big) == 8 and max(r["count"] for r in big) < 6_000
+
+
 def test_archive_round_trip(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     written = J.archive_text(spark, tables, root=f"{scratch}/arch")
