@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WORD, lf_count, word_count
+from tessera.functions.times import utc_day
 
 LINE_KEY = ["dataset_id", "chunk_id", "line_no"]
 CHUNK_KEY = ["dataset_id", "chunk_id"]
@@ -44,6 +45,33 @@ def line_history(lines: DataFrame) -> DataFrame:
                           F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"))
 
 
+def summary_history(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each dataset's chunks, lines and words at the end of every day on which it changed.
+
+    Every new text of a line changes the totals by its difference from the text before, from
+    the day on which both it and its chunk's registration are there. So the history
+    is a running sum over days, and no day is computed from all rows before it.
+    """
+    chunks = manifest.groupBy(*CHUNK_KEY).agg(F.min("registered_at").alias("_at")).select(*CHUNK_KEY, utc_day("_at").alias("_registered"))
+    begun = chunks.groupBy("dataset_id").agg(F.min("_registered").alias("_begun"))
+    before = Window.partitionBy(*LINE_KEY).orderBy("version")
+    change = lambda n: n - F.coalesce(F.lag(n).over(before), F.lit(0))
+    texts = line_history(lines).select(*CHUNK_KEY, utc_day("valid_from").alias("_day"), change(lf_count("line") + 1).alias("lines"),
+                                       change(word_count("line")).alias("words"))
+    per_chunk_day = texts.groupBy(*CHUNK_KEY, "_day").agg(F.sum("lines").alias("lines"), F.sum("words").alias("words"))
+    none = F.lit(0).cast("long")
+    changes = (per_chunk_day.join(chunks, CHUNK_KEY).select("dataset_id", F.greatest("_day", "_registered").alias("day"), none.alias("chunks"), "lines", "words")
+               .unionByName(chunks.select("dataset_id", F.col("_registered").alias("day"), F.lit(1).cast("long").alias("chunks"), none.alias("lines"), none.alias("words")))
+               # days without a change count too
+               .unionByName(manifest.select("dataset_id", utc_day("registered_at").alias("day")).distinct(), allowMissingColumns=True)
+               .unionByName(lines.select("dataset_id", utc_day("loaded_at").alias("day")).distinct(), allowMissingColumns=True))
+    daily = changes.groupBy("dataset_id", "day").agg(*(F.coalesce(F.sum(c), none).alias(c) for c in ("chunks", "lines", "words")))
+    so_far = Window.partitionBy("dataset_id").orderBy("day")
+    return (daily.join(begun, "dataset_id").filter(F.col("day") >= F.col("_begun"))
+            .select("dataset_id", "day", F.sum("chunks").over(so_far).alias("chunks"),
+                    F.greatest(F.lit(1), F.sum("lines").over(so_far)).alias("lines"), F.sum("words").over(so_far).alias("words")))
+
+
 def registered_chunks(manifest: DataFrame) -> DataFrame:
     """Distinct (dataset_id, chunk_id) pairs that were registered at least once."""
     return manifest.select(*CHUNK_KEY).distinct()

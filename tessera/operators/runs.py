@@ -142,6 +142,38 @@ def worker_pool_sizing(raw: DataFrame, calls_per_worker: int = 10) -> DataFrame:
                         F.ceil(F.col("p.running") / calls_per_worker).cast("long").alias("workers"))
 
 
+def failing_items(raw: DataFrame) -> DataFrame:
+    """Items (task, item_key) whose last attempt over all runs failed, since when and why.
+
+    Attempts count in order of ``started_at``, then ``attempt_id``; those that neither
+    succeeded nor failed don't count.
+    """
+    item = ["task", "item_key"]
+    ok = F.col("status").isin("SUCCEEDED", "CACHED")
+    at = F.struct("started_at", "attempt_id")
+    ended = attempts(raw).filter(F.col("status").isin(DONE)).withColumn("_at", at)
+    ends = ended.groupBy(*item).agg(F.max(F.when(ok, F.struct("_at", "code_version"))).alias("_good"),
+                                    F.max(F.struct("_at", ok.alias("ok"), "run_id", "code_version", "error")).alias("_last"))
+    since = ended.join(ends.filter(~F.col("_last.ok")), item).filter(F.col("_good").isNull() | (F.col("_at") > F.col("_good._at")))
+    return since.groupBy(*item).agg(
+        F.count(F.lit(1)).alias("failures"), F.min("started_at").alias("failing_since"), F.first("_last.run_id").alias("run_id"),
+        F.first("_last.code_version").alias("code_version"), F.first("_last.error").alias("error"), F.first("_good.code_version").alias("good_version"))
+
+
+def memory_overrides(raw: DataFrame) -> DataFrame:
+    """Items killed for lack of memory, and the least larger memory with which each has succeeded.
+
+    An item has few memory sizes, so its attempts are first counted by size.
+    """
+    item = ["task", "item_key"]
+    sizes = attempts(raw).groupBy(*item, "memory_mb").agg(
+        F.count_if(F.col("error") == "OOMKilled").alias("kills"), F.count_if(F.col("status") == "SUCCEEDED").alias("good"))
+    items = sizes.groupBy(*item).agg(F.sum("kills").alias("kills"), F.max(F.when(F.col("kills") > 0, F.col("memory_mb"))).alias("killed_mb"),
+                                     F.collect_set(F.when(F.col("good") > 0, F.col("memory_mb"))).alias("_good"))
+    return items.filter("kills > 0").select(*item, "kills", "killed_mb",
+                                            F.array_min(F.filter("_good", lambda m: m > F.col("killed_mb"))).alias("override_mb"))
+
+
 # ------------------------------------------------------------------ call logs
 
 def calls(raw: DataFrame) -> DataFrame:
@@ -183,3 +215,17 @@ def call_table(raw: DataFrame) -> DataFrame:
                     model_name().alias("model_name"),
                     F.when(call_ok(), "ok").otherwise("failed").alias("status"),
                     millis_between("started_at", "finished_at").alias("latency_ms"))
+
+
+def research_fanout_time(raw: DataFrame) -> DataFrame:
+    """Per research run and question: how long all topics took, and how much of it the longest didn't need.
+
+    A topic lasts from its first call's start to its last call's end, retries included.
+    """
+    question = ["run_id", "question_id"]
+    topics = (calls(raw).filter(F.col("step") == "topic").groupBy(*question, "topic_pos")
+              .agg(F.min("started_at").alias("begun"), F.max("finished_at").alias("done")).filter(F.col("done").isNotNull()))
+    whole = topics.groupBy(*question).agg(F.count(F.lit(1)).alias("topics"), F.min("begun").alias("begun"), F.max("done").alias("done"),
+                                          F.max(millis_between("begun", "done")).alias("longest_ms"))
+    fanout = millis_between("begun", "done")
+    return whole.select(*question, "topics", fanout.alias("fanout_ms"), "longest_ms", (fanout - F.col("longest_ms")).alias("avoidable_ms"))

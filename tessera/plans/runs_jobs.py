@@ -38,6 +38,21 @@ def worker_pool_sizing(spark: SparkSession, tables: str, calls_per_worker: int =
     return R.worker_pool_sizing(read_table(spark, tables, "task_attempts"), calls_per_worker)
 
 
+def failing_items(spark: SparkSession, tables: str) -> DataFrame:
+    """What still fails after all runs, since when, and which code version last worked."""
+    return R.failing_items(read_table(spark, tables, "task_attempts"))
+
+
+def memory_overrides(spark: SparkSession, tables: str) -> DataFrame:
+    """The memory to give each item that was killed for lack of it."""
+    return R.memory_overrides(read_table(spark, tables, "task_attempts"))
+
+
+def research_fanout_time(spark: SparkSession, tables: str) -> DataFrame:
+    """How long the topics of each research run took, and what more parallel calls would have saved."""
+    return R.research_fanout_time(read_table(spark, tables, "llm_calls"))
+
+
 def llm_token_usage(spark: SparkSession, tables: str) -> DataFrame:
     return R.llm_token_usage(read_table(spark, tables, "llm_calls"))
 

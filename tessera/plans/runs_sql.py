@@ -154,3 +154,32 @@ SELECT task, DATE '1970-01-01' + d::INTEGER AS day, peak::BIGINT AS peak, make_t
        ceil(peak / 10)::BIGINT AS workers
 FROM best
 """
+
+FAILING_ITEMS_SQL = f"""
+WITH {ATTEMPTS_CTE},
+e AS (SELECT *, status IN ('SUCCEEDED', 'CACHED') AS ok,
+             row_number() OVER (PARTITION BY task, item_key ORDER BY started_at, attempt_id) AS n
+      FROM att WHERE status IN ('SUCCEEDED', 'CACHED', 'FAILED', 'TIMED_OUT')),
+g AS (SELECT task, item_key, max(n) AS last, coalesce(max(n) FILTER (ok), 0) AS good FROM e GROUP BY ALL)
+SELECT e.task, e.item_key, count(*)::BIGINT AS failures, min(started_at) AS failing_since,
+       max(run_id) FILTER (n = last) AS run_id, max(code_version) FILTER (n = last) AS code_version,
+       max(error) FILTER (n = last) AS error,
+       (SELECT max(code_version) FROM e x WHERE x.task = e.task AND x.item_key = e.item_key AND x.n = good) AS good_version
+FROM e JOIN g USING (task, item_key) WHERE n > good AND last > good GROUP BY e.task, e.item_key, good
+"""
+
+MEMORY_OVERRIDES_SQL = f"""
+WITH {ATTEMPTS_CTE},
+k AS (SELECT task, item_key, count(*)::BIGINT AS kills, max(memory_mb) AS killed_mb FROM att WHERE error = 'OOMKilled' GROUP BY ALL)
+SELECT task, item_key, kills, killed_mb, (SELECT min(memory_mb) FROM att a WHERE a.task = k.task AND a.item_key = k.item_key
+                                          AND status = 'SUCCEEDED' AND memory_mb > killed_mb) AS override_mb
+FROM k
+"""
+
+RESEARCH_FANOUT_TIME_SQL = """
+WITH t AS (SELECT run_id, question_id, topic_pos, min(epoch_us(started_at)) AS b, max(epoch_us(finished_at)) AS e
+           FROM llm_calls WHERE step = 'topic' GROUP BY ALL HAVING e IS NOT NULL)
+SELECT run_id, question_id, count(*)::BIGINT AS topics, (max(e) - min(b)) // 1000 AS fanout_ms,
+       max((e - b) // 1000) AS longest_ms, (max(e) - min(b)) // 1000 - max((e - b) // 1000) AS avoidable_ms
+FROM t GROUP BY run_id, question_id
+"""

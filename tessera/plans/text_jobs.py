@@ -43,6 +43,11 @@ def chunk_line_history(spark: SparkSession, tables: str) -> DataFrame:
     return L.line_history(_lines(spark, tables))
 
 
+def text_summary_history(spark: SparkSession, tables: str) -> DataFrame:
+    """What each dataset's summary said at the end of every day with registrations or deliveries."""
+    return L.summary_history(_manifest(spark, tables), _lines(spark, tables))
+
+
 def current_manifest(spark: SparkSession, tables: str, table_path: str | None = None) -> DataFrame:
     """Current registration per chunk, upserted into a current-manifest table.
 

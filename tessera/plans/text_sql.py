@@ -245,3 +245,21 @@ SELECT dataset_id, chunk_id, line_no, row_number() OVER w AS version, line, load
        lead(loaded_at) OVER w AS valid_to
 FROM changed WINDOW w AS (PARTITION BY dataset_id, chunk_id, line_no ORDER BY loaded_at)
 """
+
+# Every day is computed anew from the rows that had come in by its end.
+TEXT_SUMMARY_HISTORY_SQL = f"""
+WITH regs AS (SELECT dataset_id, chunk_id, min(registered_at)::DATE AS day FROM chunk_manifest GROUP BY ALL),
+days AS (SELECT DISTINCT dataset_id, day FROM (
+           SELECT dataset_id, registered_at::DATE AS day FROM chunk_manifest
+           UNION ALL SELECT dataset_id, loaded_at::DATE FROM chunk_lines) d
+         WHERE day >= (SELECT min(r.day) FROM regs r WHERE r.dataset_id = d.dataset_id)),
+told AS (SELECT d.dataset_id, d.day, l.chunk_id, l.line, row_number() OVER (
+           PARTITION BY d.dataset_id, d.day, l.chunk_id, l.line_no ORDER BY l.loaded_at DESC, l.line DESC) AS rn
+         FROM days d JOIN chunk_lines l ON l.dataset_id = d.dataset_id AND l.loaded_at::DATE <= d.day
+         JOIN regs r ON r.dataset_id = l.dataset_id AND r.chunk_id = l.chunk_id AND r.day <= d.day
+         WHERE l.line IS NOT NULL),
+texts AS (SELECT dataset_id, day, sum({_lfs('line')} + 1) AS lines, sum({_words('line')}) AS words FROM told WHERE rn = 1 GROUP BY ALL),
+chunks AS (SELECT d.dataset_id, d.day, count(*) AS chunks FROM days d JOIN regs r ON r.dataset_id = d.dataset_id AND r.day <= d.day GROUP BY ALL)
+SELECT dataset_id, day, chunks::BIGINT AS chunks, greatest(1, coalesce(lines, 0))::BIGINT AS lines, coalesce(words, 0)::BIGINT AS words
+FROM chunks LEFT JOIN texts USING (dataset_id, day)
+"""

@@ -12,6 +12,9 @@ CASES = [
     (J.cache_hit_report, Q.CACHE_HIT_REPORT_SQL),
     (J.cache_audit, Q.CACHE_AUDIT_SQL),
     (J.worker_pool_sizing, Q.WORKER_POOL_SIZING_SQL),
+    (J.failing_items, Q.FAILING_ITEMS_SQL),
+    (J.memory_overrides, Q.MEMORY_OVERRIDES_SQL),
+    (J.research_fanout_time, Q.RESEARCH_FANOUT_TIME_SQL),
     (J.task_retry_outcomes, Q.TASK_RETRY_OUTCOMES_SQL),
     (J.run_status_summary, Q.RUN_STATUS_SUMMARY_SQL),
     (J.task_duration_quantiles, Q.TASK_DURATION_QUANTILES_SQL),

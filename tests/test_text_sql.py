@@ -12,6 +12,7 @@ CASES = [
     (J.count_words, Q.COUNT_WORDS_SQL),
     (J.uppercase_lines, Q.UPPERCASE_LINES_SQL),
     (J.chunk_line_history, Q.CHUNK_LINE_HISTORY_SQL),
+    (J.text_summary_history, Q.TEXT_SUMMARY_HISTORY_SQL),
     (J.dedupe_chunk_lines, Q.DEDUPE_CHUNK_LINES_SQL),
     (J.current_manifest, Q.CURRENT_MANIFEST_SQL),
     (J.chunk_word_counts, Q.CHUNK_WORD_COUNTS_SQL),
