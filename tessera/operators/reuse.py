@@ -3,7 +3,8 @@
 A stored result is identified by a key that hashes everything the result
 depends on (function version and inputs). A run joins its inputs to the store,
 saves which of them are missing, computes those, and appends the new successful
-results once. Failures are never stored, so they are retried by the next run.
+results once. Failures are never stored, so they are retried by the next run. Results lie
+in buckets by where their inputs belong, so a run over a few chunks reads a few buckets.
 
 Publishing writes a complete output to a fresh folder and then records that
 folder in a small pointer table; readers follow the pointer, so an output is
@@ -14,11 +15,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+#: Folders of a stored table; a batch rewrites only those in which its rows lie.
+BUCKETS = 64
 POINTER_SCHEMA = "version bigint, path string"
 
 
@@ -38,12 +43,30 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def append_new(results: DataFrame, path: str, key: str = "key") -> None:
-    """Append results whose key is not stored yet (each key is stored once)."""
-    spark = results.sparkSession
-    existing = read_store(spark, path, results.schema).select(key)
-    fresh = results.dropDuplicates([key]).join(existing, key, "left_anti")
-    fresh.write.mode("append").parquet(path)
+def bucket_of(place: list[str]) -> Column:
+    """One of BUCKETS numbers for each value of the ``place`` columns."""
+    return F.pmod(F.xxhash64(*place), F.lit(BUCKETS)).cast("int")
+
+
+class ResultStore(NamedTuple):
+    """Finished results by ``key``, in a folder for each bucket of the ``place`` columns of their inputs."""
+
+    path: str
+    schema: str
+    place: list[str]
+
+    def near(self, inputs: DataFrame) -> DataFrame:
+        """The stored results in the buckets of ``inputs``; no other bucket is read."""
+        spark = inputs.sparkSession
+        buckets = [r[0] for r in inputs.select(bucket_of(self.place)).distinct().collect()]
+        stored = read_store(spark, self.path, f"{self.schema}, _bucket int")
+        return stored.filter(F.col("_bucket").isin(buckets)).drop("_bucket").dropDuplicates(["key"])
+
+    def add(self, results: DataFrame, inputs: DataFrame) -> None:
+        """Append those results of ``inputs`` whose key is not stored yet, each once."""
+        fresh = results.dropDuplicates(["key"]).join(self.near(inputs).select("key"), "key", "left_anti")
+        placed = fresh.select(*StructType.fromDDL(self.schema).names, bucket_of(self.place).alias("_bucket"))
+        placed.hint("rebalance", "_bucket").write.mode("append").partitionBy("_bucket").parquet(self.path)
 
 
 def set_pointer(spark: SparkSession, pointer: str, target: str) -> None:
@@ -75,52 +98,48 @@ def publish(df: DataFrame, root: str, name: str) -> str:
     return target
 
 
-def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    return follow_pointer(spark, f"{root}/{name}-current")
-
-
 def first_per_key(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _layers(spark: SparkSession, root: str, name: str) -> list[dict]:
-    return json.loads(follow_pointer(spark, f"{root}/{name}-layers") or "[]")
+def _bucket_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    return json.loads(follow_pointer(spark, f"{root}/{name}-buckets") or "{}")
 
 
-def upserted(spark: SparkSession, root: str, name: str, key: list[str], order: list[Column]) -> DataFrame:
+def upserted(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table that ``upsert`` has built under ``root``."""
-    layers = _layers(spark, root, name)
-    rows = spark.read.parquet(*(layer["path"] for layer in layers))
-    return rows if len(layers) == 1 else first_per_key(rows, key, order)
+    return spark.read.parquet(*_bucket_paths(spark, root, name).values())
 
 
-def upsert(batch: DataFrame, root: str, name: str, key: list[str], order: list[Column]) -> DataFrame:
+def upsert(batch: DataFrame, root: str, name: str, key: list[str], order: list[Column], place: list[str] | None = None) -> DataFrame:
     """Merge ``batch`` into the table ``name`` under ``root`` and return the table.
 
     Per ``key`` the first row under ``order`` wins. When ``order`` is a total
     order on rows, the merge is associative and commutative: any split into
     batches, in any order, applied any number of times, gives the same table.
 
-    A batch is stored as a layer of its own, and merged only with those layers before it
-    that aren't much larger. So a small batch never rewrites a large table, a row is
-    rewritten a few times at most as the table grows, and readers merge few layers.
+    The table lies in buckets by the ``place`` columns (those of the key if none are
+    given). The buckets that the batch touches are written anew, and a pointer then names
+    all current ones at once, so readers see a batch whole or not at all.
     """
-    spark = batch.sparkSession
-    layers = _layers(spark, root, name)
-
-    def store(rows: DataFrame) -> dict:
-        path = f"{root}/{name}-data/{uuid.uuid4().hex}"
-        first_per_key(rows, key, order).write.parquet(path)
-        return {"path": path, "rows": spark.read.parquet(path).count()}
-
-    new = store(batch)
-    if new["rows"] or not layers:
-        near, size = [new], new["rows"]
-        while layers and layers[-1]["rows"] <= 2 * size:
-            near.append(layers.pop())
-            size += near[-1]["rows"]
-        if len(near) > 1:
-            new = store(spark.read.schema(batch.schema).parquet(*(layer["path"] for layer in near)))
-        set_pointer(spark, f"{root}/{name}-layers", json.dumps([*layers, new]))
-    return upserted(spark, root, name, key, order)
+    spark, bucket = batch.sparkSession, bucket_of(place or key)
+    paths = _bucket_paths(spark, root, name)
+    new = first_per_key(batch, key, order).withColumn("_bucket", bucket).cache()
+    touched = [str(r[0]) for r in new.select("_bucket").distinct().collect()]
+    if touched or not paths:
+        target = f"{root}/{name}-data/{uuid.uuid4().hex}"
+        old = [paths[b] for b in touched if b in paths]
+        rows = new
+        if old:
+            rows = first_per_key(new.unionByName(spark.read.schema(batch.schema).parquet(*old).withColumn("_bucket", bucket)), key, order)
+        if touched:
+            rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(target)
+            paths |= {b: f"{target}/_bucket={b}" for b in touched}
+        else:
+            # an empty table still has its columns
+            batch.limit(0).write.parquet(target)
+            paths["0"] = target
+        set_pointer(spark, f"{root}/{name}-buckets", json.dumps(paths))
+    new.unpersist()
+    return upserted(spark, root, name)

@@ -63,14 +63,14 @@ def call_retry_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 # -------------------------------------------------------------- curated loads
 
-# Name of each stored table, its key, and which row of a key it keeps.
+# Name of each stored table, its key, which row of a key it keeps, and what lies together.
 
 def _calls() -> tuple:
     return "calls", ["call_id"], [F.col("call_id")]
 
 
 def _curated() -> tuple:
-    return "curated", L.LINE_KEY, [F.col("loaded_at").desc(), F.col("line").desc()]
+    return "curated", L.LINE_KEY, [F.col("loaded_at").desc(), F.col("line").desc()], L.CHUNK_KEY
 
 
 def merge_calls(batch: DataFrame, root: str) -> DataFrame:
@@ -79,11 +79,11 @@ def merge_calls(batch: DataFrame, root: str) -> DataFrame:
 
 
 def stored_calls(spark: SparkSession, root: str) -> DataFrame:
-    return upserted(spark, root, *_calls())
+    return upserted(spark, root, _calls()[0])
 
 
 def stored_lines(spark: SparkSession, root: str) -> DataFrame:
-    return upserted(spark, root, *_curated())
+    return upserted(spark, root, _curated()[0])
 
 
 def load_call_log(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def merge_lines(batch: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     checked = validate_lines(batch, manifest).cache()
     bad = checked.filter(F.col("reason").isNotNull()).select(*L.LINE_KEY, "line", "loaded_at", "reason")
     # the quarantine is a set of rows: re-applying a batch adds nothing
-    upsert(bad, root, "quarantine", bad.columns, [F.col("reason")])
+    upsert(bad, root, "quarantine", bad.columns, [F.col("reason")], L.CHUNK_KEY)
     good = checked.filter(F.col("reason").isNull()).select(*L.LINE_KEY, "line", "loaded_at")
     out = upsert(good, root, *_curated())
     checked.unpersist()

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import WORD, cut_at_line_break, lf_count, word_count
 from tessera.operators import chunks as C
 from tessera.operators import lines as L
+from tessera.operators.reuse import ResultStore, identity_key, publish, set_pointer, upsert
 from tessera.operators.sketches import distinct_estimate
-from tessera.operators.reuse import (append_new, identity_key, publish, published_path, read_store,
-                                     set_pointer)
 from tessera.session import job_dir, work_root
 from tessera.sources import archive as A
 from tessera.sources.tables import read_table
@@ -51,18 +50,13 @@ def text_summary_history(spark: SparkSession, tables: str) -> DataFrame:
 def current_manifest(spark: SparkSession, tables: str, table_path: str | None = None) -> DataFrame:
     """Current registration per chunk, upserted into a current-manifest table.
 
-    The batch's winners replace the stored rows of the same chunks; other
-    stored chunks stay. The new table is published whole, so readers never see
-    a half-applied upsert, and applying the same rows again changes nothing.
+    Stored registrations that are later than those of this batch stay, and applying
+    the same rows again changes nothing.
     """
+    registered = _manifest(spark, tables)
     path = table_path or job_dir(spark, "current_manifest")
-    fresh = L.current_manifest(_manifest(spark, tables))
-    stored = published_path(spark, path, "manifest")
-    merged = fresh
-    if stored:
-        prior = spark.read.parquet(stored)
-        merged = prior.join(fresh.select(*L.CHUNK_KEY), L.CHUNK_KEY, "left_anti").unionByName(fresh)
-    return spark.read.parquet(publish(merged, path, "manifest"))
+    order = [F.col("registered_at").desc(), F.col("n_lines").desc_nulls_last(), F.col("template").desc_nulls_last(), F.col("registrations").desc()]
+    return upsert(L.current_manifest(registered), path, "manifest", L.CHUNK_KEY, order)
 
 
 def reconcile_manifest(spark: SparkSession, tables: str) -> DataFrame:
@@ -277,22 +271,22 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
     log_path = f"{root}/call_log"
     m = _manifest(spark, tables)
     upper = C.uppercase_lines(L.registered_lines(m, _lines(spark, tables))).checkpoint()
-    store = f"{root}/chunk_results"
-    known = read_store(spark, store, CHUNK_RESULT_SCHEMA).select("key", F.lit(False).alias("computed")).distinct()
+    store = ResultStore(f"{root}/chunk_results", CHUNK_RESULT_SCHEMA, L.CHUNK_KEY)
+    known = store.near(m).select("key", F.lit(False).alias("computed"))
     # what is missing must not change once results are stored
     inputs = (_chunk_inputs(upper, version, max_lines).join(known, "key", "left")
               .withColumn("computed", F.coalesce("computed", F.lit(True))).checkpoint())
     for attempt in range(retries + 1):
         try:
-            append_new(_chunk_work(upper, inputs.filter("computed").drop("computed"), version, max_lines), store)
+            todo = inputs.filter("computed").drop("computed")
+            store.add(_chunk_work(upper, todo, version, max_lines), todo)
             break
         except Exception as fault:
             failed = [(version, "process_chunk", None, None, None, f"{type(fault).__name__}: {fault}", True)]
             spark.createDataFrame(failed, LOG_SCHEMA).write.mode("append").parquet(log_path)
             if attempt == retries:
                 raise
-    stored = read_store(spark, store, CHUNK_RESULT_SCHEMA).dropDuplicates(["key"])
-    results = inputs.join(stored.drop(*L.CHUNK_KEY), "key")
+    results = inputs.join(store.near(inputs).drop(*L.CHUNK_KEY), "key")
     counts = (L.registered_chunks(m).join(results.select("key", "computed", *L.CHUNK_KEY, "lines", "lfs", "words"),
                                           L.CHUNK_KEY, "left")
               .select("key", F.coalesce("computed", F.lit(False)).alias("computed"), *L.CHUNK_KEY, F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
@@ -359,14 +353,13 @@ def incremental_map(spark: SparkSession, tables: str, version: str = "words-v1",
     cur = L.current_lines(_lines(spark, tables)).select(*L.LINE_KEY, "line")
     keyed = cur.withColumn("key", identity_key(version, F.col("dataset_id"), F.col("chunk_id"),
                                                F.col("line_no"), F.col("line")))
-    path = store or f"{work_root(spark)}/incremental_map/store"
-    schema = "key string, words long"
-    stored = read_store(spark, path, schema).dropDuplicates(["key"])
+    known = ResultStore(store or f"{work_root(spark)}/incremental_map/store", "key string, words long", L.CHUNK_KEY)
     # which results are new must not change once they are stored
-    results = keyed.join(stored, "key", "left").select(
+    results = keyed.join(known.near(_lines(spark, tables)), "key", "left").select(
         "key", *L.LINE_KEY, F.coalesce("words", word_count("line")).alias("words"),
         F.col("words").isNull().alias("computed")).checkpoint()
-    append_new(results.filter("computed").select("key", "words"), path)
+    new = results.filter("computed")
+    known.add(new, new)
     return results.drop("key")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,20 +27,38 @@ def test_a_failed_pointer_write_keeps_the_stored_rows(spark, scratch, monkeypatc
     assert sorted(r["id"] for r in reuse.upsert(batch(4), scratch, "t", ["id"], [F.col("v")]).collect()) == [1, 2, 4]
 
 
-def test_a_small_batch_leaves_a_large_table_in_place(spark, scratch):
+def test_a_batch_rewrites_only_the_buckets_of_its_rows(spark, scratch):
     def merge(first, last, v):
         rows = spark.range(first, last).selectExpr("id", f"{v} AS v")
         return {r["id"]: r["v"] for r in reuse.upsert(rows, scratch, "t", ["id"], [F.col("v").desc()]).collect()}
 
-    layers = lambda: json.loads(reuse.follow_pointer(spark, f"{scratch}/t-layers"))
-    assert merge(0, 100, 1) == dict.fromkeys(range(100), 1)
-    base = layers()[0]
-    assert merge(5, 8, 2) == dict.fromkeys(range(100), 1) | {5: 2, 6: 2, 7: 2}
+    paths = lambda: json.loads(reuse.follow_pointer(spark, f"{scratch}/t-buckets"))
+    assert merge(0, 0, 1) == {}
+    assert merge(0, 500, 1) == dict.fromkeys(range(500), 1)
+    before = paths()
+    assert merge(5, 8, 2) == dict.fromkeys(range(500), 1) | {5: 2, 6: 2, 7: 2}
+    assert 1 <= sum(before[b] != path for b, path in paths().items()) <= 3
     assert merge(7, 10, 0)[7] == 2
-    assert layers()[0] == base and [x["rows"] for x in layers()] == [100, 5]
-    assert merge(0, 0, 9)[5] == 2 and len(layers()) == 2
-    assert merge(50, 120, 3) == {k: 2 if k in (5, 6, 7) else 3 if k >= 50 else 1 for k in range(120)}
-    assert [x["rows"] for x in layers()] == [120]
+    before = paths()
+    assert merge(0, 0, 9)[5] == 2 and paths() == before
+    assert merge(50, 620, 3) == {k: 2 if k in (5, 6, 7) else 3 if k >= 50 else 1 for k in range(620)}
+
+
+def test_a_small_run_reads_only_the_buckets_of_its_inputs(spark, scratch):
+    store = reuse.ResultStore(f"{scratch}/store", "key string, n bigint", ["id"])
+    results = lambda first, last: spark.range(first, last).selectExpr("id", "'k' || id AS key", "id * 2 AS n")
+    assert store.near(results(0, 5)).count() == 0
+    store.add(results(0, 300), results(0, 300))
+    store.add(results(290, 310), results(290, 310))
+    assert sorted(r.n for r in store.near(results(0, 310)).collect()) == [2 * k for k in range(310)]
+    own = results(7, 8).select(reuse.bucket_of(["id"])).first()[0]
+    for folder in os.listdir(f"{scratch}/store"):
+        if folder.startswith("_bucket=") and folder != f"_bucket={own}":
+            for name in os.listdir(f"{scratch}/store/{folder}"):
+                if name.endswith(".parquet"):
+                    with open(f"{scratch}/store/{folder}/{name}", "w") as file:
+                        file.write("broken on purpose")
+    assert {r.key: r.n for r in store.near(results(7, 8)).collect()}["k7"] == 14
 
 
 @pytest.mark.parametrize(("reply", "topics", "reason"), [
