@@ -5,11 +5,12 @@ Messages are ``struct<role, blocks>`` where a block is
 ``tool_use`` blocks a tool request (id, name, JSON input) and ``tool_result``
 blocks a tool's answer (``id`` is the request's id, ``text`` the result).
 
-The loop runs in rounds over a DataFrame of unfinished conversations: one
-model step for all of them, one batch of tool calls, then finished
-conversations are appended to the output and the rest are checkpointed to the
-shared folder before the next round, so lineage stays short and a lost
-executor recomputes at most one round. The driver only counts rounds.
+Where tools are Python functions, each conversation goes its own way: a task talks with
+the model until the final answer and logs every reply with its tool results
+(``converse``), and the runs are then read off the log. Recorded transcripts are read in
+the same way (``run_results``). Where a tool is itself a Spark job, such as a batch search,
+all unfinished conversations advance together (``run_agent``): one model step for all of
+them, one batch of tool calls, and a checkpoint before the next round.
 """
 
 from __future__ import annotations
@@ -17,13 +18,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tessera.functions.text import strip_whitespace
 from tessera.operators.calls import described, within
-from tessera.operators.tools import tool_runner
+from tessera.operators.journal import work_and_log
+from tessera.operators.reuse import read_store
+from tessera.operators.tools import CALCULATOR_TOOLS, run_one, tool_runner
+from tessera.session import saved
 from tessera.sources.tables import BLOCK
 
 MESSAGE = T.StructType([T.StructField("role", T.StringType()),
@@ -274,6 +280,28 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
     return spark.read.schema(schema).parquet(finished_path)
 
 
+def plain(v):
+    """Nested values from pandas as lists and dicts."""
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, dict):
+        return {k: plain(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)):
+        return [plain(x) for x in v]
+    return v
+
+
+def reply_to(model: Callable[[list[dict]], dict], history: list[dict], retries: int, timeout_s: float) -> tuple:
+    """(stop_reason, blocks, error) of the model's reply, or of the last of ``retries + 1`` failures."""
+    for _ in range(retries + 1):
+        try:
+            reply = within(timeout_s, model, history)
+            return reply.get("stop_reason"), [{f: b.get(f) for f in BLOCK.names} for b in reply.get("blocks", [])], None
+        except Exception as e:  # the caller's model may raise anything
+            error = described(e)
+    return None, None, error
+
+
 def model_replies(model: Callable[[list[dict]], dict], log_path: str, retries: int = 2,
                   timeout_s: float = 300.0) -> ReplyFn:
     """A reply function that asks a caller-supplied model for the next reply.
@@ -290,29 +318,9 @@ def model_replies(model: Callable[[list[dict]], dict], log_path: str, retries: i
                            T.StructField("stop_reason", T.StringType()),
                            T.StructField("blocks", T.ArrayType(BLOCK)),
                            T.StructField("reply_error", T.StringType())])
-    fields = [f.name for f in BLOCK.fields]
-
-    def plain(v):
-        if hasattr(v, "tolist"):
-            v = v.tolist()
-        if isinstance(v, dict):
-            return {k: plain(x) for k, x in v.items()}
-        if isinstance(v, (list, tuple)):
-            return [plain(x) for x in v]
-        return v
-
-    def reply_to(history: list[dict]) -> tuple:
-        for _ in range(retries + 1):
-            try:
-                reply = within(timeout_s, model, history)
-                return reply.get("stop_reason"), [{f: b.get(f) for f in fields} for b in reply.get("blocks", [])], None
-            except Exception as e:  # the caller's model may raise anything
-                error = described(e)
-        return None, None, error
-
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = [(int(c), *reply_to(plain(h))) for c, h in zip(pdf["conv_id"], pdf["history"])]
+            out = [(int(c), *reply_to(model, plain(h), retries, timeout_s)) for c, h in zip(pdf["conv_id"], pdf["history"])]
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     def reply_fn(active: DataFrame, n: int) -> DataFrame:
@@ -326,13 +334,91 @@ def model_replies(model: Callable[[list[dict]], dict], log_path: str, retries: i
     return reply_fn
 
 
-def recorded_replies(raw: DataFrame) -> ReplyFn:
-    """A reply function that replays recorded assistant replies by step."""
-    recorded = steps(raw).filter(F.col("role") == "assistant").select(
-        "conv_id", "step", "stop_reason", "blocks", F.lit(None).cast("string").alias("reply_error"))
+# ----------------------------------------------------- conversations on their own
 
-    def reply_fn(active: DataFrame, n: int) -> DataFrame:
-        return (recorded.filter(F.col("step") == n).join(active.select("conv_id"), "conv_id", "left_semi")
-                .drop("step"))
+CALL = pa.struct([("pos", pa.int32()), ("call_id", pa.string()), ("name", pa.string()), ("input_json", pa.string()),
+                  ("value", pa.float64()), ("result", pa.string()), ("error", pa.string())])
+STEP_LOG = pa.schema([("conv_id", pa.int64()), ("step", pa.int64()), ("stop_reason", pa.string()),
+                      ("blocks", pa.list_(pa.struct([(f.name, pa.string()) for f in BLOCK.fields]))),
+                      ("reply_error", pa.string()), ("calls", pa.list_(CALL))])
 
-    return reply_fn
+
+def converse(questions: DataFrame, model: Callable[[list[dict]], dict], max_steps: int, log_path: str, tools: dict | None = None,
+             retries: int = 2, timeout_s: float = 300.0, concurrency: int = 4) -> DataFrame:
+    """Hold every conversation (conv_id, question) with ``model`` up to ``max_steps`` replies; return the log.
+
+    No conversation waits for another. Each reply is logged with the results of its tool
+    calls, and steps that ``log_path`` holds already aren't repeated, so a stopped run goes on
+    where it was. A conversation ends with a reply that asks for no tools, a failed tool
+    call, or a model that fails ``retries + 1`` times.
+    """
+    registry = dict(tools or CALCULATOR_TOOLS)
+
+    def work(row: Row, known: list[dict]) -> Iterator[list[dict]]:
+        logged = {entry["step"]: entry for entry in (*(s.asDict(recursive=True) for s in row["seen"] or ()), *known)}
+        message = lambda role, blocks: {"role": role, "blocks": [dict.fromkeys(BLOCK.names) | b for b in blocks]}
+        history = [message("user", [{"type": "text", "text": row["question"]}])]
+        for step in range(1, max_steps + 1):
+            entry = logged.get(step)
+            if entry is None:
+                stop_reason, blocks, error = reply_to(model, history, retries, timeout_s)
+                asked = [(pos, b) for pos, b in enumerate(blocks or ()) if stop_reason == "tool_use" and b["type"] == "tool_use"]
+                calls = [dict(zip(CALL.names, (pos, b["id"], b["name"], b["input_json"], *run_one(registry, b["name"], b["input_json"]))))
+                         for pos, b in asked]
+                entry = dict(zip(STEP_LOG.names, (row["conv_id"], step, stop_reason, blocks, error, calls)))
+                yield [entry]
+            if entry["stop_reason"] != "tool_use" or any(c["error"] is not None for c in entry["calls"]):
+                return
+            results = [{"type": "tool_result", "text": c["result"], "id": c["call_id"]} for c in entry["calls"]]
+            history += [message("assistant", entry["blocks"]), message("user", results)]
+
+    log = lambda: read_store(questions.sparkSession, log_path, from_arrow_schema(STEP_LOG))
+    seen = log().groupBy("conv_id").agg(F.collect_list(F.struct(*STEP_LOG.names)).alias("seen"))
+    work_and_log(saved(questions.join(seen, "conv_id", "left")), work, log_path, STEP_LOG, "conv_id", concurrency)
+    return log().dropDuplicates(["conv_id", "step"])
+
+
+def step_results(log: DataFrame) -> DataFrame:
+    """The replies of ``converse`` in the form that ``run_results`` reads."""
+    failed = F.filter("calls", lambda c: c["error"].isNotNull())
+    return log.select("conv_id", "step", "stop_reason", "blocks", F.coalesce("reply_error", F.get(failed, F.lit(0))["error"]).alias("error"),
+                      F.size("calls").cast("long").alias("n_calls"))
+
+
+def recorded_results(raw: DataFrame, max_steps: int, calls_path: str) -> DataFrame:
+    """The replies of recorded transcripts up to ``max_steps``, with their tool calls run anew and logged.
+
+    Tools run for the unbroken row of tool-using replies from step 1 on.
+    """
+    said = steps(raw).filter((F.col("role") == "assistant") & F.col("step").between(1, max_steps))
+    place = F.count_if(F.col("stop_reason") == "tool_use").over(Window.partitionBy("conv_id").orderBy("step"))
+    reached = saved(said.withColumn("_place", place).filter(F.col("_place") >= F.col("step") - is_final(F.col("stop_reason")).cast("int")).drop("_place"))
+    using, key = reached.filter(F.col("stop_reason") == "tool_use"), ["conv_id", "step"]
+    tool_calls(using, key).write.mode("overwrite").parquet(calls_path)
+    results = gather_results(using, using.sparkSession.read.parquet(calls_path), key).drop("results")
+    return reached.join(results, key, "left").select(*key, "stop_reason", "blocks", "error", F.coalesce("n_calls", F.lit(0)).alias("n_calls"))
+
+
+def run_results(questions: DataFrame, replies: DataFrame, max_steps: int) -> DataFrame:
+    """(conv_id, answer, steps, tool_calls, error) for every question from all replies to it.
+
+    replies: conv_id, step, stop_reason, blocks, error, n_calls. A run ends at its first final
+    reply, failure or missing step, whatever comes later, or after ``max_steps``.
+    """
+    final = is_final(F.col("stop_reason"))
+    reply = F.struct("step", (final | F.col("error").isNotNull()).alias("ends"), F.when(final & F.col("error").isNull(), text_of(F.col("blocks"))).alias("answer"),
+                     "error", "n_calls")
+    per = questions.select("conv_id").join(
+        replies.groupBy("conv_id").agg(F.sort_array(F.collect_list(reply)).alias("_all")), "conv_id", "left")
+    # steps are numbered from 1, so the first gap is where number and place part
+    unbroken = F.filter(F.coalesce("_all", F.array().cast(per.schema["_all"].dataType)), lambda r, k: r["step"] == k + 1)
+    per = per.select("conv_id", unbroken.alias("_all"))
+    end = F.get(F.filter("_all", lambda r: r["ends"]), F.lit(0))
+    per = per.select("conv_id", end.alias("_end"), F.filter("_all", lambda r: end.isNull() | (r["step"] <= end["step"])).alias("_all"))
+    n = F.size("_all").cast("long")
+    missing = F.col("_end").isNull() & (n < max_steps)
+    return per.select(
+        "conv_id", F.when(F.col("_end").isNotNull(), F.col("_end.answer")).when(~missing, F.lit(MAX_STEPS_REACHED)).alias("answer"),
+        F.when(missing, n + 1).otherwise(n).alias("steps"),
+        F.aggregate("_all", F.lit(0).cast("long"), lambda total, r: total + r["n_calls"]).alias("tool_calls"),
+        F.when(missing, F.concat(F.lit(MISSING_REPLY), (n + 1).cast("string"))).otherwise(F.col("_end.error")).alias("error"))

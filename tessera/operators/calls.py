@@ -1,13 +1,10 @@
 """Calling external functions (models, services) over a table, repeatably.
 
-A call function is supplied by the caller and runs on the executors, in a Spark data
-sink: each task writes its inputs by calling the function for them, with a bounded
-thread pool for concurrency, a per-attempt deadline, and up to ``retries + 1`` attempts
-per input. Every attempt becomes a row of the call log. A task stores what has finished
-every ``COMMIT_S`` seconds, so a stopped job loses little more than the calls in flight,
-and a task that is tried again goes on where it stopped. The log is read back before any
-result is used: calls are nondeterministic and cost money, so none is repeated because
-Spark computes a partition again.
+A call function is supplied by the caller and runs on the executors, in a data sink that
+logs as it goes: with a bounded thread pool for concurrency, a per-attempt deadline, and
+up to ``retries + 1`` attempts per input. Every attempt becomes a row of the call log. The
+log is read back before any result is used: calls are nondeterministic and cost money, so
+none is repeated because Spark computes a partition again.
 """
 
 from __future__ import annotations
@@ -15,20 +12,13 @@ from __future__ import annotations
 import concurrent.futures as cf
 import datetime as dt
 import threading
-import time
-import uuid
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
-from pyspark.sql.types import StructType
 
+from tessera.operators.journal import work_and_log
 from tessera.operators.reuse import identity_key, read_store
 from tessera.session import saved
 
@@ -36,7 +26,6 @@ from tessera.session import saved
 LOG = pa.schema([("run_id", pa.string()), ("step", pa.string()), ("key", pa.string()), ("input", pa.string()), ("attempt", pa.int32()),
                  ("output", pa.string()), ("error", pa.string()), ("logged_at", pa.timestamp("us", "UTC"))])
 LOG_SCHEMA = "run_id string, step string, key string, input string, attempt int, output string, error string, logged_at timestamp"
-COMMIT_S = 1.0
 
 CallFn = Callable[[str, int], str]
 
@@ -89,60 +78,6 @@ def _attempts_for(fn: CallFn, key: str, prompt: str, retries: int, timeout_s: fl
     return rows
 
 
-def call_sink(fn: CallFn, log_path: str, run_id: str | None, step: str, retries: int, timeout_s: float,
-              concurrency: int) -> type[DataSource]:
-    """A sink for rows (key, input) that calls ``fn`` for each and adds its attempts to the log.
-
-    The tasks write the log themselves, so ``log_path`` must lie in a file system that
-    pyarrow opens: a folder that all machines share, HDFS, S3 or the like.
-    """
-    job = uuid.uuid4().hex
-
-    class Writer(DataSourceWriter):
-        def write(self, rows: Iterator[Row]) -> WriterCommitMessage:
-            files, folder = fs.FileSystem.from_uri(log_path)
-            files.create_dir(folder)
-            prefix = f"calls-{job}-{TaskContext.get().partitionId()}-"
-            # what an earlier attempt of this task has stored
-            names = [f.path for f in files.get_file_info(fs.FileSelector(folder)) if f.base_name.startswith(prefix)]
-            known = {key for name in names for key in pq.read_table(name, columns=["key"], filesystem=files, partitioning=None)["key"].to_pylist()}
-
-            def store(attempts: list[tuple]) -> None:
-                at = dt.datetime.now(dt.timezone.utc)
-                made = [dict(zip(LOG.names, (run_id, step, *row, at))) for row in attempts]
-                name = f"{prefix}{uuid.uuid4().hex}.parquet"
-                # readers pass over names with a leading dot, so a file is seen whole or not at all
-                pq.write_table(pa.Table.from_pylist(made, LOG), f"{folder}/.{name}", filesystem=files)
-                files.move(f"{folder}/.{name}", f"{folder}/{name}")
-
-            todo = (row for row in rows if row["key"] not in known)
-            running, finished, stored = set(), [], time.monotonic()
-            with cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
-                while True:
-                    running |= {pool.submit(_attempts_for, fn, row["key"], row["input"], retries, timeout_s)
-                                for row in islice(todo, concurrency - len(running))}
-                    if not running:
-                        break
-                    done, running = cf.wait(running, COMMIT_S, cf.FIRST_COMPLETED)
-                    finished += [attempt for call in done for attempt in call.result()]
-                    if finished and time.monotonic() - stored >= COMMIT_S:
-                        store(finished)
-                        finished, stored = [], time.monotonic()
-            if finished:
-                store(finished)
-            return WriterCommitMessage()
-
-    class Calls(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return f"calls-{job}"
-
-        def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
-            return Writer()
-
-    return Calls
-
-
 def logged_calls(inputs: DataFrame, fn: CallFn, log_path: str, retries: int = 2,
                  timeout_s: float = 300.0, concurrency: int = 4, run_id: str | None = None,
                  step: str = "llm") -> DataFrame:
@@ -161,11 +96,15 @@ def logged_calls(inputs: DataFrame, fn: CallFn, log_path: str, retries: int = 2,
     done = read_store(spark, log_path, LOG_SCHEMA).filter(F.col("output").isNotNull()).select("key").distinct()
     # what is missing must not change while the log grows
     missing = saved(todo.join(done, "key", "left_anti"))
+
+    def work(row: Row, known: list[dict]) -> Iterator[list[dict]]:
+        if not known:
+            attempts = _attempts_for(fn, row["key"], row["input"], retries, timeout_s)
+            at = dt.datetime.now(dt.timezone.utc)
+            yield [dict(zip(LOG.names, (run_id, step, *attempt, at))) for attempt in attempts]
+
     if not missing.isEmpty():
-        sink = call_sink(fn, log_path, run_id, step, retries, timeout_s, concurrency)
-        spark.dataSource.register(sink)
-        # spread the calls: each task runs its own bounded pool
-        missing.repartition(spark.sparkContext.defaultParallelism, "key").write.format(sink.name()).mode("append").save()
+        work_and_log(missing, work, log_path, LOG, "key", concurrency)
     latest = F.max("logged_at").over(Window.partitionBy("key"))
     return (read_store(spark, log_path, LOG_SCHEMA).join(todo.select("key"), "key", "left_semi")
             .withColumn("_latest", latest).filter(F.col("logged_at") == F.col("_latest")).drop("_latest", "logged_at"))

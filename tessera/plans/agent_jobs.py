@@ -47,10 +47,10 @@ def _questions(raw: DataFrame, user_only: bool) -> DataFrame:
 
 def calculator_agent_job(spark: SparkSession, tables: str, max_steps: int = 5,
                          out: str | None = None) -> DataFrame:
-    """Replay recorded calculator conversations, running their tool calls step by step."""
+    """Replay recorded calculator conversations, running the tool calls that they reach."""
     raw = _steps(spark, tables)
     root = out or job_dir(spark, "calculator_agent_job")
-    return A.run_agent(_questions(raw, user_only=False), A.recorded_replies(raw), max_steps, root)
+    return A.run_results(_questions(raw, user_only=False), A.recorded_results(raw, max_steps, f"{root}/tool_calls"), max_steps)
 
 
 def missing_calculator_replies(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,7 +76,8 @@ def agent_loop(spark: SparkSession, tables: str, model: Callable[[list[dict]], d
     """Run a tool-using agent with ``model`` for each recorded question."""
     root = out or job_dir(spark, "agent_loop")
     questions = _questions(_steps(spark, tables), user_only=True)
-    runs = A.run_agent(questions, A.model_replies(model, f"{root}/model_calls"), max_steps, root)
+    log = A.converse(questions, model, max_steps, f"{root}/steps")
+    runs = A.run_results(questions, A.step_results(log), max_steps)
     return runs.select("conv_id", "answer", "steps", "error")
 
 

@@ -166,6 +166,47 @@ def test_a_failing_conversation_leaves_the_others(spark, scratch):
     assert sorted((r.conv_id, r.answer, r.error) for r in rows) == [(1, "A", None), (2, None, "RuntimeError: no reply"), (3, "C", None)]
 
 
+def test_conversations_go_on_where_they_stopped_and_wait_for_none(spark, scratch):
+    asked = f"{scratch}/asked"
+    os.mkdir(asked)
+
+    def model(history):
+        name = history[0]["blocks"][0]["text"]
+        with open(f"{asked}/{name}", "a") as file:
+            file.write(str(len(history)))
+        if name == "stops" and len(history) == 5 and os.path.getsize(f"{asked}/{name}") == 3:
+            time.sleep(4)
+            os._exit(1)  # the worker dies with its task, which isn't tried again here
+        if len(history) < 7 and name != "short":
+            call = {"type": "tool_use", "id": f"c{len(history)}", "name": "add", "input_json": json.dumps({"a": len(history), "b": 1})}
+            return {"stop_reason": "tool_use", "blocks": [call]}
+        return {"stop_reason": "end_turn", "blocks": [{"type": "text", "text": f"{name} {history[-1]['blocks'][0]['text']}"}]}
+
+    names = ["stops", *(f"c{k}" for k in range(8)), "short"]
+    questions = spark.createDataFrame(list(enumerate(names)), "conv_id long, question string")
+    hold = lambda: A.converse(questions, model, 5, f"{scratch}/log", concurrency=20)
+    with pytest.raises(Exception, match="crashed|exited"):
+        hold()
+    kept = {(r.conv_id, r.step) for r in spark.read.parquet(f"{scratch}/log").collect()}
+    assert {(0, 1), (0, 2), (9, 1)} <= kept and {(k, 4) for k in range(1, 9)} <= kept
+    runs = {r.conv_id: r for r in A.run_results(questions, A.step_results(hold()), 5).collect()}
+    assert {k: (r.answer, r.steps, r.tool_calls, r.error) for k, r in runs.items()} == {
+        k: ("short short", 1, 0, None) if n == "short" else (f"{n} 6", 4, 3, None) for k, n in enumerate(names)}
+    with open(f"{asked}/stops") as file:
+        assert file.read() == "13557"
+
+
+def test_a_recorded_run_ends_where_its_replies_do(spark):
+    reply = lambda conv, step, stop="tool_use", error=None: (conv, step, stop, [("text", f"t{step}", None, None, None)], error, 2)
+    rows = [reply(1, 1), reply(1, 2, "end_turn"), reply(1, 3), reply(2, 1), reply(2, 3, "end_turn"), reply(3, 1, error="bad"), reply(3, 2, "end_turn"),
+            *(reply(4, k) for k in (1, 2, 3)), reply(6, 1, None)]
+    replies = spark.createDataFrame(rows, f"conv_id long, step long, stop_reason string, blocks {SCHEMAS['agent_steps']['blocks'].dataType.simpleString()}, error string, n_calls long")
+    runs = A.run_results(spark.range(1, 7).toDF("conv_id"), replies, 3).collect()
+    assert {r.conv_id: tuple(r)[1:] for r in runs} == {
+        1: ("t2", 2, 4, None), 2: (None, 2, 2, "missing reply at step 2"), 3: (None, 1, 2, "bad"), 4: (A.MAX_STEPS_REACHED, 3, 6, None),
+        5: (None, 1, 0, "missing reply at step 1"), 6: ("t1", 1, 2, None)}
+
+
 @pytest.mark.parametrize("given", ["[" * 100_000, json.dumps({"a": 10 ** 4000, "b": 10 ** 4000})])
 def test_odd_tool_inputs_are_errors(given):
     value, text, error = run_one(CALCULATOR_TOOLS, "multiply", given)
