@@ -34,10 +34,12 @@ SIDE, SYMBOLS, ENDINGS = 2, 1024, 256
 GROUP = 32
 HIDDEN = 24
 _SHAPES = ((2 * SIDE * SYMBOLS, HIDDEN), (1, HIDDEN), (HIDDEN, SYMBOLS // GROUP), (1, SYMBOLS // GROUP), (SYMBOLS // GROUP, HIDDEN, GROUP), (SYMBOLS // GROUP, GROUP))
-#: A round of training runs in so many tasks at most.
-TASKS = 16
-#: Most windows between two changes of the weights (fewer in small texts), and the fewest tokens that a round of training reads.
-BATCH, ROUND_TOKENS = 8192, 1 << 21
+#: The copies of the network that tasks have trained are averaged in so many groups before the driver gets them.
+GROUPS = 16
+#: Most windows between two changes of the weights (fewer in small texts).
+BATCH = 8192
+#: Tokens with an entry of their own in the vocabulary at most; each takes 14 bytes.
+LISTED = 1 << 22
 
 _SPACE, _LETTER, _DIGIT, _SIGN, _WIDE = range(5)
 
@@ -56,16 +58,17 @@ _KIND = _kinds()
 
 
 class Vocabulary(NamedTuple):
-    """Every token by its hash, in order; its symbol, and its log-chance among the tokens of that symbol.
+    """The listed tokens by their hash, in order; their symbols, and their log-chances among the tokens of that symbol.
 
-    ``new`` is the log-chance, by symbol, of a token that isn't listed.
+    ``other`` is the log-chance, by symbol, of a token that isn't listed, and ``spelled``
+    whether it must be spelled out, as all tokens of that symbol are listed.
     """
 
     token: np.ndarray
     symbol: np.ndarray
     chance: np.ndarray
-    new: np.ndarray
-    total: int
+    other: np.ndarray
+    spelled: np.ndarray
 
 
 class Model(NamedTuple):
@@ -116,10 +119,22 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Give the commonest tokens symbols of their own, and the others those of their endings."""
-    listed = counts.toArrow()
-    token, n = listed.column("token").to_numpy().view(np.uint64), listed.column("n").to_numpy()
+def vocabulary(counts: DataFrame, most: int = LISTED) -> Vocabulary:
+    """Give the commonest tokens symbols of their own, and the others those of their endings.
+
+    At most ``most`` tokens are listed. The others have the lowest counts of all, so they
+    hardly differ, and each gets the mean count of those with its ending.
+    """
+    # one row for each count that occurs
+    spread = sorted(((r["n"], r["tokens"]) for r in counts.groupBy("n").agg(F.count("*").alias("tokens")).collect()), reverse=True)
+    listed, least = 0, 1
+    for n, tokens_ in spread:
+        listed += tokens_
+        if listed > most:
+            least = n + 1
+            break
+    found = counts.filter(F.col("n") >= least).toArrow()
+    token, n = found.column("token").to_numpy().view(np.uint64), found.column("n").to_numpy()
     order = np.argsort(token)
     token, n = token[order], n[order]
     symbol = (SYMBOLS - ENDINGS + (token & np.uint64(ENDINGS - 1))).astype(np.uint16)
@@ -127,10 +142,15 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     common = np.argsort(-n, kind="stable")[: SYMBOLS - ENDINGS - 1]
     symbol[common] = np.arange(1, len(common) + 1)
     rare = symbol >= SYMBOLS - ENDINGS
+    rest_n, rest = np.zeros(SYMBOLS), np.zeros(SYMBOLS)
+    # one row for each ending
+    for r in counts.filter(F.col("n") < least).groupBy(F.col("token").bitwiseAND(ENDINGS - 1).alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("tokens")).collect():
+        rest_n[SYMBOLS - ENDINGS + r["ending"]], rest[SYMBOLS - ENDINGS + r["ending"]] = r["n"], r["tokens"]
     # as many new tokens are expected as there have been different ones
-    kinds = np.maximum(1, np.bincount(symbol[rare], minlength=SYMBOLS))
-    whole = np.bincount(symbol[rare], n[rare], SYMBOLS) + kinds
-    return Vocabulary(token, symbol, np.where(rare, np.log(n / whole[symbol]), 0).astype(np.float32), np.log(kinds / whole), int(n.sum()))
+    kinds = np.maximum(1, np.bincount(symbol[rare], minlength=SYMBOLS) + rest)
+    whole = np.bincount(symbol[rare], n[rare], SYMBOLS) + rest_n + kinds
+    other = np.where(rest > 0, rest_n / np.maximum(rest, 1), kinds) / whole
+    return Vocabulary(token, symbol, np.where(rare, np.log(n / whole[symbol]), 0).astype(np.float32), np.log(other), rest == 0)
 
 
 def encode(docs: DataFrame, known: Vocabulary) -> DataFrame:
@@ -145,10 +165,10 @@ def encode(docs: DataFrame, known: Vocabulary) -> DataFrame:
             where = np.minimum(np.searchsorted(own.token, each), max(0, len(own.token) - 1))
             found = own.token[where] == each if len(own.token) else np.zeros(len(each), bool)
             symbol = (SYMBOLS - ENDINGS + (each & np.uint64(ENDINGS - 1))).astype(np.uint16)
-            chance = own.new[symbol]
+            chance, spelled = own.other[symbol], own.spelled[symbol] & ~found
             symbol[found], chance[found] = own.symbol[where[found]], own.chance[where[found]]
-            # a new token is spelled out, each byte as likely as any other
-            chance = chance[back] - np.where(found[back], 0, size * np.log(256))
+            # each byte of a token that is spelled out is as likely as any other
+            chance = chance[back] - np.where(spelled[back], size * np.log(256), 0)
             total = np.concatenate([[0], np.cumsum(chance)])[at]
             symbols = pa.Array.from_buffers(pa.large_binary(), rows.num_rows, [None, pa.py_buffer((2 * at).astype(np.int64)), pa.py_buffer(symbol[back])])
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "symbols": symbols.cast(pa.binary()), "among": np.diff(total)})
@@ -246,34 +266,47 @@ def fit(weights: np.ndarray, batches: Iterable[pa.RecordBatch], rate: float) ->
     return weights, read
 
 
-def fit_network(texts: DataFrame, total: int, steps: int = 8, rate: float = 0.01, seed: int = 0) -> np.ndarray:
-    """The network's weights after training on all windows of encoded texts, which hold ``total`` tokens.
+def fit_network(texts: DataFrame, steps: int = 8, passes: int = 1, rate: float = 0.01, seed: int = 0) -> np.ndarray:
+    """The network's weights after training on all windows of encoded texts.
 
-    In each of ``steps`` rounds, tasks fit copies of the network to their own texts, and
-    the mean of the copies goes on. A large corpus is dealt out over the rounds, so each
-    text is read once; a small one is read again in every round.
+    In each of ``steps`` rounds, every task fits a copy of the network to its own texts, and
+    the mean of the copies goes on. The texts are dealt out over the rounds in such a way
+    that each is read ``passes`` times, however large the corpus is.
     """
+    if not 1 <= passes <= steps:
+        raise ValueError("passes must be from 1 to steps")
     rng = np.random.default_rng(seed)
     weights = np.concatenate([rng.normal(0, 0.1, np.prod(s)) if k % 2 == 0 else np.zeros(np.prod(s)) for k, s in enumerate(_SHAPES)]).astype(np.float32)
-    shares = max(1, min(steps, total // ROUND_TOKENS))
+    average = lambda copies: (np.average([np.frombuffer(w, np.float32) for w, _ in copies], 0, [n for _, n in copies]).astype(np.float32), sum(n for _, n in copies))
+
+    def averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mean = None
+        for w, n in ((w, n) for b in batches for w, n in zip(b.column("weights").to_pylist(), b.column("read").to_pylist())):
+            mean = average([(w, n)] if mean is None else [(mean[0].tobytes(), mean[1]), (w, n)])
+        if mean:
+            yield pa.RecordBatch.from_pydict({"weights": [mean[0].tobytes()], "read": [mean[1]]})
+
+    schema = "weights binary, read bigint"
     for step in range(steps):
 
         def fitted(batches: Iterable[pa.RecordBatch], weights: np.ndarray = weights, rate: float = rate * (1 - step / steps)) -> Iterator[pa.RecordBatch]:
             own, read = fit(weights, batches, rate)
-            yield pa.RecordBatch.from_pydict({"weights": [own.tobytes()], "read": [read]})
+            if read:
+                yield pa.RecordBatch.from_pydict({"weights": [own.tobytes()], "read": [read]})
 
-        share = texts.filter(F.pmod(F.xxhash64("symbols"), F.lit(shares)) == step % shares).select("symbols")
-        found = [r for r in share.coalesce(TASKS).mapInArrow(fitted, "weights binary, read bigint").collect() if r["read"]]
+        turn = F.pmod(F.pmod(F.xxhash64("symbols"), F.lit(steps)) - step * passes, F.lit(steps))
+        copies = texts.filter(turn < passes).select("symbols").mapInArrow(fitted, schema)
+        found = copies.repartition(GROUPS).mapInArrow(averaged, schema).collect()
         if found:
-            weights = np.average([np.frombuffer(r["weights"], np.float32) for r in found], 0, [r["read"] for r in found]).astype(np.float32)
+            weights, _ = average([(r["weights"], r["read"]) for r in found])
     return weights
 
 
-def train(docs: DataFrame, steps: int = 8) -> tuple[Model, DataFrame]:
+def train(docs: DataFrame, steps: int = 8, passes: int = 1) -> tuple[Model, DataFrame]:
     """(model, encoded texts) after counting all tokens of ``docs`` and fitting the network to all their windows."""
-    known = vocabulary(count_tokens(docs))
+    known = vocabulary(written(count_tokens(docs), "token-counts"))
     texts = written(encode(docs, known), "encoded-texts")
-    return Model(known, fit_network(texts, known.total, steps)), texts
+    return Model(known, fit_network(texts, steps, passes)), texts
 
 
 def score_encoded(texts: DataFrame, weights: np.ndarray) -> DataFrame:

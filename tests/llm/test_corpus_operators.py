@@ -184,19 +184,35 @@ def test_prose_is_likelier_than_the_same_letters_shuffled(spark, docs):
     letters = np.array(list(prose(99, 200)))
     np.random.default_rng(0).shuffle(letters)
     held_out = spark.createDataFrame([(1, prose(99, 200)), (2, "".join(letters)), (3, None)], "doc_id bigint, text string")
-    model, _ = pseudolikelihood.train(docs, steps=15)
+    model, _ = pseudolikelihood.train(docs, steps=15, passes=15)
     found = by_id(pseudolikelihood.score(held_out, model))
     assert found[1]["mean_log_likelihood"] > found[2]["mean_log_likelihood"] + 0.3
     assert (found[3]["n_tokens"], found[3]["log_likelihood"], found[3]["mean_log_likelihood"]) == (0, 0, None)
 
 
+def test_tokens_left_off_the_list_share_their_mean_count(spark):
+    """A made-up vocabulary in which the list has room for the commonest tokens only."""
+    rng = np.random.default_rng(1)
+    counts = {int(t): int(n) for t, n in zip(rng.integers(-(2**62), 2**62, 3000), np.maximum(1, 9000 // np.arange(1, 3001)))}
+    table = spark.createDataFrame(list(counts.items()), "token bigint, n bigint")
+    whole, short = pseudolikelihood.vocabulary(table), pseudolikelihood.vocabulary(table, most=1500)
+    assert len(whole.token) == len(counts) and 1000 < len(short.token) <= 1500
+    place = np.searchsorted(whole.token, short.token)
+    assert (whole.token[place] == short.token).all() and (whole.symbol[place] == short.symbol).all()
+    np.testing.assert_allclose(whole.chance[place], short.chance, atol=1e-6)
+    left = ~np.isin(whole.token, short.token)
+    symbol = whole.symbol[left]
+    for s in np.unique(symbol)[::16]:
+        assert np.exp(short.other[s]) == pytest.approx(np.exp(whole.chance[left][symbol == s].astype(float)).mean(), rel=1e-5) and not short.spelled[s]
+
+
 def test_order_of_words_and_letters_beyond_ascii_count(spark):
     """Made-up sentences: their words in any other order, or other Cyrillic words of the same length, are less likely."""
     parts = [("the old fox", "старая лиса"), ("sees a small bird", "видит малую птицу"), ("near the grey bridge", "возле серого моста"), ("and runs home", "и бежит домой")]
     rng = np.random.default_rng(0)
     told = lambda k, n=30: " ".join(parts[j][k] for j in rng.integers(0, len(parts), n))
     corpus = spark.createDataFrame([(i, told(i % 2)) for i in range(300)], "doc_id bigint, text string")
-    model, _ = pseudolikelihood.train(corpus)
+    model, _ = pseudolikelihood.train(corpus, passes=8)
     english, russian = told(0), told(1)
     held_out = [(1, english), (2, " ".join(rng.permutation(english.split()))), (3, russian), (4, russian.translate({ord(a): b for a, b in zip("аеиость", "ёюэыъфщ")}))]
     found = {k: r["mean_log_likelihood"] for k, r in by_id(pseudolikelihood.score(spark.createDataFrame(held_out, "doc_id bigint, text string"), model)).items()}
