@@ -32,11 +32,11 @@ BLOCK_BYTES = 8 << 20
 ITEMS_AT_ONCE = 20_000
 
 
-def build_index(docs: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, gap: int) -> DataFrame:
     """Write the positional index of every whole text of ``docs`` (doc_id, text) and return it.
 
-    One row is one block of documents. Positions count words, with one position
-    left free between documents, so no run of consecutive positions crosses them.
+    One row is one block of documents. Positions count words, with ``gap`` positions
+    left free between documents, so that no passage crosses them.
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             text, words = word_hashes(rows, ALPHANUMERIC)
             order = np.argsort(words, kind="stable")
             terms, lengths = np.unique(words[order], return_counts=True)
-            places = (np.arange(len(order)) + text)[order].astype(np.uint32)
+            places = (np.arange(len(order)) + gap * text)[order].astype(np.uint32)
             yield pa.RecordBatch.from_pydict({
                 "block": [uuid.uuid4().hex], "doc_ids": [rows.column("doc_id").to_pylist()],
                 "n_words": [np.bincount(text, minlength=rows.num_rows).astype(np.int32)],
@@ -101,6 +101,7 @@ def _intersect(sizes: np.ndarray, places: np.ndarray, passages: np.ndarray, leng
 def search(index: DataFrame, items: list, window: int, slop: int) -> DataFrame:
     """Per indexed document: its words, the spans of them that match, and the items that match exactly or nearly."""
     ids, owner, hashes, lengths = test_windows(items, window)
+    gap = window + slop
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,14 +109,15 @@ def search(index: DataFrame, items: list, window: int, slop: int) -> DataFrame:
                 block, doc_ids, n_words, *packed = (column[row] for column in batch.columns)
                 terms, sizes, places = (np.frombuffer(b.as_py(), t) for b, t in zip(packed, (np.uint64, np.uint32, np.uint32)))
                 n_words = np.array(n_words.as_py(), np.int64)
-                starts = np.cumsum(n_words + 1) - n_words - 1
+                starts = np.cumsum(n_words + gap) - n_words - gap
                 ends = np.cumsum(sizes, dtype=np.int64)
-                hit = np.zeros(int(n_words.sum()) + len(n_words) + 1, np.int32)
+                hit = np.zeros(int(n_words.sum()) + gap * len(n_words) + 1, np.int32)
                 slot = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
                 used = np.arange(window) < lengths[:, None]
                 known = np.flatnonzero(((terms[slot] == hashes) | ~used).all(1)) if len(terms) else np.zeros(0, np.int64)
                 passage, begin, whole = _intersect(sizes.astype(np.int64), places.astype(np.int64), slot[known], lengths[known], slop)
-                passage, doc = known[passage], np.searchsorted(starts, np.maximum(begin, 0), "right") - 1
+                # a near match may begin a little before its document
+                passage, doc = known[passage], np.searchsorted(starts, np.maximum(begin + window, 0), "right") - 1
                 np.add.at(hit, begin[whole], 1)
                 np.add.at(hit, begin[whole] + lengths[passage[whole]], -1)
                 near = set(zip(doc.tolist(), owner[passage].tolist()))
@@ -147,7 +149,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     row of ``docs``: doc_id, n_words, n_hit, items (exact), near_items (all words of
     a passage at most ``slop`` places off).
     """
-    index, parts, part = build_index(docs), [], []
+    index, parts, part = build_index(docs, window + slop), [], []
     for item in benchmark.select("item_id", F.col("text").cast("string")).toLocalIterator():
         part.append(item)
         if len(part) == ITEMS_AT_ONCE:

@@ -93,8 +93,9 @@ def judge(docs: DataFrame, min_words: int = 50, max_distance: float = 0.15, allo
     compared = profiles.join(F.broadcast(reference), "language", "left")
     return (compared.withColumn("character_distance", divergence(F.col("characters"), F.col("usual_characters")))
             .withColumn("usage_distance", divergence(F.col("usage"), F.col("usual_usage")))
+            .withColumn("usage_distance", F.when(F.col("language") != "other", F.col("usage_distance")))
             .withColumn("kept", ~F.col("base_failed") & (
-                (F.col("character_distance") + F.col("usage_distance")) / 2 <= max_distance + allowance / F.sqrt("n_words")))
+                (F.col("character_distance") + F.coalesce("usage_distance", "character_distance")) / 2 <= max_distance + allowance / F.sqrt("n_words")))
             .drop("characters", "usage", "usual_characters", "usual_usage", "language"))
 
 

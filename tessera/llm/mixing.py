@@ -145,9 +145,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, source, more) as the mix takes them: each document once, more often, or not at all."""
     sizes = written(word_counts(docs), "mix-sizes")
     copies = balanced_copies(sizes).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.alias("d").join(copies.withColumnRenamed("doc_id", "taken_id").alias("c"), F.col("d.doc_id").eqNullSafe(F.col("taken_id")))
+    taken = docs.alias("d").join(copies.withColumnRenamed("doc_id", "taken_id").alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.taken_id")))
     times = F.explode(F.array_repeat(F.lit(0), F.col("c.copies")))
-    return taken.select("d.*", times.alias("_copy")).select(*docs.columns)
+    return taken.select(F.struct("d.*").alias("row"), times).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -93,6 +93,27 @@ def test_benchmark_passages_are_found_exactly(spark, docs):
     assert found[30]["n_hit"] >= 20
 
 
+def test_near_passages_stay_within_one_document(spark):
+    """Made-up texts: words of an item at the end of one document and the start of the next are no passage."""
+    rows = [(1, "alpha beta"), (2, "gamma delta"), (3, "gamma some more words beta"), (4, "beta gamma")]
+    items = spark.createDataFrame([(7, "beta gamma"), (8, "zero beta gamma")], "item_id bigint, text string")
+    found = by_id(decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), items))
+    assert {k: (r["items"], r["near_items"]) for k, r in found.items()} == {1: ([], []), 2: ([], []), 3: ([], ["7"]), 4: (["7"], ["7"])}
+
+
+def test_texts_in_languages_without_a_word_list_are_judged_by_characters(spark):
+    rows = [(k, prose(k, 200), lang) for k, lang in enumerate(["en", None, "en", None, "en", None] * 5)]
+    junk = " ".join(w + "##%%" for w in prose(77, 200).split())
+    verdicts = by_id(divergence.judge(spark.createDataFrame([*rows, (100, junk, "en"), (101, junk, None)], "doc_id bigint, text string, lang string")))
+    assert not verdicts[100]["kept"] and not verdicts[101]["kept"] and all(verdicts[k]["kept"] for k, *_ in rows)
+
+
+def test_a_mix_keeps_any_columns(spark, docs):
+    odd = docs.selectExpr("*", "1 AS taken_id", "2 AS _copy", "3 AS copies", "4 AS row")
+    mixed = mixing.mixed_documents(odd)
+    assert mixed.columns == odd.columns and mixed.select("taken_id", "_copy", "copies", "row").distinct().collect() == [(1, 2, 3, 4)]
+
+
 def test_token_counts_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
