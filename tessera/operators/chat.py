@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.jsonlist import whole_json
+from tessera.functions.jsonlist import once, whole_json
 from tessera.operators import agents as A
 from tessera.operators import search as S
 from tessera.operators.agents import MESSAGE
@@ -29,15 +29,17 @@ def search_arguments(input_json: Column) -> Column:
     Valid is a JSON object with a string ``query`` and, if given, an integer ``max_results``
     of 0 or more, and nothing else.
     """
-    given = whole_json(input_json)
-    fields = F.map_keys(given.try_cast("map<string,variant>"))
-    query, limit = (F.try_variant_get(given, f"$.{name}", "variant") for name in ("query", "max_results"))
-    # whole numbers beyond 64 bits are decimals without a scale
-    whole = F.schema_of_variant(limit).rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$") & (limit.try_cast("decimal(38,0)") >= 0)
-    valid = (F.array_contains(fields, "query") & (F.size(F.array_except(fields, F.array(F.lit("query"), F.lit("max_results")))) == 0)
-             & (F.schema_of_variant(query) == "STRING") & (~F.array_contains(fields, "max_results") | whole))
-    asked = F.coalesce(limit.try_cast("bigint"), F.when(F.array_contains(fields, "max_results"), F.lit(2**63 - 1)))
-    return F.when(valid, F.struct(query.cast("string").alias("query"), asked.alias("max_results")))
+    def checked(given: Column) -> Column:
+        fields = F.map_keys(given.try_cast("map<string,variant>"))
+        query, limit = (F.try_variant_get(given, f"$.{name}", "variant") for name in ("query", "max_results"))
+        # whole numbers beyond 64 bits are decimals without a scale
+        whole = F.schema_of_variant(limit).rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$") & (limit.try_cast("decimal(38,0)") >= 0)
+        valid = (F.array_contains(fields, "query") & (F.size(F.array_except(fields, F.array(F.lit("query"), F.lit("max_results")))) == 0)
+                 & (F.schema_of_variant(query) == "STRING") & (~F.array_contains(fields, "max_results") | whole))
+        asked = F.coalesce(limit.try_cast("bigint"), F.when(F.array_contains(fields, "max_results"), F.lit(2**63 - 1)))
+        return F.when(valid, F.struct(query.cast("string").alias("query"), asked.alias("max_results")))
+
+    return once(whole_json(input_json), checked)
 
 
 def run_searches(calls: DataFrame, corpus: DataFrame) -> DataFrame:
