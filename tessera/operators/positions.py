@@ -2,10 +2,12 @@
 
 A per-group ``row_number()`` window sends every row of a group to one task,
 which fails when one dataset holds a large share of the rows. Here the rows are
-range-partitioned by (group, order) so a hot group spans many partitions; each
-partition numbers its rows locally, a small table of per-partition totals gives
-each partition its starting offset, and a join adds it back. The per-partition
-totals table has at most (partitions + groups) rows.
+saved once, range-partitioned by (group, order) and sorted, so a hot group spans
+many partitions. Each partition then numbers its rows as it reads them, and a small
+table of where each group starts in each partition turns these numbers into
+positions. That table has at most (partitions + groups) rows. It is written before it is
+joined, so Spark knows its size: if it is small enough to broadcast, the rows themselves
+are not moved again.
 """
 
 from __future__ import annotations
@@ -13,27 +15,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import job_dir, saved, shuffle_partitions
 
+#: Bits of a row's number that count within its partition; those above name the partition.
+_WITHIN = 33
 
-def prefix_offsets(df: DataFrame, group: list[str], order: list[str], size: str,
-                   out: str = "offset", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``size`` over rows before this one in its group.
 
-    Rows are ordered by ``order`` within each ``group`` (the order key must be
-    unique within a group). The rows are checkpointed once they are partitioned,
-    so both of their uses see the same partitions.
+def in_order(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` over all its partitions, and saved that way."""
+    n = partitions or shuffle_partitions(df.sparkSession)
+    return saved(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+
+
+def dense_positions(rows: DataFrame, group: list[str], out: str = "pos") -> DataFrame:
+    """Add ``out``: how many rows of its group come before each row.
+
+    ``rows`` come from :func:`in_order`, whose order starts with ``group``, by steps that
+    keep the order within each partition, such as filters, projections and explosions.
     """
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
-    keys = group + order
-    numbered = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    before = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = numbered.groupBy("_pid", *group).agg(F.sum(size).alias("_tot"))
-    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("_pid", *group,
-                          F.coalesce(F.sum("_tot").over(w), F.lit(0)).alias("_base"))
-    local = numbered.withColumn("_local", F.coalesce(F.sum(size).over(before), F.lit(0)))
-    return (local.join(bases, ["_pid", *group])
-            .withColumn(out, (F.col("_base") + F.col("_local")).cast("long"))
-            .drop("_pid", "_local", "_base"))
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", _WITHIN))
+    runs = numbered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("_part", *group, (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    path = job_dir(rows.sparkSession, "positions")
+    starts.write.parquet(path)
+    return (numbered.join(rows.sparkSession.read.schema(starts.schema).parquet(path), ["_part", *group])
+            .withColumn(out, F.col("_row") + F.col("_start")).drop("_part", "_row", "_start"))

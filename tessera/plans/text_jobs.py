@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import WORD, cut_at_line_break, lf_count, word_count
 from tessera.operators import chunks as C
 from tessera.operators import lines as L
+from tessera.operators.positions import in_order
 from tessera.operators.reuse import ResultStore, identity_key, publish, set_pointer, upsert
 from tessera.operators.sketches import distinct_estimate
 from tessera.session import job_dir, work_root
@@ -148,7 +149,7 @@ def first_line(spark: SparkSession, tables: str) -> DataFrame:
 def archive_text(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Write each dataset's merged text as an ordered archive under ``root``."""
     m = _manifest(spark, tables)
-    cur = L.registered_lines(m, _lines(spark, tables)).select(*L.LINE_KEY, "line")
+    cur = in_order(L.registered_lines(m, _lines(spark, tables)).select(*L.LINE_KEY, "line"), L.LINE_KEY)
     target = root or job_dir(spark, "archive_text") + "/archive"
     return A.write_archive(cur, L.registered_chunks(m), target)
 
@@ -187,9 +188,9 @@ def _text_job(spark: SparkSession, manifest: DataFrame, upper: DataFrame, out: s
     """Shared tail of the text jobs: tally, rejects, summary, archive, first line.
 
     ``upper`` holds the uppercased current lines of registered chunks. They are
-    saved first, as the tally, the archive and the summary all read them.
+    saved first, in the archive's order, as the tally, the archive and the summary all read them.
     """
-    upper = upper.select(*L.LINE_KEY, "line").checkpoint()
+    upper = in_order(upper.select(*L.LINE_KEY, "line"), L.LINE_KEY)
     counts = C.chunk_word_counts(manifest, upper)
     _, rejected = C.split_tally(counts)
     rejected.write.mode("overwrite").parquet(f"{out}/rejects")
@@ -270,7 +271,7 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
     """
     log_path = f"{root}/call_log"
     m = _manifest(spark, tables)
-    upper = C.uppercase_lines(L.registered_lines(m, _lines(spark, tables))).checkpoint()
+    upper = in_order(C.uppercase_lines(L.registered_lines(m, _lines(spark, tables))).select(*L.LINE_KEY, "line"), L.LINE_KEY)
     store = ResultStore(f"{root}/chunk_results", CHUNK_RESULT_SCHEMA, L.CHUNK_KEY)
     known = store.near(m).select("key", F.lit(False).alias("computed"))
     # what is missing must not change once results are stored
@@ -296,7 +297,7 @@ def reusing_text_job(spark: SparkSession, tables: str, version: str, root: str,
     _, rejected = C.split_tally(counts)
     publish(rejected, root, "rejects")
     archive_root = f"{root}/archive-data/{uuid.uuid4().hex}"
-    contents = A.write_archive(upper.select(*L.LINE_KEY, "line"), L.registered_chunks(m), archive_root)
+    contents = A.write_archive(upper, L.registered_chunks(m), archive_root)
     firsts = (A.read_archive(spark, archive_root).filter(F.col("pos") == 0)
               .select("dataset_id", cut_at_line_break("line").alias("first_line")))
     rows = C.summarize_counts(counts).join(firsts, "dataset_id", "left").join(contents, "dataset_id").select(

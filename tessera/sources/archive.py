@@ -4,7 +4,7 @@ An archive stores a dataset's merged text as rows ``(pos, line)`` split at LF,
 in Parquet, in a folder of its own. Spark's text writer would end every line
 and loses order across part files, so the position is stored next to each
 line; reading back never depends on how the files were split. Positions are
-dense per dataset and computed with a distributed prefix sum, so a dataset that
+dense per dataset and are counted where the lines lie, so a dataset that
 holds a large share of the lines is still written by many tasks.
 
 Folders are named by a checksum of the dataset's id, as an id may be empty or hold
@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import lf_count
-from tessera.operators.positions import prefix_offsets
+from tessera.operators.positions import dense_positions
 from tessera.operators.reuse import follow_pointer, set_pointer
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -40,21 +39,18 @@ def folder_name(dataset_id: Column) -> Column:
 def archive_rows(lines: DataFrame) -> DataFrame:
     """(dataset_id, pos, line): the text of each dataset split at LF with positions.
 
-    ``lines`` holds ``(dataset_id, chunk_id, line_no, line)``; the text of a
-    dataset is its lines in (chunk_id, line_no) order joined by LF.
+    ``lines`` holds ``(dataset_id, chunk_id, line_no, line)`` in that order (see
+    ``in_order``); the text of a dataset is its lines joined by LF.
     """
-    sized = lines.select("dataset_id", "chunk_id", "line_no", "line",
-                         (lf_count("line") + 1).alias("_parts"))
-    placed = prefix_offsets(sized, ["dataset_id"], ["chunk_id", "line_no"], "_parts", "_offset")
-    return placed.select("dataset_id", "_offset",
-                         F.posexplode(F.split("line", "\n", -1)).alias("_part", "line")
-                         ).select("dataset_id", (F.col("_offset") + F.col("_part")).alias("pos"),
-                                  "line")
+    parts = lines.select("dataset_id", F.explode(F.split("line", "\n", -1)).alias("line"))
+    return dense_positions(parts, ["dataset_id"]).select("dataset_id", "pos", "line")
 
 
 def write_archive(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame:
     """Write one archive per dataset under ``root``, replacing any previous archive.
 
+    ``lines`` are sorted by dataset, chunk and line number, as ``in_order`` saves them.
+
     The archive set is written to a fresh folder under ``root`` and then made
     current by a small pointer table, so a rewrite replaces every archive whole
     and a stopped write is never visible. ``datasets`` lists every dataset

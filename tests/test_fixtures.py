@@ -15,7 +15,7 @@ from tessera.operators import chunks as C
 from tessera.operators.calls import call_each
 from tessera.operators.chat import search_arguments
 from tessera.operators.enrich import describe_names, log_score
-from tessera.operators.positions import prefix_offsets
+from tessera.operators.positions import dense_positions, in_order
 from tessera.operators.tools import CALCULATOR_TOOLS, run_one
 from tessera.plans import text_jobs as J
 from tessera.sources.tables import SCHEMAS, read_table
@@ -120,15 +120,19 @@ def test_expand_shortcodes_matches_brute_force(spark, data_root):
         assert r.line in expected
 
 
-def test_prefix_offsets_match_a_running_sum(spark):
+def test_positions_are_dense_in_every_group(spark):
+    """Made-up rows, a few of them to be split in up to three, most of them in one group."""
     rows = [("hot", c, l, (c * 7 + l) % 3 + 1) for c in range(40) for l in range(25)]
-    rows += [("cold", c, 0, 2) for c in range(5)]
-    df = spark.createDataFrame(rows, "g string, c long, l long, s long")
-    got = {(r.g, r.c, r.l): r.offset for r in prefix_offsets(df, ["g"], ["c", "l"], "s", partitions=7).collect()}
+    rows += [("cold", c, 0, 2) for c in range(5)] + [("", 0, 0, 1)]
+    df = spark.createDataFrame(rows, "g string, c long, l long, s long").repartition(3)
+    parts = in_order(df, ["g", "c", "l"], partitions=7).selectExpr("*", "explode(sequence(1, s)) AS k")
+    got = {(r.g, r.c, r.l, r.k): r.at for r in dense_positions(parts, ["g"], "at").collect()}
     total = {}
     for g, c, l, s in sorted(rows):
-        assert got[(g, c, l)] == total.get(g, 0)
-        total[g] = total.get(g, 0) + s
+        for k in range(1, s + 1):
+            assert got.pop((g, c, l, k)) == total.get(g, 0)
+            total[g] = total.get(g, 0) + 1
+    assert not got
 
 
 def _write_tables(spark, folder, manifest_rows, line_rows=()):
