@@ -24,18 +24,31 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return docs.filter(quality.quality_score(model, F.col("text")) >= quality.KEEP_SCORE)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored as (row, doc), with a number of its own for each row.
+
+    Ids may be missing or repeated, so the stages below decide on rows by these numbers.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")), "numbered")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` whose numbers aren't in ``rows`` (doc_id)."""
+    return numbered.join(written(rows.select(F.col("doc_id").alias("row")), "left-out"), "row", "left_anti").select("doc.*")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The first document of each group of near-duplicates; those without an id stay."""
-    groups = neardup.near_duplicates(docs)
-    repeats = written(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each group of near-duplicates, whatever their ids; rows without words are in no group."""
+    numbered = _numbered(docs)
+    groups = neardup.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    return _without(numbered, groups.filter("doc_id <> component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item; those without an id stay."""
-    found = decontamination.contaminated_documents(docs, read_table(spark, tables, "benchmark"))
-    leaks = written(found.filter("n_hit > 0").select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """The rows that hold no passage of a benchmark item."""
+    numbered = _numbered(docs)
+    found = decontamination.contaminated_documents(numbered.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, tables, "benchmark"))
+    return _without(numbered, found.filter("n_hit > 0"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
