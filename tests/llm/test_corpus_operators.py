@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (decontamination, divergence, licences, mixing, neardup, pseudolikelihood, quality, sharding,
@@ -180,6 +181,19 @@ def test_ranker_tells_held_out_documents_apart(spark):
     assert len(held) > 20 and np.mean([(r["s"] >= quality.KEEP_SCORE) == (r["doc_id"] % 2 == 1) for r in held]) > 0.9
 
 
+def test_the_ranker_learns_from_the_lowest_hashes(spark):
+    ids = spark.range(20_000)
+    shares = ids.select(*(F.avg(quality.low_hash(ids["id"], s).cast("int")).alias(str(s)) for s in (0.0, 0.25, 0.9, 1.0, 7.0))).first().asDict()
+    assert all(abs(found - min(1, float(s))) < 0.02 for s, found in shares.items()), shares
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('word ', repeat('x', cast(id % 50 AS int))) AS text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 50 > 25 AS int) AS quality")
+    lowest = docs.orderBy(F.xxhash64("doc_id")).limit(200)
+    some, same = quality.train(docs, labels, max_rows=200), quality.train(lowest, labels)
+    assert all(np.array_equal(a, b) for a, b in zip(some, same))
+    nothing = quality.train(docs.limit(0), labels)
+    assert docs.limit(1).select(quality.quality_score(nothing, docs["text"]).alias("s")).first()["s"] >= 0
+
+
 def test_licences_are_named_and_prose_is_not(spark):
     made = [(1, "Intro\nReleased under the MIT License."), (2, None), (3, "The law of this land is under the version of the public"), (4, "All rights reserved."), (5, "")]
     found = by_id(licences.scan_licences(spark.createDataFrame(made, "doc_id bigint, text string")))
