@@ -4,13 +4,17 @@ Each line is a paragraph, and so are two or three lines in a row, as notices are
 wrapped. Its words and word pairs that occur in any known notice are
 the features of a softmax regression over licence families and an unknown class; the
 rest of its words count against it, by their number. A predicted family holds only if
-the paragraph also has most of one of that family's notices. Scoring is done in
-SQL functions; training, on the few notices below, takes a moment on the driver.
+the paragraph also has most of one of that family's notices. "Not licensed under ..." is
+no notice: such pairs of words are features too. The chances are calibrated on notices
+held out from training. Scoring is done in SQL functions; training, on the notices
+below, takes a moment on the driver.
 SPDX tags name their licences formally and are read as such.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +23,43 @@ from tessera.llm.divergence import let
 from tessera.sources.tables import read_table
 
 UNKNOWN = "unknown"
-#: Usual short notices of each family.
+#: Usual notices, headings and opening sentences of each family.
 NOTICES = {
     "Apache": ("Licensed under the Apache License, Version 2.0", "This file is distributed under the Apache License 2.0",
-               "you may not use this file except in compliance with the Apache License"),
+               "you may not use this file except in compliance with the Apache License", "Apache License Version 2.0, January 2004",
+               "This project is released under the Apache 2.0 license"),
     "BSD": ("Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Use of this source code is governed by a BSD-style license"),
-    "CC": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "Released under CC BY-SA 4.0"),
+            "Use of this source code is governed by a BSD-style license", "BSD 2-Clause License", "Distributed under the terms of the BSD License"),
+    "CC": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "Released under CC BY-SA 4.0",
+           "Creative Commons Attribution-ShareAlike License", "Content is available under CC BY-SA 3.0"),
+    "EPL": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License v1.0",
+            "Licensed under the Eclipse Public License"),
     "GPL": ("This work is licensed under the GNU General Public License, version 3", "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-            "Released under the GPL version 2"),
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License"),
-    "public domain": ("This work is dedicated to the public domain under CC0 1.0", "This is free and unencumbered software released into the public domain"),
+            "Released under the GPL version 2", "GNU General Public License Version 3, 29 June 2007", "GNU Lesser General Public License", "GNU Affero General Public License",
+            "Distributed under the GNU GPL v3"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "Licensed under the ISC License", "The ISC License"),
+    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "The MIT License", "Distributed under the terms of the MIT license"),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License", "Mozilla Public License Version 2.0"),
+    "public domain": ("This work is dedicated to the public domain under CC0 1.0", "This is free and unencumbered software released into the public domain",
+                      "The author has placed this work in the public domain"),
     "reserved": ("All rights reserved", "Copyright all rights reserved", "No part of this publication may be reproduced without permission"),
 }
 #: Sentences with words of such notices that aren't any.
 OTHERS = ("", "The driver lost his license under the new version of the law", "This work is distributed to the public in general", "Released under pressure, all the files are free",
           "The terms of the source are subject to change", "All the rights of the people were reserved for the few", "a copy of the form of the version is this",
-          "He was granted permission to use any part of this", "to the and of in is it by for with under this all", "be may not use code is a free person")
+          "He was granted permission to use any part of this", "to the and of in is it by for with under this all", "be may not use code is a free person",
+          "The public was free to use the software for any purpose", "The author made the materials available to the public in June", "The eclipse was seen in general by the public",
+          "We compared the MIT License with the Apache License and the GNU General Public License in class", "Creative people hold their commons in common",
+          "Any person may copy the program for a fee", "The domain of the program is public work", "His fishing license was placed in the file")
+#: How sentences around a notice begin.
+BEFORE = ("", "copyright 2020 the authors ", "this project is ", "the code of our library is ", "you should know that ")
+#: What turns a notice into its opposite when it stands before one of the verbs; "t" ends words like "isn't".
+NEGATIONS, VERBS = ("not", "never", "t", "longer"), ("licensed", "released", "distributed", "available", "dedicated", "made", "governed")
 #: Words of notices that any text has. No notice is made of them to a half, so a paragraph without other words of notices isn't one.
-FUNCTION_WORDS = frozenset("a all and any are be by can for forms from in is it may no not of or person the this to under with you".split())
+FUNCTION_WORDS = frozenset("a all and any are author be by can fee for forms from has in is it january june made may no not of or person the this to under with you".split())
 #: Families by the first word of an SPDX licence identifier.
-SPDX = {"apache": "Apache", "bsd": "BSD", "0bsd": "BSD", "cc": "CC", "gpl": "GPL", "lgpl": "GPL", "agpl": "GPL", "mit": "MIT", "mpl": "MPL",
+SPDX = {"apache": "Apache", "bsd": "BSD", "0bsd": "BSD", "cc": "CC", "epl": "EPL", "gpl": "GPL", "lgpl": "GPL", "agpl": "GPL", "isc": "ISC", "mit": "MIT", "mpl": "MPL",
         "cc0": "public domain", "unlicense": "public domain"}
 #: Lines that a wrapped notice is looked for in at once.
 WRAPPED = 3
@@ -52,30 +71,65 @@ def terms(text: str) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def train(steps: int = 400, rate: float = 1.0, penalty: float = 1e-3) -> tuple[dict[str, list[float]], list[float], list[float]]:
-    """(weights by term, weights of the share of other words, biases), each with one number per class.
+def _examples() -> list[tuple[int, str, int]]:
+    """(notice, text, class): notices, alone and inside a sentence, their opposites, and sentences that aren't notices."""
+    made, unknown = [], len(NOTICES)
+    for c, own in enumerate(NOTICES.values()):
+        for n in own:
+            k = len(made)
+            made += [(k, f"{before}{n}{after}", c) for before in BEFORE for after in ("", " see the file for details")]
+            words = n.lower().split()
+            made += [(k, " ".join([*words[:i], no, *words[i:]]), unknown) for i, w in enumerate(words) if w in VERBS for no in NEGATIONS]
+    return made + [(len(made) + k, t, unknown) for k, t in enumerate(OTHERS) for _ in range(4)]
 
-    Examples are the notices, alone and inside a sentence, and sentences that aren't notices.
-    """
-    classes = [*NOTICES, UNKNOWN]
-    vocabulary = {t: k for k, t in enumerate(sorted({t for texts in NOTICES.values() for n in texts for t in terms(n)}))}
-    examples = [(f"{before}{n}{after}", classes.index(c)) for c, texts in NOTICES.items() for n in texts
-                for before in ("", "copyright 2020 the authors ") for after in ("", " see the file for details")]
-    examples += [(t, len(classes) - 1) for t in OTHERS for _ in range(4)]
-    x, y = np.zeros((len(examples), len(vocabulary) + 1)), np.eye(len(classes))[[c for _, c in examples]]
-    for row, (text, _) in zip(x, examples):
-        found = terms(text)
-        for t in found:
-            if t in vocabulary:
-                row[vocabulary[t]] = 1
+
+def _measured(texts: list[str], vocabulary: dict[str, int]) -> np.ndarray:
+    """A row per text: which terms it has, and the share of its other terms."""
+    x = np.zeros((len(texts), len(vocabulary) + 1))
+    for row, found in zip(x, map(terms, texts)):
+        row[[vocabulary[t] for t in found if t in vocabulary]] = 1
         row[-1] = sum(t not in vocabulary for t in found) / max(1, len(found))
-    w, b = np.zeros((x.shape[1], len(classes))), np.zeros(len(classes))
+    return x
+
+
+def _fit(examples: list[tuple[int, str, int]], steps: int, rate: float, penalty: float) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    """(column of each term, weights, biases) of a softmax regression."""
+    unknown = len(NOTICES)
+    known = {t for _, text, c in examples if c < unknown for t in terms(text)} & {t for own in NOTICES.values() for n in own for t in terms(n)}
+    vocabulary = {t: k for k, t in enumerate(sorted(known | {f"{no} {verb}" for no in NEGATIONS for verb in VERBS}))}
+    x, y = _measured([t for _, t, _ in examples], vocabulary), np.eye(unknown + 1)[[c for *_, c in examples]]
+    w, b = np.zeros((x.shape[1], unknown + 1)), np.zeros(unknown + 1)
     for _ in range(steps):
-        z = x @ w + b
-        p = np.exp(z - z.max(1, keepdims=True))
-        slope = (p / p.sum(1, keepdims=True) - y) / len(x)
+        slope = (_chances(x @ w + b) - y) / len(x)
         w -= rate * (x.T @ slope + penalty * w)
         b -= rate * slope.sum(0)
+    return vocabulary, w, b
+
+
+def _chances(z: np.ndarray) -> np.ndarray:
+    p = np.exp(z - z.max(1, keepdims=True))
+    return p / p.sum(1, keepdims=True)
+
+
+@cache
+def train(steps: int = 600, rate: float = 2.0, penalty: float = 1e-4, folds: int = 4) -> tuple[dict[str, list[float]], list[float], list[float]]:
+    """(weights by term, weights of the share of other words, biases), each with one number per class.
+
+    Each fold of the notices is judged by a model of the others. All weights are then divided
+    by the number that makes those chances fit best, so that a chance of one half means
+    as much for wordings that were not learned from.
+    """
+    examples, scores, classes = _examples(), [], []
+    place = {k: i for i, k in enumerate(dict.fromkeys(k for k, *_ in examples))}
+    for fold in range(folds):
+        held = [e for e in examples if place[e[0]] % folds == fold]
+        vocabulary, w, b = _fit([e for e in examples if place[e[0]] % folds != fold], steps, rate, penalty)
+        scores.append(_measured([t for _, t, _ in held], vocabulary) @ w + b)
+        classes += [c for *_, c in held]
+    z, rows = np.concatenate(scores), np.arange(len(classes))
+    heat = min(np.geomspace(0.25, 4, 33), key=lambda h: -np.log(_chances(z / h)[rows, classes] + 1e-12).sum())
+    vocabulary, w, b = _fit(examples, steps, rate, penalty)
+    w, b = w / heat, b / heat
     return {t: w[k].round(6).tolist() for t, k in vocabulary.items()}, w[-1].round(6).tolist(), b.round(6).tolist()
 
 
@@ -89,7 +143,7 @@ def notices(text: Column, min_chance: float, min_cover: float) -> Column:
     classes = [*NOTICES, UNKNOWN]
     by_term = F.create_map(*(c for t, w in weights.items() for c in (F.lit(t), _numbers(w))))
     templates = F.array(*(F.array(*(F.array(*map(F.lit, sorted(set(terms(n))))) for n in NOTICES[c])) for c in NOTICES), F.array().cast("array<array<string>>"))
-    single = {w for t in weights for w in t.split()}
+    single = {w for own in NOTICES.values() for n in own for w in terms(n) if " " not in w}
 
     def judged(words: Column) -> Column:
         pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))

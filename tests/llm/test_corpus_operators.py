@@ -214,6 +214,18 @@ def test_wrapped_notices_and_tags_are_licences(spark):
         assert sum(set(t.split()) <= licences.FUNCTION_WORDS for t in own) < 0.5 * len(own), notice
 
 
+def test_licences_are_told_by_wordings_not_learned_from(spark):
+    """Made-up and common wordings, none of them among the notices that the classifier learns from."""
+    made = {"The MIT License (MIT)": "MIT", "This project is licensed under the terms of the MIT license.": "MIT", "GNU GENERAL PUBLIC LICENSE\nVersion 3": "GPL",
+            "Text is available under the Creative Commons Attribution-ShareAlike License": "CC", "ISC License (ISC)": "ISC", "The code is released under the Eclipse Public License": "EPL",
+            "This library is distributed under the Mozilla Public License 2.0": "MPL", "This work is not licensed under the MIT License": "unknown",
+            "The tool was never released under the Apache License, Version 2.0": "unknown", "It isn't distributed under the GNU General Public License": "unknown",
+            "The general public may see the eclipse for free in June": "unknown", "Her license to work as a driver was no longer available": "unknown"}
+    assert not set(made) & {n for own in licences.NOTICES.values() for n in own}
+    found = by_id(licences.scan_licences(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")))
+    assert {t: found[k]["licence"] for k, t in enumerate(made)} == made
+
+
 def test_prose_is_likelier_than_the_same_letters_shuffled(spark, docs):
     letters = np.array(list(prose(99, 200)))
     np.random.default_rng(0).shuffle(letters)
