@@ -4,7 +4,7 @@ Strings of ``length`` bytes that are equal also have the same smallest gram in t
 (their anchor). Only anchors seen in two documents or more can belong to a repeat, so
 the text around the others is left alone. Around the rest, stretches of text are sent
 to the shard of their anchor, where all equal strings meet. Each shard sorts its
-suffixes by prefix doubling, refining only groups that are still tied, and reads off
+suffixes word by word, going on only with those that are still tied, and reads off
 the ranks which suffixes share ``length`` bytes and the smallest document that has them.
 
 Texts and stretches travel packed and compressed, many to a row. Copies of a whole text
@@ -29,6 +29,8 @@ from tessera.session import shuffle_partitions
 from tessera.sources.tables import read_table
 
 GRAM = 20
+#: Bytes of text in each part, which a task holds in memory.
+PART_BYTES = 16 << 20
 #: Shards for each part of the texts; a shard's suffixes are sorted in memory.
 SHARDS = 8
 PACKED_TEXTS = "bucket int, docs binary, sizes binary, texts binary"
@@ -46,49 +48,43 @@ def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     if len(data) < length:
         return none, none, none, none.astype(np.uint64)
     p, down = prefix_hashes(data)
-    grams = mix((p[GRAM:] - p[:-GRAM]) * down[: len(data) - GRAM + 1])
+    grams = (p[GRAM:] - p[:-GRAM]) * down[: len(data) - GRAM + 1]
     least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     width, span = length - GRAM + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[: len(data) - length + 1], least[width - span :][: len(data) - length + 1])
-    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(at) - 1), np.diff(at))[: len(place)]
-    start = np.flatnonzero(at[1:][text] - np.arange(len(place)) >= length)
-    if not len(start):
-        return none, none, none, none.astype(np.uint64)
-    new = np.concatenate([[True], (place[start][1:] != place[start][:-1]) | (text[start][1:] != text[start][:-1])])
-    first = start[new]
-    last = start[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(start) - 1]])]
-    return text[first], first, last, grams[place[first]]
-
-
-def rank_suffixes(data: np.ndarray, length: int) -> np.ndarray:
-    """For each place, the rank of the ``length`` bytes from there (zeros follow the end): equal strings, equal ranks."""
-    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    key = np.zeros(len(data) + length, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | padded[k : k + len(key)]
-    _, rank, counts = np.unique(key, return_inverse=True, return_counts=True)
-    depth = 8
-    while depth < length:
-        # twice the depth, or the overlap that ends at the wanted length
-        step = min(depth, length - depth)
-        later = np.concatenate([rank[step:], np.zeros(step, rank.dtype)])
-        # ranks with room for the members of each tied group, which are then told apart
-        first = np.cumsum(counts) - counts
-        tied = np.flatnonzero(counts[rank] > 1)
-        pairs, finer, sizes = np.unique(rank[tied] << 32 | later[tied], return_inverse=True, return_counts=True)
-        begin = np.cumsum(sizes) - sizes
-        _, lead = np.unique(pairs >> 32, return_index=True)
-        base = begin[lead][np.searchsorted(pairs[lead] >> 32, pairs >> 32)]
-        new = first[pairs >> 32] + begin - base
-        rank = first[rank]
-        rank[tied] = new[finer]
-        counts = np.bincount(rank)
-        depth += step
-    return rank[: len(data)]
+    # a run begins where the place of the anchor changes and where a text begins
+    new = np.ones(len(least), bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:])
+    new[at[at < len(new)]] = True
+    first = np.flatnonzero(new)
+    text = np.searchsorted(at, first, "right") - 1
+    last = np.minimum(np.append(first[1:], len(new)) - 1, at[1:][text] - length)
+    inside = first <= last
+    text, first, last = text[inside], first[inside], last[inside]
+    return text, first, last, mix(grams[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)])
+
+
+def rank_suffixes(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """For each place in ``start``, the rank of the ``length`` bytes from there: equal strings, equal ranks."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    word = lambda places: words[places].view(">u8").ravel().astype(np.uint64)
+    key = word(start)
+    order = np.argsort(key)
+    new = np.ones(len(order), bool)
+    new[1:] = np.diff(key[order]) != 0
+    # the last word ends where the string does, and may overlap the one before
+    for depth in (*range(8, length - 8, 8), length - 8):
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        group, key = np.cumsum(new)[tied], word(start[order[tied]] + depth)
+        finer = np.lexsort((key, group))
+        order[tied], key = order[tied][finer], key[finer]
+        new[tied[1:]] |= np.diff(key) != 0
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(new) - 1
+    return rank
 
 
 def _squeezed(data: bytes) -> bytes:
@@ -111,12 +107,19 @@ def _slices(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.repeat(begin - at[:-1], sizes) + np.arange(at[-1])]
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in pieces(batches):
         data, at = utf8(rows.column("text"))
         whole = data.tobytes()
         prints = [hashlib.blake2b(whole[a:b], digest_size=16).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-        yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "print": pa.array(prints, pa.binary())})
+        yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "print": pa.array(prints, pa.binary()), "size": np.diff(at)})
 
 
 def _pack_texts(parts: int):
@@ -143,7 +146,8 @@ def _stretches(parts: int, length: int):
         known = unpack(flagged, "tokens", np.uint32).astype(np.uint64) | np.repeat(flagged.column("part").to_numpy().astype(np.uint64), tokens) << np.uint64(32)
         owner = np.repeat(unpack(flagged, "docs", np.int64), unpack(flagged, "counts", np.uint32))
         copies = owner[np.repeat(flagged.column("part").to_numpy() < 0, tokens)]
-        known = np.unique(mix(known ^ mix(owner.view(np.uint64))))
+        known = np.sort(mix(known ^ mix(owner.view(np.uint64))))
+        copies = np.unique(copies)
         out, begin = [], 0
         while begin < len(ids):
             end = max(begin + 1, int(np.searchsorted(at, at[begin] + PIECE_BYTES, "right")) - 1)
@@ -151,7 +155,7 @@ def _stretches(parts: int, length: int):
             text, first, last, anchor = anchors(own, places, length)
             token = anchor & np.uint64(0xFFFFFFFF) | (anchor >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)
             doc = ids[begin:end][text]
-            kept = np.isin(mix(token ^ mix(doc.view(np.uint64))), known) & ~np.isin(doc, copies)
+            kept = _among(mix(token ^ mix(doc.view(np.uint64))), known) & ~_among(doc, copies)
             text, first, last, anchor, doc = text[kept], first[kept], last[kept], anchor[kept], doc[kept]
             shard = (mix(anchor) % np.uint64(SHARDS * parts)).astype(np.int32)
             key = stretch_keys(own, first, last + length)
@@ -187,16 +191,16 @@ def _match(parts: int, length: int):
         data, at = _slices(data, at[lead], sizes[lead]), _places(sizes[lead])
         smallest = np.full(len(lead), np.iinfo(np.int64).max)
         np.minimum.at(smallest, which, doc)
-        rank = rank_suffixes(data, length)
-        owner = np.repeat(np.arange(len(lead)), np.diff(at))
-        start = np.flatnonzero(at[1:][owner] - np.arange(len(data)) >= length)
-        first_doc = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first_doc, rank[start], smallest[owner[start]])
-        # each document's strings, against the first document that has them
+        # the strings of each distinct stretch, and the first document that has them
         n = np.diff(at) - length + 1
+        strings, owner = _places(n), np.repeat(np.arange(len(lead)), n)
+        rank = rank_suffixes(data, np.arange(len(owner)) + (at[:-1] - strings[:-1])[owner], length)
+        first_doc = np.full(len(rank), np.iinfo(np.int64).max)
+        np.minimum.at(first_doc, rank, smallest[owner])
+        # each document's strings, against the first document that has them
         row = np.repeat(np.arange(len(doc)), n[which])
         within = np.arange(len(row)) - np.repeat(_places(n[which])[:-1], n[which])
-        gone = first_doc[rank[at[which][row] + within]] < doc[row]
+        gone = first_doc[rank][strings[which][row] + within] < doc[row]
         row, within = row[gone], within[gone]
         new = np.ones(len(row), bool)
         new[1:] = (np.diff(row) != 0) | (np.diff(within) != 1)
@@ -249,7 +253,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     n_removed, n_spans and kept, the remaining bytes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known, parts = docs.filter("doc_id is not null"), max(64, shuffle_partitions(docs.sparkSession))
+    known = docs.filter("doc_id is not null")
+    prints = written(known.mapInArrow(_fingerprints, "doc_id bigint, print binary, size bigint"), "fingerprints")
+    # parts keep their size however large the corpus is
+    parts = max(64, shuffle_partitions(docs.sparkSession), (prints.agg(F.sum("size")).first()[0] or 0) // PART_BYTES)
 
     def anchor_tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         text, _, _, anchor = anchors(*utf8(rows.column("text")), length)
@@ -263,7 +270,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def packed(ids: pa.Array) -> pa.Array:
         return pa.array([i.to_bytes(8, "little", signed=True) for i in ids.to_pylist()], pa.binary())
 
-    prints = written(known.mapInArrow(_fingerprints, "doc_id bigint, print binary"), "fingerprints")
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
     copies = written(prints.join(firsts, "print").filter("doc_id > first_id").select(bucket("doc_id").alias("bucket"), packed("doc_id").alias("docs")).distinct(), "copies")
 

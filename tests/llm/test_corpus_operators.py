@@ -73,6 +73,15 @@ def test_repeated_strings_match_every_window(docs):
     assert {k: (r["n_bytes"], r["n_removed"], bytes(r["kept"])) for k, r in by_id(substrings.remove_repeats(docs)).items()} == expected
 
 
+def test_chosen_suffixes_are_ranked_by_their_next_bytes():
+    data = np.random.default_rng(5).integers(97, 99, 3000).astype(np.uint8)
+    data[1500:2500] = data[:1000]
+    start = np.arange(0, 2900, 3)
+    strings = [data[k : k + 50].tobytes() for k in start]
+    order = {text: rank for rank, text in enumerate(sorted(set(strings)))}
+    assert substrings.rank_suffixes(data, start, 50).tolist() == [order[text] for text in strings]
+
+
 def test_benchmark_passages_are_found_exactly(spark, docs):
     items = [(1, " ".join(prose(30, 60).split()[5:25])), (2, "one"), (3, None), (None, ""), (4, "never seen words"), (1, prose(31, 12))]
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
