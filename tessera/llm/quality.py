@@ -4,11 +4,14 @@ By the Bradley-Terry model, the chance that document a beats b is the logistic o
 the difference of their utilities. A utility here is linear in features of the
 whole text, so the model is a logistic regression on feature differences. The
 threshold is a quantile of the utilities: as many labelled documents fall below it
-as are labelled bad.
+as are labelled bad. All labelled documents are learned from, in groups that tasks
+work on side by side.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bytewords import NOT_SPACE, find_words, pieces, utf8
+from tessera.llm.storage import written
 from tessera.sources.tables import read_table
 
 _B = np.arange(256)
@@ -26,6 +30,9 @@ _STOP = np.isin(_B, [ord(c) for c in ".,;:?'-"])
 #: Kinds of bytes whose share of a text is a feature; the last kind is symbols.
 _KINDS = (_UPPER, _DIGIT, _WIDE, _STOP, NOT_SPACE & ~(_LETTER | _DIGIT | _STOP))
 KEEP_SCORE = 0.7
+#: Labelled documents that are compared with each other in one task, and how many of each label at least.
+GROUP_ROWS, LEAST_ROWS = 20_000, 100
+GROUPS = pa.schema([("group", pa.int64()), *((c, pa.binary()) for c in ("good", "own", "x"))])
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -58,24 +65,88 @@ class Ranker(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(utility, -50, 50)))
 
 
-def fit_ranker(x: np.ndarray, good: np.ndarray, pairs: int = 100_000, steps: int = 30, penalty: float = 1e-3, seed: int = 0) -> Ranker:
-    """Learn utilities from random pairs of a good and a bad row by Newton's method.
+def pack_group(rows: pa.Table) -> pa.Table:
+    """The measured rows of one group in one row, in an order of their own."""
+    x = np.array(rows.column("x").to_pylist(), float)
+    good, own, place = (rows.column(c).to_numpy() for c in ("good", "own", "hash"))
+    order = np.lexsort((*x.T, good, place))
+    return pa.table({"group": rows.column("group")[:1], "good": [good[order].tobytes()], "own": [own[order].tobytes()], "x": [x[order].tobytes()]}, GROUPS)
 
-    With rows of one label only there are no pairs: every score is then 1 or 0.
+
+class Labelled(NamedTuple):
+    """One group of labelled documents; ``own`` are those that count in no other group."""
+
+    number: int
+    good: np.ndarray
+    own: np.ndarray
+    x: np.ndarray
+
+
+def _each(groups: DataFrame, make: Callable[[Labelled], np.ndarray]) -> np.ndarray:
+    """The sum of what ``make`` gives for each group, always added in the same order."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _unpacked(batches):
+            yield pa.RecordBatch.from_pydict({"group": [group.number], "made": [make(group).astype(float).tobytes()]})
+
+    made = groups.mapInArrow(work, "group bigint, made binary").collect()
+    return np.sum([np.frombuffer(r["made"]) for r in sorted(made, key=lambda r: r["group"])], axis=0)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Labelled]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            good, own, x = (np.frombuffer(batch.column(c)[k].as_buffer(), kind) for c, kind in (("good", bool), ("own", bool), ("x", float)))
+            yield Labelled(batch.column("group")[k].as_py(), good, own, x.reshape(len(good), -1))
+
+
+def fit_ranker(groups: DataFrame, pairs: int = 100_000, steps: int = 30, penalty: float = 1e-3, seed: int = 0) -> Ranker:
+    """Learn utilities from random pairs of a good and a bad row of each group by Newton's method.
+
+    Every row is in as many pairs as the others of its label. With rows of one label
+    only there are no pairs: every score is then 1 or 0.
     """
-    if not len(x) or good.all() or not good.any():
-        return Ranker(np.zeros(x.shape[1]), np.zeros(x.shape[1]), -50.0 if good.all() else 50.0)
-    mean, spread = x.mean(0), x.std(0) + 1e-9
-    z, rng = (x - mean) / spread, np.random.default_rng(seed)
-    gap = z[rng.choice(np.flatnonzero(good), pairs)] - z[rng.choice(np.flatnonzero(~good), pairs)]
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
+    n, n_good, *sums = _each(groups, lambda g: np.concatenate([[g.own.sum(), (g.own & g.good).sum()], g.x[g.own].sum(0), (g.x[g.own] ** 2).sum(0)]))
+    size = len(sums) // 2
+    if n_good in (0, n):
+        return Ranker(np.zeros(size), np.zeros(size), -50.0 if n_good else 50.0)
+    mean = np.array(sums[:size]) / n
+    spread = np.sqrt(np.maximum(0, np.array(sums[size:]) / n - mean**2)) + 1e-9
+    w = np.zeros(size)
+
+    def slopes(group: Labelled) -> np.ndarray:
+        """Number of pairs, slope and curvature at ``w``."""
+        if group.good.all() or not group.good.any():
+            return np.zeros(1 + size + size * size)
+        rng = np.random.default_rng([seed, group.number])
+        better, worse = (rng.permutation(np.resize(np.flatnonzero(side), max(pairs, len(group.good)))) for side in (group.good, ~group.good))
+        gap = (group.x[better] - group.x[worse]) / spread
         lose = 1 / (1 + np.exp(np.clip(gap @ w, -50, 50)))
-        slope = gap.T @ lose / pairs - penalty * w
-        bend = (gap * (lose * (1 - lose))[:, None]).T @ gap / pairs + penalty * np.eye(len(w))
-        w += np.linalg.solve(bend, slope)
-    utility = z @ w
-    return Ranker(mean, w / spread, float(np.quantile(utility, 1 - good.mean())))
+        return np.concatenate([[len(gap)], gap.T @ lose, ((gap * (lose * (1 - lose))[:, None]).T @ gap).ravel()])
+
+    for _ in range(steps):
+        met, *sums = _each(groups, slopes)
+        slope, bend = np.array(sums[:size]) / met - penalty * w, np.reshape(sums[size:], (size, size)) / met + penalty * np.eye(size)
+        move = np.linalg.solve(bend, slope)
+        w = w + move
+        if np.abs(move).max() < 1e-4:
+            break
+    return Ranker(mean, w / spread, _threshold(groups, mean, w / spread, n - n_good))
+
+
+def _threshold(groups: DataFrame, mean: np.ndarray, weights: np.ndarray, n_bad: float) -> float:
+    """The utility that ``n_bad`` of all rows lie below, to a thousandth."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _unpacked(batches):
+            steps, rows = np.unique(np.floor(1000 * np.clip((group.x[group.own] - mean) @ weights, -50, 50)).astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"step": steps, "n": rows})
+
+    found = sorted(groups.mapInArrow(count, "step bigint, n bigint").groupBy("step").agg(F.sum("n").alias("n")).collect())
+    steps, below = np.array([r["step"] for r in found]), np.cumsum([r["n"] for r in found])
+    k = int(np.abs(below - n_bad).argmin())
+    # the middle of the gap that follows
+    return float(steps[k] + 1 + steps[min(k + 1, len(steps) - 1)]) / 2000
 
 
 def per_text(make, texts: pa.Array) -> np.ndarray:
@@ -88,11 +159,11 @@ def low_hash(doc_id: Column, share: float) -> Column:
     return F.xxhash64(doc_id) <= F.lit(min(2**63 - 1, int((share - 0.5) * 2.0**64)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Ranker:
-    """Fit on labelled rows: docs (doc_id, text), labels (doc_id, quality 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, group_rows: int = GROUP_ROWS) -> Ranker:
+    """Fit on all labelled rows: docs (doc_id, text), labels (doc_id, quality 0 or 1).
 
-    At most ``max_rows`` of them are used, those with the lowest hashes of their ids. Only
-    texts with hashes as low as that are measured.
+    They are compared in groups of about ``group_rows``. Rows of a rare label are in
+    several groups, so that each has some to compare with.
     """
 
     @F.arrow_udf("array<double>")
@@ -100,12 +171,18 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Ranker:
         return pa.array(list(per_text(features, texts)), pa.list_(pa.float64()))
 
     known = labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality")
-    share = 1.2 * max_rows / max(1, docs.select("doc_id").join(known, "doc_id").count())
-    chosen = docs.filter(low_hash(F.col("doc_id"), share)).join(known.filter(low_hash(F.col("doc_id"), share)), "doc_id")
-    rows = (chosen.select("doc_id", "quality", measured(F.col("text").cast("string")).alias("x"))
-            .orderBy(F.xxhash64("doc_id"), "quality", "x").limit(max_rows).collect())
-    x = np.array([r["x"] for r in rows]).reshape(len(rows), -1) if rows else features(pa.array([""]))[:0]
-    return fit_ranker(x, np.array([r["quality"] == 1 for r in rows], bool))
+    rows = written(docs.join(known, "doc_id").select(F.xxhash64("doc_id").alias("hash"), (F.col("quality") == 1).alias("good"), measured(F.col("text").cast("string")).alias("x")),
+                   "quality-features")
+    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    if not counts:
+        size = features(pa.array([""])).shape[1]
+        return Ranker(np.zeros(size), np.zeros(size), -50.0)
+    n = math.ceil(sum(counts.values()) / group_rows)
+    copies = {good: min(n, math.ceil(LEAST_ROWS * n / count)) for good, count in counts.items()}
+    times = F.when(F.col("good"), F.lit(copies.get(True, 1))).otherwise(F.lit(copies.get(False, 1)))
+    dealt = (rows.withColumn("copy", F.explode(F.sequence(F.lit(0), times - 1)))
+             .select("hash", "good", "x", (F.col("copy") == 0).alias("own"), ((F.pmod("hash", F.lit(n)) + F.col("copy")) % n).cast("long").alias("group")))
+    return fit_ranker(written(dealt.groupBy("group").applyInArrow(pack_group, "group bigint, good binary, own binary, x binary"), "quality-groups"))
 
 
 def quality_score(model: Ranker, text: Column) -> Column:

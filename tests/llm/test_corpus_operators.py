@@ -197,8 +197,14 @@ def test_the_ranker_learns_from_the_lowest_hashes(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('word ', repeat('x', cast(id % 50 AS int))) AS text")
     labels = docs.selectExpr("doc_id", "cast(doc_id % 50 > 25 AS int) AS quality")
     lowest = docs.orderBy(F.xxhash64("doc_id")).limit(200)
-    some, same = quality.train(docs, labels, max_rows=200), quality.train(lowest, labels)
-    assert all(np.array_equal(a, b) for a, b in zip(some, same))
+    model, few = quality.train(docs, labels, group_rows=200), quality.train(lowest, labels)
+    measured = quality.features(pa.array([r["text"] for r in docs.collect()]))
+    assert np.allclose(model.mean, measured.mean(0)) and not np.allclose(few.mean, measured.mean(0))
+    # all 3000 rows are learned from, those of the lowest hashes and all others
+    scored = docs.join(labels, "doc_id").select("quality", quality.quality_score(model, docs["text"]).alias("s")).collect()
+    assert all((r["s"] >= quality.KEEP_SCORE) == (r["quality"] == 1) for r in scored)
+    again = quality.train(docs.repartition(5), labels, group_rows=200)
+    assert all(np.array_equal(a, b) for a, b in zip(model, again))
     nothing = quality.train(docs.limit(0), labels)
     assert docs.limit(1).select(quality.quality_score(nothing, docs["text"]).alias("s")).first()["s"] >= 0
 
