@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from tessera.session import saved
 DEFAULT_LIMIT = 3
 #: Characters of query text in one automaton, which takes some 100 bytes for each.
 PART_CHARS = 1_000_000
+#: Matches that a task holds before it passes them on.
+PAIRS = 100_000
 # Parts in which the matches of one text are ranked first.
 SALTS = 64
 
@@ -44,24 +47,38 @@ def contains_text(lq: Column) -> Column:
             | F.coalesce(F.contains(F.col("_lb"), lq), F.lit(False)))
 
 
-def _scan(corpus: DataFrame, texts: list[str]) -> DataFrame:
-    """(lq, doc_id) for the documents that hold one of the non-empty ``texts``."""
-    shared = corpus.sparkSession.sparkContext.broadcast(texts)
+def _scan(corpus: DataFrame, texts: list[str], most: list[int] | None = None) -> DataFrame:
+    """(lq, doc_id) for the documents that hold one of the non-empty ``texts``.
+
+    With ``most``, matches of a text beyond so many of smaller doc_ids in the same batch of documents may be left out.
+    """
+    shared = corpus.sparkSession.sparkContext.broadcast((texts, most))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, most = shared.value
         automaton = ahocorasick.Automaton()
-        for k, text in enumerate(shared.value):
+        for k, text in enumerate(texts):
             automaton.add_word(text, k)
         automaton.make_automaton()
-        known = pa.array(shared.value, pa.string())
+        known = pa.array(texts, pa.string())
         for batch in batches:
+            batch, left = batch.take(pc.sort_indices(batch.column("doc_id"), null_placement="at_start")), list(most or ())
+            pairs = lambda: pa.RecordBatch.from_arrays([known.take(pa.array(found, pa.int64())), batch.column("doc_id").take(pa.array(documents, pa.int64()))],
+                                                       ["lq", "doc_id"])
             documents, found = [], []
-            for at, fields in enumerate(zip(*(batch.column(c).to_pylist() for c in ("_lt", "_lb")))):
+            for at in range(batch.num_rows):
+                fields = (batch.column(c)[at].as_py() for c in ("_lt", "_lb"))
                 hits = {k for field in fields if field for _, k in automaton.iter(field)}
+                if most:
+                    hits = [k for k in hits if left[k] > 0]
+                    for k in hits:
+                        left[k] -= 1
                 documents += [at] * len(hits)
                 found += hits
-            yield pa.RecordBatch.from_arrays([known.take(pa.array(found, pa.int64())), batch.column("doc_id").take(pa.array(documents, pa.int64()))],
-                                             ["lq", "doc_id"])
+                if len(found) >= PAIRS:
+                    yield pairs()
+                    documents, found = [], []
+            yield pairs()
 
     return corpus.select("doc_id", "_lt", "_lb").mapInArrow(find, "lq string, doc_id bigint")
 
@@ -69,19 +86,22 @@ def _scan(corpus: DataFrame, texts: list[str]) -> DataFrame:
 def match_texts(texts: DataFrame, corpus: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """(lq, doc_id) for every distinct lower-cased query text ``lq`` and its matches.
 
-    Texts are searched in parts of about ``part_chars`` characters. The empty text is in
+    If ``texts`` has a column ``most``, only so many matches of a text, those of the smallest
+    doc_ids, are sure to be among them. Texts are searched in parts of about ``part_chars`` characters. The empty text is in
     every document with a title or a body.
     """
     lq = F.col("lq")
-    asked = saved(texts.select("lq").distinct())
+    limited = "most" in texts.columns
+    asked = saved(texts.groupBy("lq").agg(F.max("most").alias("most")) if limited else texts.select("lq").distinct())
     chars = asked.agg(F.sum(F.length(lq))).first()[0] or 0
     parts = math.ceil(chars / part_chars)
     anything = corpus.filter(F.col("_lt").isNotNull() | F.col("_lb").isNotNull())
     found = anything.select(F.lit("").alias("lq"), "doc_id").join(asked.filter(lq == ""), "lq", "left_semi")
     for part in range(parts):
         some = asked.filter((lq != "") & (F.pmod(F.xxhash64(lq), F.lit(parts)) == part))
-        held = [r["lq"] for r in some.collect()]
-        found = found.unionByName(_scan(corpus, held)) if held else found
+        held = some.collect()
+        if held:
+            found = found.unionByName(_scan(corpus, [r["lq"] for r in held], [r["most"] for r in held] if limited else None))
     return found
 
 
@@ -91,7 +111,7 @@ def ranked_matches(texts: DataFrame, corpus: DataFrame) -> DataFrame:
     The matches of a common text are first cut down in parts, so that few are left to rank together.
     """
     part = Window.partitionBy("lq", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).orderBy("doc_id")
-    m = (match_texts(texts.select("lq"), corpus).join(texts, "lq").withColumn("_place", F.row_number().over(part))
+    m = (match_texts(texts, corpus).join(texts, "lq").withColumn("_place", F.row_number().over(part))
          .filter(F.col("_place") <= F.col("most")).select("lq", "doc_id"))
     return m.withColumn("rank", F.row_number().over(
         Window.partitionBy("lq").orderBy("doc_id")).cast("int"))

@@ -29,3 +29,11 @@ def test_the_smallest_ids_answer_each_request(spark):
     for r in sorted(S.batch_search(S.requests(asked, "q", "n"), corpus, "id").collect(), key=lambda r: r["rank"]):
         found.setdefault(r["id"], []).append(r["doc_id"])
     assert found == {1: [0, 1, 2], 2: list(range(450)), 3: [0, 1], 7: [0, 1, 2]}
+
+
+def test_matches_beyond_those_asked_for_are_left_out_early(spark):
+    docs = spark.range(500).selectExpr("500 - id AS doc_id", "'an apple' AS title", "cast(null AS string) AS body")
+    texts = spark.createDataFrame([("apple", 2), ("an", 3), ("pear", 3)], "lq string, most long")
+    corpus = S.prepare_corpus(docs.coalesce(1))
+    assert S.match_texts(texts, corpus).count() == 5
+    assert {(r["lq"], r["doc_id"], r["rank"]) for r in S.ranked_matches(texts, corpus).collect()} == {("apple", 1, 1), ("apple", 2, 2), ("an", 1, 1), ("an", 2, 2), ("an", 3, 3)}
