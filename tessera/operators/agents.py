@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -36,6 +35,8 @@ MESSAGE = T.StructType([T.StructField("role", T.StringType()),
                         T.StructField("blocks", T.ArrayType(BLOCK))])
 MAX_STEPS_REACHED = "max steps reached"
 MISSING_REPLY = "missing reply at step "
+#: Conversations that a task holds as Python objects at a time.
+HELD = 100
 
 
 def steps(raw: DataFrame) -> DataFrame:
@@ -280,17 +281,6 @@ def run_agent(questions: DataFrame, reply_fn: ReplyFn, max_steps: int, out_root:
     return spark.read.schema(schema).parquet(finished_path)
 
 
-def plain(v):
-    """Nested values from pandas as lists and dicts."""
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, dict):
-        return {k: plain(x) for k, x in v.items()}
-    if isinstance(v, (list, tuple)):
-        return [plain(x) for x in v]
-    return v
-
-
 def reply_to(model: Callable[[list[dict]], dict], history: list[dict], retries: int, timeout_s: float) -> tuple:
     """(stop_reason, blocks, error) of the model's reply, or of the last of ``retries + 1`` failures."""
     for _ in range(retries + 1):
@@ -318,15 +308,18 @@ def model_replies(model: Callable[[list[dict]], dict], log_path: str, retries: i
                            T.StructField("stop_reason", T.StringType()),
                            T.StructField("blocks", T.ArrayType(BLOCK)),
                            T.StructField("reply_error", T.StringType())])
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [(int(c), *reply_to(model, plain(h), retries, timeout_s)) for c, h in zip(pdf["conv_id"], pdf["history"])]
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+    replied = pa.schema([STEP_LOG.field(name) for name in schema.names])
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, HELD):
+                some = batch.slice(first, HELD).to_pylist()
+                yield pa.RecordBatch.from_pylist([dict(zip(replied.names, (r["conv_id"], *reply_to(model, r["history"], retries, timeout_s)))) for r in some], replied)
 
     def reply_fn(active: DataFrame, n: int) -> DataFrame:
         spark = active.sparkSession
         spread = active.repartition(spark.sparkContext.defaultParallelism, "conv_id")
-        (spread.mapInPandas(step, schema).withColumn("step", F.lit(n).cast("long"))
+        (spread.mapInArrow(step, schema).withColumn("step", F.lit(n).cast("long"))
          .write.mode("append").parquet(log_path))
         logged = spark.read.parquet(log_path).filter(F.col("step") == n)
         return logged.dropDuplicates(["conv_id"]).drop("step")

@@ -225,3 +225,17 @@ def test_days_are_utc_and_null_versions_are_a_group(spark):
     tasks = spark.createDataFrame([("t", None, "r", "i", "a1", 1, "cached", late, late), ("t", "v", "r", "j", "a2", 1, "failed", late, late)],
                                   "task string, code_version string, run_id string, item_key string, attempt_id string, attempt int, status string, started_at timestamp, ended_at timestamp")
     assert {(r.code_version, r["items"], r.attempts, r.hit_rate) for r in cache_hit_report(tasks).collect()} == {(None, 1, 1, 1.0), ("v", 1, 1, 0.0)}
+
+
+def test_few_conversations_are_held_as_objects_at_a_time(spark, scratch):
+    """A made-up model replies with the number of messages that its process holds."""
+    def model(history):
+        import gc
+        counting = history[0]["blocks"][0]["text"] == "count"
+        held = sum(type(o) is dict and "role" in o and "blocks" in o for o in gc.get_objects()) if counting else 0
+        return {"stop_reason": "end_turn", "blocks": [{"type": "text", "text": str(held)}]}
+
+    asked = spark.range(2000).selectExpr("id AS conv_id", "if(id % 400 = 0, 'count', 'hello') AS question").coalesce(1)
+    start = asked.select("conv_id", F.array(A.question_message(F.col("question"))).alias("history"))
+    replies = A.model_replies(model, f"{scratch}/calls")(start, 1).collect()
+    assert len(replies) == 2000 and 0 < max(int(r["blocks"][0]["text"]) for r in replies) <= 2 * A.HELD
