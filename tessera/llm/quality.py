@@ -145,8 +145,9 @@ def _threshold(groups: DataFrame, mean: np.ndarray, weights: np.ndarray, n_bad:
     found = sorted(groups.mapInArrow(count, "step bigint, n bigint").groupBy("step").agg(F.sum("n").alias("n")).collect())
     steps, below = np.array([r["step"] for r in found]), np.cumsum([r["n"] for r in found])
     k = int(np.abs(below - n_bad).argmin())
-    # the middle of the gap that follows
-    return float(steps[k] + 1 + steps[min(k + 1, len(steps) - 1)]) / 2000
+    # within the gap that follows, by the share of good rows
+    gap = steps[min(k + 1, len(steps) - 1)] - steps[k]
+    return float(steps[k] + 0.5 + gap * (1 - n_bad / below[-1])) / 1000
 
 
 def per_text(make, texts: pa.Array) -> np.ndarray:
