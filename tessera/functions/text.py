@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # word never contains.
 WHITESPACE_CLASS = (r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
-# A word: a maximal run of characters outside WHITESPACE_CLASS.
-WORD = f"[^{WHITESPACE_CLASS}]+"
+# A word: a maximal run of characters outside WHITESPACE_CLASS. Unicode's own white space lacks
+# only four separators of it, and tells each character by one look-up instead of by every range.
+WORD = r"(?U)[^\s\x{1C}-\x{1F}]+"
 # Characters that end a line for str.splitlines(): LF, CR, VT, FF, the three
 # information separators U+001C..U+001E, NEL and the two Unicode separators.
 LINE_BREAK_CLASS = r"\n\r\x{0B}\x{0C}\x{1C}-\x{1E}\x{85}\x{2028}\x{2029}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,3 +274,21 @@ def test_approx_distinct_words_within_two_percent(spark, data_root):
     assert set(got) == set(exact)
     for d, n in exact.items():
         assert abs(got[d] - n) <= (0 if n < 100 else 0.02 * n), (d, got[d], n)
+
+
+def test_words_are_those_of_python(spark):
+    kinds = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000] + ["\U0001F600", "\U00020000"]
+    found = spark.createDataFrame([(f"a{c}b",) for c in kinds], "t string").select("t", word_count("t").alias("w")).collect()
+    assert [r.t for r in found if r.w != len(r.t.split())] == []
+
+
+def test_counting_words_takes_about_as_long_as_counting_ascii_ones(spark):
+    texts = spark.range(200_000).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit(" " + 60 * "x"), 3)).alias("t"))
+
+    def seconds(words):
+        begun = time.perf_counter()
+        assert texts.agg(F.sum(words).alias("n")).first().n == 200_000 * 4
+        return time.perf_counter() - begun
+
+    plain, own = (min(seconds(words) for _ in range(3)) for words in (F.regexp_count("t", F.lit(r"\S+")), word_count("t")))
+    assert own < 4 * plain
