@@ -172,8 +172,9 @@ def train(docs: DataFrame, labels: DataFrame, group_rows: int = GROUP_ROWS) -> R
         return pa.array(list(per_text(features, texts)), pa.list_(pa.float64()))
 
     known = labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality")
-    rows = written(docs.join(known, "doc_id").select(F.xxhash64("doc_id").alias("hash"), (F.col("quality") == 1).alias("good"), measured(F.col("text").cast("string")).alias("x")),
-                   "quality-features")
+    # a text's few numbers meet the labels, so that no text is moved
+    sized = docs.select("doc_id", measured(F.col("text").cast("string")).alias("x"))
+    rows = written(sized.join(known, "doc_id").select(F.xxhash64("doc_id").alias("hash"), (F.col("quality") == 1).alias("good"), "x"), "quality-features")
     counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
     if not counts:
         size = features(pa.array([""])).shape[1]

@@ -209,6 +209,21 @@ def test_the_ranker_learns_from_the_lowest_hashes(spark):
     assert docs.limit(1).select(quality.quality_score(nothing, docs["text"]).alias("s")).first()["s"] >= 0
 
 
+def test_no_text_is_moved_to_meet_its_label(spark, monkeypatch, capsys):
+    plans, stored = [], quality.written
+
+    def explained(df, name):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(df, name)
+
+    monkeypatch.setattr(quality, "written", explained)
+    docs = spark.createDataFrame([(k, prose(k, 20 + k)) for k in range(8)], "doc_id bigint, text string")
+    quality.train(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality"))
+    # a plan names each step before those that it takes its rows from
+    assert 0 < plans[0].index("Join") < plans[0].index("ArrowEvalPython")
+
+
 def test_licences_are_named_and_prose_is_not(spark):
     made = [(1, "Intro\nReleased under the MIT License."), (2, None), (3, "The law of this land is under the version of the public"), (4, "All rights reserved."), (5, "")]
     found = by_id(licences.scan_licences(spark.createDataFrame(made, "doc_id bigint, text string")))
