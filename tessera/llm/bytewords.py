@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; a longer text is handled alone, whole.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 #: Everything but the space and the controls tab to carriage return.

@@ -27,7 +27,7 @@ INDEX_SCHEMA = "block string, doc_ids array<bigint>, n_words array<int>, terms b
 SPANS = "array<struct<first:bigint,end:bigint>>"
 MATCH_SCHEMA = f"block string, place int, doc_id bigint, n_words bigint, spans {SPANS}, items array<string>, near_items array<string>"
 #: Text in a block; each block is searched for every passage, so larger ones cost less.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Test items searched for at once; a larger test set is searched in several goes.
 ITEMS_AT_ONCE = 20_000
 

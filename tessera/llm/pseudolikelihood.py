@@ -38,6 +38,8 @@ _SHAPES = ((2 * SIDE * SYMBOLS, HIDDEN), (1, HIDDEN), (HIDDEN, SYMBOLS // GROUP)
 GROUPS = 16
 #: Most windows between two changes of the weights (fewer in small texts).
 BATCH = 8192
+#: Encoded text whose windows are mixed with each other in training.
+MIXED_BYTES = 2 << 20
 #: Tokens with an entry of their own in the vocabulary at most; each takes 14 bytes.
 LISTED = 1 << 22
 
@@ -251,7 +253,7 @@ def fit(weights: np.ndarray, batches: Iterable[pa.RecordBatch], rate: float) ->
     """(weights, places read) after Adam's steps over all windows of some texts, mixed within each piece."""
     weights, slope, rng = weights.copy(), np.zeros_like(weights), np.random.default_rng(0)
     mean, square, step, read = np.zeros_like(weights), np.zeros_like(weights), 0, 0
-    for rows in pieces(batches, "symbols"):
+    for rows in pieces(batches, "symbols", MIXED_BYTES):
         around, own, _ = windows(rows)
         mixed, size = rng.permutation(len(own)), min(BATCH, max(256, len(own) // 32))
         for k in range(0, len(own), size):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import (decontamination, divergence, licences, mixing, neardup, pseudolikelihood, quality, sharding,
                          substrings, tokencount)
+from tessera.llm.bytewords import ALPHANUMERIC, word_hashes
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string, shard int, score double"
 WORDS = "the quick brown fox jumps over a lazy dog while many small birds sing near an old stone bridge of grey rock".split()
@@ -224,6 +226,16 @@ def test_no_text_is_moved_to_meet_its_label(spark, monkeypatch, capsys):
     assert 0 < plans[0].index("Join") < plans[0].index("ArrowEvalPython")
 
 
+def test_words_are_hashed_in_little_memory():
+    rows = pa.RecordBatch.from_pydict({"text": [prose(k, 1000) for k in range(800)]})
+    word_hashes(rows.slice(0, 1), ALPHANUMERIC)
+    tracemalloc.start()
+    word_hashes(rows, ALPHANUMERIC)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 * rows.nbytes
+
+
 def test_licences_are_named_and_prose_is_not(spark):
     made = [(1, "Intro\nReleased under the MIT License."), (2, None), (3, "The law of this land is under the version of the public"), (4, "All rights reserved."), (5, "")]
     found = by_id(licences.scan_licences(spark.createDataFrame(made, "doc_id bigint, text string")))
