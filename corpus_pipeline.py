@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, mixing, neardup, quality, sharding
 from tessera.llm.storage import written
+from tessera.session import hand_over_few_texts
 from tessera.sources.tables import read_table
 
 SHARDS = 16
@@ -20,6 +21,7 @@ SHARDS = 16
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
+    hand_over_few_texts(spark)
     model = quality.train_on_labels(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return docs.filter(quality.quality_score(model, F.col("text")) >= quality.KEEP_SCORE)
 
@@ -29,6 +31,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
     Ids may be missing or repeated, so the stages below decide on rows by these numbers.
     """
+    hand_over_few_texts(docs.sparkSession)
     return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")), "numbered")
 
 

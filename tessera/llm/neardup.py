@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bytewords import NOT_SPACE, find_words, mix, pieces, utf8, windows
 from tessera.llm.components import components
-from tessera.llm.storage import written
+from tessera.llm.storage import temporary, written
 from tessera.session import shuffle_partitions
 from tessera.sources.tables import read_table
 
@@ -167,6 +167,17 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * F.col("common") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def _merged(postings: DataFrame) -> DataFrame:
+    """Postings with one token for all that occur in the same documents, and their number as its weight.
+
+    A passage that many documents share would otherwise bring them together once for each of its shingles.
+    """
+    lists = postings.groupBy("token").agg(F.count("*").alias("found"), F.bit_xor(F.xxhash64("doc_id")).alias("print"), F.bit_xor(F.hash("doc_id")).alias("check"))
+    names = lists.filter("found > 1").select("token", "found", F.xxhash64("found", "print", "check").alias("list"))
+    return postings.join(names, "token").groupBy("doc_id", F.col("list").alias("token")).agg(
+        F.first("n").alias("n"), F.first("shared").alias("shared"), F.min("place").alias("place"), F.first("found").alias("found"), F.count("*").alias("weight"))
+
+
 def _grouped(postings: DataFrame, links: DataFrame | None) -> DataFrame:
     """Postings with the component that their document is known to belong to, where tokens still meet others."""
     if links is None:
@@ -178,6 +189,19 @@ def _grouped(postings: DataFrame, links: DataFrame | None) -> DataFrame:
     return known.join(mixed.filter("met > 1").drop("met"), "token")
 
 
+def _hubs(postings: DataFrame) -> DataFrame:
+    """Postings with the document at their token that meets most others, which is likely the middle of its group."""
+    reach = postings.groupBy("doc_id").agg(F.sum(F.col("weight") * F.col("found")).alias("reach"))
+    hubs = postings.join(reach, "doc_id").groupBy("token").agg(F.max_by("doc_id", F.struct("reach", "doc_id")).alias("hub"))
+    return postings.join(hubs, "token").filter("doc_id != hub")
+
+
+def _nearest(met: DataFrame, pivot: str) -> DataFrame:
+    """Each document (a) with the one in column ``pivot`` that it shares most shingles with (b)."""
+    meeting = met.groupBy("doc_id", F.col(pivot).alias("b")).agg(F.sum("weight").alias("common"))
+    return meeting.groupBy("doc_id").agg(F.max_by("b", F.struct("common", "b")).alias("b")).select(F.col("doc_id").alias("a"), "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of each document (doc_id, text).
 
@@ -199,29 +223,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def bucket(ids: pa.Array) -> pa.Array:
         return pa.array(document_bucket(ids.to_numpy(zero_copy_only=False).astype(np.int64), parts))
 
-    sets = written(shared.groupBy("bucket").cogroup(roots.withColumn("bucket", bucket("doc_id")).groupBy("bucket")).applyInArrow(
-        _choose_prefixes, "doc_id bigint, n bigint, tokens array<bigint>, prefix int, shared int, alone bigint"), "shingle-sets")
-    # a token's place counts the shingles of this document alone, which come first in its order
-    postings = written(sets.select("doc_id", "n", "shared", "alone", F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"))
-                       .withColumn("place", F.col("place") + F.col("alone")).drop("alone"), "postings")
-
-    # each document to the pivot it shares most with
-    meeting = _grouped(postings, None).filter("doc_id > pivot").groupBy("doc_id", "pivot").count()
-    nearest = meeting.groupBy("doc_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("doc_id").alias("a"), "b")
-    links = written(verified(nearest, sets), "pivot-links")
-
-    # then whatever pairs no links join yet: of the documents at a token, all but its main component meet the others
-    known = written(_grouped(postings, components(links)), "open-postings")
-    few = known.filter("component != main").select("token", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "shared", "place", "component")))
-    # two sets of these sizes need so many common shingles, and so share enough of them this early in both
-    common = F.ceil(PERCENT * (F.col("n") + F.col("n_a")) / (100 + PERCENT))
-    least = F.least("shared", "shared_a")
-    met = few.join(known.drop("pivot"), "token").filter(
-        (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id")))
-        & (100 * F.least("n", "n_a") >= PERCENT * F.greatest("n", "n_a"))
-        & (F.col("place") < F.col("n") - common + least) & (F.col("place_a") < F.col("n_a") - common + least))
-    enough = met.groupBy(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b"), least.alias("least")).count().filter("count >= least").select("a", "b")
-    groups = components(links.unionByName(verified(enough, sets)))
+    with temporary(docs.sparkSession) as keep:
+        sets = keep(shared.groupBy("bucket").cogroup(roots.withColumn("bucket", bucket("doc_id")).groupBy("bucket")).applyInArrow(
+            _choose_prefixes, "doc_id bigint, n bigint, tokens array<bigint>, prefix int, shared int, alone bigint"), "shingle-sets")
+        # a token's place counts the shingles of this document alone, which come first in its order
+        postings = keep(_merged(sets.select("doc_id", "n", "shared", "alone", F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"))
+                                   .withColumn("place", F.col("place") + F.col("alone")).drop("alone")), "postings")
+
+        # each document to the first and to the best connected one that it shares most with
+        near = _nearest(_grouped(postings, None).filter("doc_id > pivot"), "pivot").unionByName(_nearest(_hubs(postings), "hub")).distinct()
+        links = keep(verified(near, sets), "pivot-links")
+
+        # then whatever pairs no links join yet: of the documents at a token, all but its main component meet the others
+        known = keep(_grouped(postings, components(links)).drop("pivot", "found"), "open-postings")
+        few = known.filter("component != main").select("token", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "shared", "place", "component")))
+        # two sets of these sizes need so many common shingles, and so share enough of them this early in both
+        common = F.ceil(PERCENT * (F.col("n") + F.col("n_a")) / (100 + PERCENT))
+        least = F.least("shared", "shared_a")
+        # of the shingles that a token stands for, at most so many come as early
+        early = F.least("weight", F.col("n") - common + least - F.col("place"), F.col("n_a") - common + least - F.col("place_a"))
+        met = few.join(known, "token").filter(
+            (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id")))
+            & (100 * F.least("n", "n_a") >= PERCENT * F.greatest("n", "n_a"))
+            & (early > 0))
+        enough = (met.groupBy(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b"), least.alias("least"))
+                  .agg(F.sum(early).alias("count")).filter("count >= least").select("a", "b"))
+        groups = components(links.unionByName(verified(enough, sets)))
 
     return (measured.join(alike, ["print_a", "print_b", "n_shingles"], "left").join(groups, F.col("root") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "root", "doc_id").alias("component_id")))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tessera.llm import neardup
+from tessera.session import BATCH_KEY, BATCH_TEXTS, work_root
 
 WORDS = "the quick brown fox jumps over a lazy dog while many small birds sing near an old stone bridge of grey rock".split()
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row int, doc string"
@@ -62,3 +66,21 @@ def test_all_stages_run_on_odd_and_on_empty_tables(spark, tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_python_gets_few_texts_at_once(spark, tables):
+    spark.conf.unset(BATCH_KEY)
+    corpus_pipeline.one_of_each(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    sizes = spark.range(0, 5000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n bigint").collect()
+    assert sum(r["n"] for r in sizes) == 5000 and max(r["n"] for r in sizes) <= BATCH_TEXTS
+
+
+def test_a_group_meets_at_its_middle_and_leaves_no_tables(spark, monkeypatch):
+    """Variants of one text that are each like it, and few like each other: not all pairs are compared."""
+    base, compared, verified = [f"w{k}" for k in range(400)], [], neardup.verified
+    monkeypatch.setattr(neardup, "verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    rows = [(k, " ".join([*base[: 6 * k], *(f"x{k}-{n}" for n in range(22)), *base[6 * k + 22 :]])) for k in range(60)]
+    groups = neardup.near_duplicates(spark.createDataFrame([*rows, (99, " ".join(base))], "doc_id bigint, text string")).collect()
+    assert {r["component_id"] for r in groups} == {0} and len(groups) == 61
+    assert sum(compared) < 200
+    assert not list(Path(work_root(spark), "shingle-sets").glob("*"))
